@@ -31,6 +31,7 @@ from ..functions.dates import cohort_month, cohort_year
 COHORT_LAGS = (0, 1, 2, 3, 4)
 """Close lags, in calendar months after creation, that get their own share column."""
 
+OPPORTUNITY_COLUMNS = ("id", "company", "team", "amount", "stage", "created", "age")
 CLEAN_COLUMNS = ("id", "company", "closed", "team", "amount", "stage", "created", "age")
 
 
