@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the change-log jobs."""
 
+from .sqltext import exact_quotient_sql as q
+
 LATEST_CHANGES_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY changed_at DESC, change_id DESC) AS rn
@@ -37,3 +39,23 @@ def over_merged_history(sql: str) -> str:
     return sql.replace("FROM historical_optys_raw", f"FROM ({merged})").replace(
         "historical_optys_raw_stored", "historical_optys_raw"
     )
+
+
+STREAM_TEAM_WIN_METRICS_SQL = f"""
+WITH state AS ({CURRENT_OPPORTUNITY_STATE_SQL}),
+counts AS (
+  SELECT team,
+         count(id) FILTER (WHERE replace(stage, '-', '_') = 'closed_won') AS won,
+         count(id) FILTER (WHERE replace(stage, '-', '_') = 'closed_lost') AS lost,
+         sum(COALESCE(amount, 0)) FILTER (WHERE replace(stage, '-', '_') = 'closed_won') AS won_amount
+  FROM state WHERE team IS NOT NULL GROUP BY team
+)
+SELECT team, won, lost, {q('won', 'won + lost')} AS win_rate,
+       CASE WHEN won > 0 THEN {q('won_amount', 'won')} END AS closed_won_asp
+FROM counts WHERE won + lost > 0
+"""
+
+DAILY_STAGE_CHANGES_SQL = """
+SELECT CAST(changed_at AS DATE) AS day, replace(stage, '-', '_') AS stage, count(DISTINCT change_id) AS n
+FROM opty_changes GROUP BY 1, 2
+"""

@@ -20,6 +20,7 @@ from ..operators import targets as T
 from ..session import storage_root
 from ..sources import scan, tables
 from ..sources.tables import TableStore
+from ..streaming import changes as S
 from . import build as B
 
 
@@ -440,3 +441,39 @@ def publish_model_view(spark: SparkSession, source_dir: str) -> DataFrame:
 def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the monthly targets as a table, replacing earlier contents; read it back."""
     return B.materialize_table(run_store(spark, source_dir), "monthly_revenue_targets", _monthly(spark, source_dir))
+
+
+# Streams over the change log -----------------------------------------------------------
+
+def _change_log_glob(source_dir: str) -> str:
+    # A file stream needs a folder or a glob; the glob also picks up later log files.
+    return scan.source_path(source_dir, "opty_changes") + "*"
+
+
+def _run_state_stream(spark: SparkSession, source_dir: str) -> TableStore:
+    store = run_store(spark, source_dir)
+    query = S.start_opportunity_state(
+        spark, _change_log_glob(source_dir), store, f"{store.root}/_streams/opportunity_state"
+    )
+    query.awaitTermination()
+    return store
+
+
+def stream_opportunity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current state of every changed opportunity, kept by a stream over the change log."""
+    return S.read_current_state(_run_state_stream(spark, source_dir))
+
+
+def stream_team_win_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-team won and lost counts and win metrics over the streamed state."""
+    return S.read_team_win_metrics(_run_state_stream(spark, source_dir))
+
+
+def stream_daily_stage_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage changes per day and stage, with a two-day lateness allowance."""
+    store = run_store(spark, source_dir)
+    query = S.start_daily_stage_changes(
+        spark, _change_log_glob(source_dir), store, f"{store.root}/_streams/daily_stage_changes"
+    )
+    query.awaitTermination()
+    return S.read_daily_stage_changes(store)

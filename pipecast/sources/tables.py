@@ -54,13 +54,15 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def _latest(self, name: str, build_id: str | None = None) -> Snapshot | None:
+    def _latest(self, name: str, build_id: str | None = None, before: str | None = None) -> Snapshot | None:
         manifest = self._manifest()
         if manifest is None:
             return None
         rows = manifest.filter(F.col("name") == name)
         if build_id is not None:
             rows = rows.filter(F.col("build_id") == build_id)
+        if before is not None:
+            rows = rows.filter(F.col("build_id") < before)
         # Manifest rows are metadata (one per publish), so one row comes back to the driver.
         row = rows.orderBy(F.col("snapshot").desc()).limit(1).collect()
         if not row:
@@ -75,6 +77,11 @@ class TableStore:
         """Whether ``name`` was published by the build ``build_id``."""
         return self._latest(name, build_id) is not None
 
+    def read_before(self, name: str, build_id: str) -> DataFrame | None:
+        """The newest contents of ``name`` published by a build ordered before ``build_id``."""
+        snap = self._latest(name, before=build_id)
+        return None if snap is None else self.spark.read.schema(snap.schema).parquet(snap.path)
+
     def read(self, name: str, build_id: str | None = None) -> DataFrame:
         """The newest published contents of ``name`` (of one build, if given)."""
         snap = self._latest(name, build_id)
