@@ -477,3 +477,10 @@ def stream_daily_stage_changes(spark: SparkSession, source_dir: str) -> DataFram
     )
     query.awaitTermination()
     return S.read_daily_stage_changes(store)
+
+
+def learn_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open opportunities with a win probability learned from closed ones."""
+    from ..operators.scoring import learn_win_probability as learn
+
+    return learn(_clean(spark, source_dir))
