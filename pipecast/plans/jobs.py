@@ -17,7 +17,7 @@ from ..operators import diagnostics as D
 from ..operators import goals as G
 from ..operators import history as H
 from ..operators import targets as T
-from ..session import storage_root
+from ..session import materialize_small, storage_root
 from ..sources import scan, tables
 from ..sources.tables import TableStore
 from ..streaming import changes as S
@@ -35,7 +35,8 @@ def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return H.team_historical_inputs(_clean(spark, source_dir))
+    # The one pass over the history; everything built on it reads the small result.
+    return materialize_small(H.team_historical_inputs(_clean(spark, source_dir)))
 
 
 # Sources -------------------------------------------------------------------------------
@@ -349,7 +350,7 @@ def seasonality_weight_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def dropped_teams_and_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Teams and regions that vanish from the goals."""
     clean = _clean(spark, source_dir)
-    return D.dropped_teams_and_regions(clean, H.team_historical_inputs(clean), _monthly(spark, source_dir))
+    return D.dropped_teams_and_regions(clean, _inputs(spark, source_dir), _monthly(spark, source_dir))
 
 
 def revenue_allocation_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -369,9 +370,8 @@ def creation_goal_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def goals_vs_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly goals beside actual won revenue and created opportunities."""
-    clean = _clean(spark, source_dir)
-    goals = G.demand_model_goals(H.team_historical_inputs(clean), _monthly(spark, source_dir), sort=False)
-    return D.goals_vs_actuals(clean, goals)
+    goals = G.demand_model_goals(_inputs(spark, source_dir), _monthly(spark, source_dir), sort=False)
+    return D.goals_vs_actuals(_clean(spark, source_dir), goals)
 
 
 def team_stage_summary(spark: SparkSession, source_dir: str) -> DataFrame:

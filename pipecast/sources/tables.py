@@ -2,7 +2,7 @@
 
 A table lives under ``<root>/<name>/``. Every write goes to a fresh snapshot folder
 there; only after Spark's output committer has finished the Parquet job is one row naming
-the snapshot appended to the manifest ``<root>/_manifest``. Readers resolve a name to its
+the snapshot appended to the table's manifest ``<root>/<name>/_manifest``. Readers resolve a name to its
 newest manifest row, so they see the old contents or the new, never a half-written or
 doubled table, and a write that dies midway leaves nothing visible.
 
@@ -44,18 +44,17 @@ class TableStore:
         self.spark = spark
         self.root = storage_root(spark, root) if root is None else root.rstrip("/")
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/_manifest"
+    def manifest_path(self, name: str) -> str:
+        return f"{self.root}/{name}/_manifest"
 
-    def _manifest(self) -> DataFrame | None:
+    def _manifest(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path)
+            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest_path(name))
         except AnalysisException:
             return None
 
     def _latest(self, name: str, build_id: str | None = None, before: str | None = None) -> Snapshot | None:
-        manifest = self._manifest()
+        manifest = self._manifest(name)
         if manifest is None:
             return None
         rows = manifest.filter(F.col("name") == name)
@@ -105,7 +104,7 @@ class TableStore:
         entry = self.spark.createDataFrame(row, "name string, snapshot string, path string, build_id string, schema_json string")
         entry = entry.withColumn("committed_at", F.current_timestamp())
         # One small file per publish: its rename by the committer is the atomic switch.
-        entry.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        entry.coalesce(1).write.mode("append").parquet(self.manifest_path(name))
 
     def write(self, df: DataFrame, name: str, build_id: str | None = None, partition_by=None) -> DataFrame:
         """Replace ``name`` in full with ``df`` and return the published table, read back."""
