@@ -56,19 +56,24 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("id").isNotNull()).dropDuplicates(["change_id"])
 
 
-def _next_version_times(versions: DataFrame) -> DataFrame:
+def _next_version_times(versions: DataFrame, log: DataFrame) -> DataFrame:
     """``versions`` with ``valid_to``: changed_at of the next version of the same id.
 
     A window over whole ids would put every version of a heavily changed id into one
     task. Instead versions are ordered within (id, day) windows, and the last version of
-    each day takes the first version of the id's next changed day, found on the small
-    per-(id, day) summary.
+    each day takes the first version of the id's next changed day, found on a small
+    per-(id, day) summary of the raw ``log`` (copies do not change a minimum, so that
+    summary needs no de-duplication).
     """
     order = [F.col("changed_at"), F.col("change_id")]
     v = versions.withColumn("_day", F.to_date("changed_at"))
     within = Window.partitionBy("id", "_day").orderBy(*order)
     v = v.withColumn("_next", F.lead(F.struct("changed_at", "change_id")).over(within))
-    firsts = v.groupBy("id", "_day").agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
+    firsts = (
+        log.filter(F.col("id").isNotNull())
+        .groupBy("id", F.to_date("changed_at").alias("_day"))
+        .agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
+    )
     by_day = Window.partitionBy("id").orderBy("_day")
     following = firsts.select(
         "id", "_day", F.lead("_first").over(by_day).alias("_next_day_first")
@@ -88,7 +93,7 @@ def opportunity_stage_history(changes: DataFrame) -> DataFrame:
     equal times give an empty interval. op, stage and amount are as logged.
     """
     versions = distinct_changes(changes).select("change_id", "id", "op", "stage", "amount", "changed_at")
-    return _next_version_times(versions).select(
+    return _next_version_times(versions, changes).select(
         "change_id", "id", "op", "stage", "amount",
         F.col("changed_at").alias("valid_from"), "valid_to", "is_current",
     )

@@ -7,6 +7,7 @@ unless the job itself must write or decide something.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +71,7 @@ def win_conversion_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_historical_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per team with a win: region, deal sizes, win rate and lag shares."""
-    return _inputs(spark, source_dir)
+    return H.team_historical_inputs(_clean(spark, source_dir))
 
 
 def monthly_revenue_targets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -392,9 +393,14 @@ def approx_close_days_quantiles(spark: SparkSession, source_dir: str) -> DataFra
 # Builds and tables ---------------------------------------------------------------------
 
 def run_store(spark: SparkSession, source_dir: str) -> TableStore:
-    """The table store of jobs over one source folder, under the session's storage root."""
-    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return TableStore(spark, f"{storage_root(spark)}/{key}")
+    """A fresh table store for one job run over ``source_dir``, under the storage root.
+
+    Each run gets its own folder, so a run never picks up tables or stream progress left
+    by another run or another version of the code; a deployment that keeps tables across
+    runs passes its own ``TableStore`` to the functions in ``pipecast.plans.build``.
+    """
+    key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return TableStore(spark, f"{storage_root(spark)}/runs/{key}-{uuid.uuid4().hex[:12]}")
 
 
 def build_demand_goals(spark: SparkSession, source_dir: str) -> DataFrame:

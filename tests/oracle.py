@@ -25,9 +25,7 @@ def duckdb_rows(sql: str, source_dir: str) -> list[tuple]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, Decimal):
         return v.normalize() if v == v else v
     if isinstance(v, dt.datetime):
@@ -43,13 +41,36 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _split(row):
+    """(exact part, float part) of a normalized row."""
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-12) for x, y in zip(a, b))
+
+
 def assert_same_rows(spark_df, sql: str, source_dir: str) -> None:
+    """Same multiset of rows; doubles may differ by summation order (relative 1e-9)."""
     got = normalized(tuple(r) for r in spark_df.collect())
     want = normalized(duckdb_rows(sql, source_dir))
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
+    if got == want:
+        return
+    groups: dict = {}
+    for rows, sign in ((got, 0), (want, 1)):
+        for row, n in rows.items():
+            exact, floats = _split(row)
+            groups.setdefault(exact, ([], []))[sign].extend([floats] * n)
+    bad = []
+    for exact, (g, w) in groups.items():
+        g.sort(key=lambda t: tuple((x is None, x) for x in t))
+        w.sort(key=lambda t: tuple((x is None, x) for x in t))
+        if len(g) != len(w) or not all(_close(a, b) for a, b in zip(g, w)):
+            bad.append((exact, g[:3], w[:3]))
+    if bad:
         raise AssertionError(
-            f"{sum(got.values())} rows vs {sum(want.values())} expected\n"
-            f"unexpected: {extra}\nmissing: {missing}"
+            f"{sum(got.values())} rows vs {sum(want.values())} expected; "
+            f"{len(bad)} groups differ, e.g. {bad[:3]}"
         )
