@@ -39,3 +39,13 @@ SELECT c.*, list_sort(list_filter([
 FROM clean c
 LEFT JOIN (SELECT id FROM clean WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1) r ON c.id = r.id
 """), body="SELECT * FROM tagged WHERE len(reasons) > 0")
+
+BUILD_AND_CHECK_GOALS_SQL = with_ctes(_CLEAN, ("checks", f"""
+SELECT "check", failures, status FROM ({CHECK_CLEANED_OPPORTUNITIES_SQL})
+"""), ("failed", "SELECT bool_or(status = 'fail') AS f FROM checks"), body="""
+SELECT 'clean_opportunities' AS node, 'model' AS kind, 'success' AS status, CAST(NULL AS BIGINT) AS failures
+UNION ALL SELECT 'monthly_revenue_targets', 'model', 'success', NULL
+UNION ALL SELECT "check", 'check', status, failures FROM checks
+UNION ALL SELECT m.node, 'model', CASE WHEN f THEN 'skipped' ELSE 'success' END, NULL
+FROM failed, (VALUES ('win_conversion_cohorts'), ('team_historical_inputs'), ('demand_model_goals')) m(node)
+""")

@@ -181,3 +181,45 @@ def close_days_quantiles(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("age", 0.5, accuracy).cast("int").alias("p50_days"),
         F.percentile_approx("age", 0.9, accuracy).cast("int").alias("p90_days"),
     )
+
+
+def goal_attainment_by_year(goals_actuals: DataFrame) -> DataFrame:
+    """Per team and calendar year: revenue goal against revenue won, and creation goal
+    against opportunities created, from ``goals_vs_actuals`` rows.
+
+    attainment = won_revenue / revenue_goal (NULL without a goal), creation_ratio =
+    opps_created / creation_goal (NULL without one); both as doubles.
+    """
+    yearly = goals_actuals.groupBy("team", F.year("month").cast("int").alias("year")).agg(
+        F.sum("revenue_target").cast(NUMERIC).alias("revenue_goal"),
+        F.sum("won_revenue").cast("decimal(38,2)").alias("won_revenue"),
+        F.sum("opps_needed").alias("creation_goal"),
+        F.sum("opps_created").cast("bigint").alias("opps_created"),
+    )
+    return yearly.select(
+        "team", "year", "revenue_goal", "won_revenue",
+        F.when(F.col("revenue_goal") != 0, F.col("won_revenue").cast("double") / F.col("revenue_goal").cast("double"))
+        .alias("attainment"),
+        "creation_goal", "opps_created",
+        F.when(F.col("creation_goal") != 0, F.col("opps_created").cast("double") / F.col("creation_goal"))
+        .alias("creation_ratio"),
+    )
+
+
+def lag_share_trend_by_year(clean: DataFrame, lags=COHORT_LAGS) -> DataFrame:
+    """Per team and creation year: wins and the share of them closing 0..4 months later.
+
+    Shows whether a team's time to close drifts from year to year, which decides how far
+    back the cohort shares should look. Same rules as the all-time shares: every win
+    counts in the denominator and a lag without wins is NULL.
+    """
+    wins = clean.filter((F.col("stage") == WON) & F.col("created").isNotNull())
+    lag = months_to_close(F.col("created"), F.col("closed"))
+    agg = wins.groupBy("team", F.year("created").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("wins"),
+        *[F.count(F.when(lag == k, F.lit(1))).alias(f"_lag{k}") for k in lags],
+    )
+    return agg.select(
+        "team", "year", "wins",
+        *[F.when(F.col(f"_lag{k}") > 0, F.col(f"_lag{k}") / F.col("wins")).alias(share_column(k)) for k in lags],
+    )

@@ -110,3 +110,33 @@ FROM (
   GROUP BY 1, 2, 3
 )
 """)
+
+GOAL_ATTAINMENT_BY_YEAR_SQL = f"""
+SELECT team, year, revenue_goal, won_revenue,
+       CASE WHEN revenue_goal <> 0 THEN CAST(won_revenue AS DOUBLE) / CAST(revenue_goal AS DOUBLE) END AS attainment,
+       creation_goal, opps_created,
+       CASE WHEN creation_goal <> 0 THEN CAST(opps_created AS DOUBLE) / creation_goal END AS creation_ratio
+FROM (
+  SELECT team, CAST(year(month) AS INTEGER) AS year,
+         CAST(sum(revenue_target) AS DECIMAL(38,9)) AS revenue_goal,
+         CAST(sum(won_revenue) AS DECIMAL(38,2)) AS won_revenue,
+         sum(opps_needed) AS creation_goal,
+         CAST(sum(opps_created) AS BIGINT) AS opps_created
+  FROM ({GOALS_VS_ACTUALS_SQL}) GROUP BY 1, 2
+)
+"""
+
+LAG_SHARE_TREND_BY_YEAR_SQL = with_ctes(_CLEAN, body="""
+SELECT team, year, wins,
+""" + ",\n".join(
+    f"CASE WHEN l{k} > 0 THEN CAST(l{k} AS DOUBLE) / wins END AS pct_conversions_num_month_{k}" for k in range(5)
+) + """
+FROM (
+  SELECT team, CAST(year(created) AS INTEGER) AS year, count(*) AS wins,
+""" + ",\n".join(
+    f"count(*) FILTER (WHERE (year(closed) - year(created)) * 12 + month(closed) - month(created) = {k}) AS l{k}"
+    for k in range(5)
+) + """
+  FROM clean WHERE stage = 'closed_won' AND created IS NOT NULL GROUP BY 1, 2
+)
+""")

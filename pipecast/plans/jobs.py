@@ -490,3 +490,13 @@ def learn_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     from ..operators.scoring import learn_win_probability as learn
 
     return learn(_clean(spark, source_dir))
+
+
+def goal_attainment_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly revenue and creation goals per team against what it won and created."""
+    return D.goal_attainment_by_year(goals_vs_actuals(spark, source_dir))
+
+
+def lag_share_trend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Close-lag shares of wins per team and creation year."""
+    return D.lag_share_trend_by_year(_clean(spark, source_dir))
