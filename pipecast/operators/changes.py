@@ -56,33 +56,38 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("id").isNotNull()).dropDuplicates(["change_id"])
 
 
+def _hour(ts):
+    return F.date_trunc("hour", ts)
+
+
 def _next_version_times(versions: DataFrame, log: DataFrame) -> DataFrame:
     """``versions`` with ``valid_to``: changed_at of the next version of the same id.
 
     A window over whole ids would put every version of a heavily changed id into one
-    task. Instead versions are ordered within (id, day) windows, and the last version of
-    each day takes the first version of the id's next changed day, found on a small
-    per-(id, day) summary of the raw ``log`` (copies do not change a minimum, so that
-    summary needs no de-duplication).
+    task. Instead versions are ordered within (id, hour) windows, and the last version of
+    each hour takes the first version of the id's next changed hour, found on a small
+    per-(id, hour) summary of the raw ``log`` (copies do not change a minimum, so that
+    summary needs no de-duplication). The summary has at most one row per id and hour,
+    so even an id changed every hour of a year has only a few thousand rows there.
     """
     order = [F.col("changed_at"), F.col("change_id")]
-    v = versions.withColumn("_day", F.to_date("changed_at"))
-    within = Window.partitionBy("id", "_day").orderBy(*order)
+    v = versions.withColumn("_hour", _hour(F.col("changed_at")))
+    within = Window.partitionBy("id", "_hour").orderBy(*order)
     v = v.withColumn("_next", F.lead(F.struct("changed_at", "change_id")).over(within))
     firsts = (
         log.filter(F.col("id").isNotNull())
-        .groupBy("id", F.to_date("changed_at").alias("_day"))
+        .groupBy("id", _hour(F.col("changed_at")).alias("_hour"))
         .agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
     )
-    by_day = Window.partitionBy("id").orderBy("_day")
+    by_day = Window.partitionBy("id").orderBy("_hour")
     following = firsts.select(
-        "id", "_day", F.lead("_first").over(by_day).alias("_next_day_first")
+        "id", "_hour", F.lead("_first").over(by_day).alias("_next_hour_first")
     )
     return (
-        v.join(following, ["id", "_day"], "left")
-        .withColumn("valid_to", F.coalesce(F.col("_next.changed_at"), F.col("_next_day_first.changed_at")))
-        .withColumn("is_current", F.col("_next").isNull() & F.col("_next_day_first").isNull())
-        .drop("_day", "_next", "_next_day_first")
+        v.join(following, ["id", "_hour"], "left")
+        .withColumn("valid_to", F.coalesce(F.col("_next.changed_at"), F.col("_next_hour_first.changed_at")))
+        .withColumn("is_current", F.col("_next").isNull() & F.col("_next_hour_first").isNull())
+        .drop("_hour", "_next", "_next_hour_first")
     )
 
 

@@ -20,6 +20,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024**2) -> dict[str, str]:
+    """Partition settings sized to the data a job reads.
+
+    Scan splits of ``target_partition_bytes`` keep each task's input small enough to
+    decode and aggregate in executor memory; the initial shuffle partition count gives
+    every shuffle partition about that much data at the largest stage, and adaptive
+    execution coalesces the many small shuffles of per-team results back down.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+    }
+
+
 def get_session(master: str | None = None, app_name: str = "pipecast", **conf: str) -> SparkSession:
     """Return a session with the recommended settings; extra ``conf`` keys override them."""
     builder = SparkSession.builder.appName(app_name)
