@@ -35,9 +35,11 @@ def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _inputs(spark: SparkSession, source_dir: str) -> DataFrame:
-    # The one pass over the history; everything built on it reads the small result.
-    return materialize_small(H.team_historical_inputs(_clean(spark, source_dir)))
+def _inputs(spark: SparkSession, source_dir: str, shared: bool = True) -> DataFrame:
+    # The one pass over the history. Plans that reference the result several times read
+    # a small materialized copy instead of scanning the history once per reference.
+    inputs = H.team_historical_inputs(_clean(spark, source_dir))
+    return materialize_small(inputs) if shared else inputs
 
 
 # Sources -------------------------------------------------------------------------------
@@ -239,17 +241,17 @@ def shift_month_back(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def join_teams_targets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Teams paired with their region's monthly targets."""
-    return G.join_teams_targets(_inputs(spark, source_dir), _monthly(spark, source_dir))
+    return G.join_teams_targets(_inputs(spark, source_dir, shared=False), _monthly(spark, source_dir))
 
 
 def won_deals_target(spark: SparkSession, source_dir: str) -> DataFrame:
     """Won deals each team needs per month."""
-    return G.team_won_deals(_inputs(spark, source_dir), _monthly(spark, source_dir))
+    return G.team_won_deals(_inputs(spark, source_dir, shared=False), _monthly(spark, source_dir))
 
 
 def opportunities_needed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Opportunities each team needs per month, before the lag shift."""
-    return G.team_opportunities_needed(_inputs(spark, source_dir), _monthly(spark, source_dir))
+    return G.team_opportunities_needed(_inputs(spark, source_dir, shared=False), _monthly(spark, source_dir))
 
 
 def _lagged(spark: SparkSession, source_dir: str):
@@ -351,7 +353,7 @@ def seasonality_weight_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def dropped_teams_and_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Teams and regions that vanish from the goals."""
     clean = _clean(spark, source_dir)
-    return D.dropped_teams_and_regions(clean, _inputs(spark, source_dir), _monthly(spark, source_dir))
+    return D.dropped_teams_and_regions(clean, _inputs(spark, source_dir, shared=False), _monthly(spark, source_dir))
 
 
 def revenue_allocation_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

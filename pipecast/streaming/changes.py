@@ -56,9 +56,18 @@ def batch_key(batch_id: int) -> str:
 
 
 def merge_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """State rows (tombstones included) after applying one batch of changes."""
-    candidates = previous.select(*STATE_COLUMNS).unionByName(latest_changes(batch).select(*STATE_COLUMNS))
-    return latest_changes(candidates).select(*STATE_COLUMNS)
+    """State rows (tombstones included) after applying one batch of changes.
+
+    Only ids the batch touches are re-decided; the rest of the state passes through an
+    anti-join against those ids, which are few per batch, so it is filtered in place
+    rather than shuffled.
+    """
+    incoming = latest_changes(batch).select(*STATE_COLUMNS)
+    touched = incoming.select("id")
+    previous = previous.select(*STATE_COLUMNS)
+    untouched = previous.join(touched, "id", "left_anti")
+    contenders = previous.join(touched, "id", "left_semi").unionByName(incoming)
+    return untouched.unionByName(latest_changes(contenders).select(*STATE_COLUMNS))
 
 
 def current_state(state: DataFrame) -> DataFrame:
