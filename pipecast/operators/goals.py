@@ -8,7 +8,7 @@ Everything here runs on per-team and per-month rows (teams × months × lags), n
 the opportunity history, so the plans are small; joins are left to Spark's size-based
 selection and adaptive execution.
 
-Two behaviours of the original model are reproduced by default and can be switched off:
+Two behaviours hold by default and can be switched off:
 
 * ``goal_lags`` defaults to lags 0-3: the lag-4 contribution is left out.
 * ``distinct_contributions`` defaults to True: contributions equal in team, region,
