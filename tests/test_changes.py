@@ -91,3 +91,24 @@ def test_stage_history_of_a_heavily_changed_id(spark):
     rows += [_change(1000 + i, 2, "update", "open", 3, 0) for i in range(3)]
     got = opportunity_stage_history(spark.createDataFrame(rows, CHANGES))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_history(rows)
+
+
+def test_stage_history_merges_later_log_slices(spark, tmp_path):
+    from pipecast.plans.build import update_stage_history
+    from pipecast.sources.tables import TableStore
+
+    log = _random_log(11)
+    first, second = log[: len(log) // 2], log[len(log) // 3:]  # overlapping slices, with copies
+    store = TableStore(spark, str(tmp_path / "versions"))
+    update_stage_history(store, spark.createDataFrame(first, CHANGES))
+    merged = update_stage_history(store, spark.createDataFrame(second, CHANGES))
+    assert sorted((tuple(r) for r in merged.collect()), key=repr) == _brute_history(log)
+
+
+def test_cluster_conf_scales_partitions():
+    from pipecast.session import cluster_conf
+
+    small = cluster_conf(10 * 1024**2)
+    big = cluster_conf(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
