@@ -59,24 +59,28 @@ def new_build_id() -> str:
 
 
 class _Builder:
-    def __init__(self, store: TableStore, build_id: str, on_event: Hook | None):
+    def __init__(self, store: TableStore, build_id: str | None, on_event: Hook | None):
         self.store = store
-        self.build_id = build_id
+        # A build id made here is new, so no table can have been published under it yet.
+        self.resuming = build_id is not None
+        self.build_id = build_id or new_build_id()
         self.on_event = on_event or (lambda event, name: None)
 
-    def materialize(self, name: str, make: Callable[[], DataFrame], sort_by=None) -> DataFrame:
+    def materialize(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Publish ``make()`` as ``name`` unless this build already did; return the table."""
-        if self.store.completed(name, self.build_id):
+        if self.resuming and self.store.completed(name, self.build_id):
             return self.store.read(name, self.build_id)
         df = make()
         snapshot, path = self.store.write_data(df, name)
         self.on_event("written", name)
         self.store.publish(name, snapshot, path, df.schema, self.build_id)
         self.on_event("published", name)
-        return self.store.read(name, self.build_id)
+        return self.store.spark.read.schema(df.schema).parquet(path)
 
 
-def _history_models(b: _Builder, clean: DataFrame, goal_lags, distinct: bool) -> tuple[DataFrame, DataFrame]:
+def _history_models(
+    b: _Builder, clean: DataFrame, monthly: DataFrame, goal_lags, distinct: bool
+) -> tuple[DataFrame, DataFrame]:
     inputs = b.materialize("team_historical_inputs", lambda: H.team_historical_inputs(clean))
     # The lag shares of every team with a win are already in its inputs row: same teams,
     # same values, so the cohorts table is projected from it instead of re-reading history.
@@ -86,9 +90,7 @@ def _history_models(b: _Builder, clean: DataFrame, goal_lags, distinct: bool) ->
     )
     return inputs, b.materialize(
         "demand_model_goals",
-        lambda: G.demand_model_goals(b.store.read("team_historical_inputs", b.build_id),
-                                     b.store.read("monthly_revenue_targets", b.build_id),
-                                     goal_lags, distinct),
+        lambda: G.demand_model_goals(inputs, monthly, goal_lags, distinct),
     )
 
 
@@ -106,10 +108,12 @@ def build_demand_goals(
     published and rebuilds the rest; a new ``build_id`` replaces every table in full.
     ``on_event(event, table)`` is called after each table is written and published.
     """
-    b = _Builder(store, build_id or new_build_id(), on_event)
+    b = _Builder(store, build_id, on_event)
     clean = b.materialize("clean_opportunities", lambda: H.clean_opportunities(sources.opportunities))
-    b.materialize("monthly_revenue_targets", lambda: T.monthly_revenue_targets(sources.seasonality, sources.targets))
-    _, goals = _history_models(b, clean, goal_lags, distinct_contributions)
+    monthly = b.materialize(
+        "monthly_revenue_targets", lambda: T.monthly_revenue_targets(sources.seasonality, sources.targets)
+    )
+    _, goals = _history_models(b, clean, monthly, goal_lags, distinct_contributions)
     return G.sort_goals(goals)
 
 
@@ -121,9 +125,11 @@ def build_and_check_goals(sources: Sources, store: TableStore, build_id: str | N
     inspection. Returns one row per model and test: node, kind, status, failures.
     """
     spark = sources.opportunities.sparkSession
-    b = _Builder(store, build_id or new_build_id(), None)
+    b = _Builder(store, build_id, None)
     clean = b.materialize("clean_opportunities", lambda: H.clean_opportunities(sources.opportunities))
-    b.materialize("monthly_revenue_targets", lambda: T.monthly_revenue_targets(sources.seasonality, sources.targets))
+    monthly = b.materialize(
+        "monthly_revenue_targets", lambda: T.monthly_revenue_targets(sources.seasonality, sources.targets)
+    )
     for check, violations in Q.check_violations(clean).items():
         b.materialize(f"check_{check}_failures", lambda v=violations: v)
     summary = b.materialize("check_summary", lambda: Q.check_summary(clean))
@@ -132,7 +138,7 @@ def build_and_check_goals(sources: Sources, store: TableStore, build_id: str | N
     failed = any(status == "fail" for status, _ in results.values())
     status = "skipped" if failed else "success"
     if not failed:
-        _history_models(b, clean, G.DEFAULT_GOAL_LAGS, True)
+        _history_models(b, clean, monthly, G.DEFAULT_GOAL_LAGS, True)
     rows = [
         ("clean_opportunities", "model", "success", None),
         ("monthly_revenue_targets", "model", "success", None),
