@@ -107,3 +107,44 @@ def test_narrower_stored_integers_are_read(spark, tmp_path):
                           "created date, age short").write.parquet(path)
     df = read_declared(spark, path, OPPORTUNITIES, "historical_optys_raw")
     assert df.schema == OPPORTUNITIES and df.count() == 1
+
+
+MONTHS = ["January", "February", "March", "April", "May", "June",
+          "July", "August", "September", "October", "November", "December"]
+
+opportunity = st.tuples(
+    st.sampled_from(["us-east", "us-west", "emea", "apac"]),
+    st.sampled_from(["closed-won", "closed-won", "closed-lost", "open"]),
+    st.integers(min_value=1, max_value=500),
+    st.integers(min_value=0, max_value=12),
+    st.integers(min_value=-5, max_value=200),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(opportunity, min_size=4, max_size=40),
+    st.lists(st.integers(min_value=1, max_value=100), min_size=3, max_size=3),
+    st.lists(st.sampled_from(MONTHS), min_size=1, max_size=6, unique=True),
+)
+def test_corrected_goals_conserve_need(spark, opps, targets, months):
+    import datetime as dt
+
+    from pipecast.operators.diagnostics import creation_goal_crosscheck
+    from pipecast.sources.schemas import SEASONALITY, TARGETS
+
+    rows = [(i, "made-up", team, Decimal(amount), stage, dt.date(2020, 1 + m % 12, 1 + m), age)
+            for i, (team, stage, amount, m, age) in enumerate(opps)]
+    # Every team has one id-bearing win so that win rates and deal sizes are defined.
+    rows += [(1000 + i, "made-up", t, Decimal(50), "closed-won", dt.date(2020, 3, 1), 10)
+             for i, t in enumerate(["us-east", "us-west", "emea", "apac"])]
+    seasonality = [(2022, m, Decimal("0.1")) for m in months]
+    target_rows = [(2022, r, t) for r, t in zip(["na", "emea", "apac"], targets)]
+    inputs = H.team_historical_inputs(H.clean_opportunities(spark.createDataFrame(rows, OPPORTUNITIES)))
+    monthly = T.monthly_revenue_targets(spark.createDataFrame(seasonality, SEASONALITY),
+                                        spark.createDataFrame(target_rows, TARGETS))
+    needs = G.monthly_needs(inputs, monthly)
+    check = creation_goal_crosscheck(needs, inputs, G.demand_goals_corrected(inputs, monthly, sort=False))
+    results = check.collect()
+    assert len(results) == 4
+    assert all(r.holds for r in results)
