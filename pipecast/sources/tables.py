@@ -76,6 +76,32 @@ class TableStore:
         """Whether ``name`` was published by the build ``build_id``."""
         return self._latest(name, build_id) is not None
 
+    def snapshots(self, name: str, after: str | None = None, upto: str | None = None) -> list[Snapshot]:
+        """Published snapshots of ``name`` with after < build_id <= upto, oldest first."""
+        manifest = self._manifest(name)
+        if manifest is None:
+            return []
+        rows = manifest.filter(F.col("name") == name)
+        if after is not None:
+            rows = rows.filter(F.col("build_id") > after)
+        if upto is not None:
+            rows = rows.filter(F.col("build_id") <= upto)
+        # Metadata rows only, a bounded number per call (see the callers).
+        return [
+            Snapshot(r.name, r.snapshot, r.path, r.build_id, StructType.fromJson(json.loads(r.schema_json)))
+            for r in rows.orderBy("build_id", "snapshot").collect()
+        ]
+
+    def read_snapshots(self, snaps: list[Snapshot], schema: str | StructType) -> DataFrame:
+        """The rows of several snapshots together (none: an empty frame of ``schema``)."""
+        if not snaps:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(snaps[-1].schema).parquet(*[s.path for s in snaps])
+
+    def latest_snapshot(self, name: str, before: str | None = None) -> Snapshot | None:
+        """Newest published snapshot of ``name`` (of a build ordered before ``before``)."""
+        return self._latest(name, before=before)
+
     def read_before(self, name: str, build_id: str) -> DataFrame | None:
         """The newest contents of ``name`` published by a build ordered before ``build_id``."""
         snap = self._latest(name, before=build_id)

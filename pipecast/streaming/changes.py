@@ -1,16 +1,21 @@
 """Structured Streaming over the opportunity change log.
 
 The log is read as a stream of Parquet files in arrival order. Each micro-batch is
-handed to a ``foreachBatch`` sink that publishes new versions of small result tables
-through the atomic table store, keyed by the batch id: a batch replayed after a failure
-finds its versions already published and skips them, so the output and the stream's
-checkpointed progress move together and no change is applied twice or lost.
-
-* ``OpportunityStateSink`` keeps the current state of every changed opportunity (latest
-  change by changed_at, then change_id; deletes kept as tombstones so that an older
-  change arriving later cannot bring an opportunity back) and per-team won and lost
-  counts, retracting an opportunity's old contribution when it changes.
-* ``daily_stage_changes`` counts distinct changes per UTC day and normalized stage with a
+handed to a ``foreachBatch`` sink that publishes its outputs through the atomic table
+store, keyed by the batch id: a batch replayed after a failure finds its outputs already
+published and skips them, so output and the stream's checkpointed progress move together
+and no change is applied twice or lost.
+
+* The current state of every changed opportunity is decided by a stateful operator over
+  the stream grouped by id (``applyInPandasWithState``): Spark's checkpointed state store
+  keeps each id's winning change (latest changed_at, then change_id; deletes kept as
+  tombstones, so an older change arriving later cannot bring an opportunity back). Each
+  batch emits only winner transitions, the old winner beside the new one. The sink
+  appends the new winners as that batch's delta, moves per-team won and lost counts by
+  the transitions (retracting the old winner's contribution), and every few batches
+  compacts the deltas into a base table. Work per batch grows with the batch, not with
+  the state.
+* ``daily_stage_counts`` counts distinct changes per UTC day and normalized stage with a
   watermark, so each day's state is dropped once the lateness allowance has passed.
 """
 
@@ -21,6 +26,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import LOST, NUMERIC, WON, exact_quotient, normalize_stage
 from ..operators.changes import IMAGE_COLUMNS, latest_changes
@@ -32,12 +39,18 @@ STATE_SCHEMA = (
     "id bigint, op string, company string, team string, amount decimal(18,2), stage string, "
     "created date, age int, changed_at timestamp, change_id bigint"
 )
+WINNER_FIELDS = ("changed_at", "change_id", *IMAGE_COLUMNS)
+_CHANGE_FIELDS = {f.name: f for f in CHANGES.fields}
+WINNER_STATE = StructType([_CHANGE_FIELDS[c] for c in WINNER_FIELDS])
+TRANSITIONS = StructType([StructField("side", StringType()), *[_CHANGE_FIELDS[c] for c in STATE_COLUMNS]])
 COUNTS_SCHEMA = "team string, won bigint, lost bigint, won_amount decimal(38,2)"
 DAILY_SCHEMA = "day date, stage string, n bigint"
 
 STATE_TABLE = "opportunity_state"
+DELTA_TABLE = "opportunity_state_delta"
 COUNTS_TABLE = "team_win_counts"
 DAILY_TABLE = "daily_stage_changes"
+COMPACT_EVERY = 20
 
 BatchHook = Callable[[str, int], None]
 
@@ -55,21 +68,6 @@ def batch_key(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def merge_state(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """State rows (tombstones included) after applying one batch of changes.
-
-    Only ids the batch touches are re-decided; the rest of the state passes through an
-    anti-join against those ids, which are few per batch, so it is filtered in place
-    rather than shuffled.
-    """
-    incoming = latest_changes(batch).select(*STATE_COLUMNS)
-    touched = incoming.select("id")
-    previous = previous.select(*STATE_COLUMNS)
-    untouched = previous.join(touched, "id", "left_anti")
-    contenders = previous.join(touched, "id", "left_semi").unionByName(incoming)
-    return untouched.unionByName(latest_changes(contenders).select(*STATE_COLUMNS))
-
-
 def current_state(state: DataFrame) -> DataFrame:
     """Opportunities whose latest change is not a delete."""
     return state.filter(F.col("op") != "delete").select(*STATE_COLUMNS)
@@ -111,12 +109,65 @@ def team_win_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
+def winner_transitions_function(fields=WINNER_FIELDS, columns=tuple(TRANSITIONS.fieldNames())):
+    """The per-id state function of ``opportunity_transitions``.
+
+    For one id it compares the batch's latest change with the stored winner and emits
+    nothing when the stored winner stands (older or redelivered changes); otherwise it
+    emits the old winner (side 'old', if any) and the new one (side 'new') and stores
+    the new one. It is built as a closure over plain values so that it travels to the
+    Python workers with its code, whether or not this package is installed there.
+    """
+    fields = tuple(fields)
+    columns = list(columns)
+    position = {name: i for i, name in enumerate(["side", "id", *fields])}
+
+    def transitions(key, batches, state):
+        import math
+
+        import pandas as pd
+
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        where = [rows.columns.get_loc(name) for name in fields]
+        at, cid = where[0], where[1]
+        latest = max(rows.values.tolist(), key=lambda r: (r[at], r[cid]))
+        best = []
+        for value in (latest[w] for w in where):
+            if value is not None and not isinstance(value, str) and pd.isna(value):
+                value = None
+            best.append(value)
+        age = best[-1]  # an int column with NULLs arrives as floats
+        best[-1] = None if age is None or (isinstance(age, float) and math.isnan(age)) else int(age)
+        best = tuple(best)
+        old = tuple(state.get) if state.exists else None
+        if old is not None and (pd.Timestamp(old[0]), old[1]) >= (pd.Timestamp(best[0]), best[1]):
+            return
+        state.update(best)
+        out = [("new", key[0], *best)] + ([("old", key[0], *old)] if old is not None else [])
+        rows_out = [[r[position[c]] for c in columns] for r in out]
+        yield pd.DataFrame(rows_out, columns=columns)
+
+    return transitions
+
+
+def opportunity_transitions(changes: DataFrame) -> DataFrame:
+    """Streaming winner transitions per opportunity id (NULL ids are ignored)."""
+    return (
+        changes.filter(F.col("id").isNotNull())
+        .groupBy("id")
+        .applyInPandasWithState(winner_transitions_function(), TRANSITIONS, WINNER_STATE, "update",
+                                GroupStateTimeout.NoTimeout)
+    )
+
+
 class OpportunityStateSink:
-    """``foreachBatch`` sink maintaining the state table and the per-team win counts."""
+    """``foreachBatch`` sink: state deltas, team counts and periodic compaction."""
 
-    def __init__(self, store: TableStore, on_batch: BatchHook | None = None):
+    def __init__(self, store: TableStore, on_batch: BatchHook | None = None, compact_every: int = COMPACT_EVERY):
         self.store = store
         self.on_batch = on_batch or (lambda event, batch_id: None)
+        self.compact_every = compact_every
 
     def _previous(self, name: str, key: str, schema: str) -> DataFrame:
         prev = self.store.read_before(name, key)
@@ -124,18 +175,35 @@ class OpportunityStateSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         key = batch_key(batch_id)
-        prev_state = self._previous(STATE_TABLE, key, STATE_SCHEMA)
-        if not self.store.completed(STATE_TABLE, key):
-            self.store.write(merge_state(prev_state, batch), STATE_TABLE, build_id=key)
-        self.on_batch("state", batch_id)
-        if not self.store.completed(COUNTS_TABLE, key):
-            state = self.store.read(STATE_TABLE, key)
-            changed = batch.filter(F.col("id").isNotNull()).select("id").distinct()
-            before = prev_state.join(changed, "id", "left_semi")
-            after = state.join(changed, "id", "left_semi")
-            counts = self._previous(COUNTS_TABLE, key, COUNTS_SCHEMA)
-            self.store.write(apply_count_delta(counts, before, after), COUNTS_TABLE, build_id=key)
-        self.on_batch("counts", batch_id)
+        # The transitions feed several writes; keep this batch's (small) output in memory
+        # so the stateful step runs once per batch.
+        batch = batch.persist()
+        try:
+            new = batch.filter(F.col("side") == "new").select(*STATE_COLUMNS)
+            old = batch.filter(F.col("side") == "old").select(*STATE_COLUMNS)
+            if not self.store.completed(DELTA_TABLE, key):
+                self.store.write(new, DELTA_TABLE, build_id=key)
+            self.on_batch("state", batch_id)
+            if not self.store.completed(COUNTS_TABLE, key):
+                counts = self._previous(COUNTS_TABLE, key, COUNTS_SCHEMA)
+                self.store.write(apply_count_delta(counts, old, new), COUNTS_TABLE, build_id=key)
+            self.on_batch("counts", batch_id)
+            if (batch_id + 1) % self.compact_every == 0 and not self.store.completed(STATE_TABLE, key):
+                self.store.write(compacted_state(self.store, upto=key), STATE_TABLE, build_id=key)
+        finally:
+            batch.unpersist()
+
+
+def compacted_state(store: TableStore, upto: str | None = None) -> DataFrame:
+    """Latest winner per id (tombstones included) from the base table and later deltas."""
+    base = store.latest_snapshot(STATE_TABLE, before=None if upto is None else upto)
+    after = base.build_id if base is not None else None
+    parts = ([base] if base is not None else [])
+    rows = store.read_snapshots(parts, STATE_SCHEMA).select(*STATE_COLUMNS).unionByName(
+        store.read_snapshots(store.snapshots(DELTA_TABLE, after=after, upto=upto), STATE_SCHEMA)
+        .select(*STATE_COLUMNS)
+    )
+    return latest_changes(rows).select(*STATE_COLUMNS)
 
 
 def start_opportunity_state(
@@ -146,11 +214,13 @@ def start_opportunity_state(
     max_files_per_trigger: int | None = None,
     on_batch: BatchHook | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream that keeps the opportunity state and team counts up to date."""
     writer = (
-        read_change_stream(spark, log_path, max_files_per_trigger)
-        .writeStream.foreachBatch(OpportunityStateSink(store, on_batch))
+        opportunity_transitions(read_change_stream(spark, log_path, max_files_per_trigger))
+        .writeStream.outputMode("update")
+        .foreachBatch(OpportunityStateSink(store, on_batch, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -159,9 +229,7 @@ def start_opportunity_state(
 
 def read_current_state(store: TableStore) -> DataFrame:
     """Current state of every changed opportunity that is not deleted."""
-    if not store.exists(STATE_TABLE):
-        return store.spark.createDataFrame([], STATE_SCHEMA)
-    return current_state(store.read(STATE_TABLE))
+    return current_state(compacted_state(store))
 
 
 def read_team_win_metrics(store: TableStore) -> DataFrame:

@@ -132,3 +132,45 @@ def test_daily_counts_are_distinct_changes(spark, folder):
         assert 0 < n <= upper[key]
     # Changes 4, 10 (delivered twice) and 11 (NULL id, still a change).
     assert got[(dt.date(2025, 1, 2), "closed_won")] == 3
+
+
+def test_compaction_keeps_state_and_counts(spark, folder):
+    _write_pieces(spark, folder, PIECES)
+    store = TableStore(spark, f"{folder}/tables")
+    q = S.start_opportunity_state(spark, f"{folder}/log/*/*.parquet", store, f"{folder}/checkpoint",
+                                  max_files_per_trigger=1, compact_every=2)
+    q.awaitTermination()
+    assert store.exists(S.STATE_TABLE)  # compacted after the second batch
+    assert sorted(S.read_current_state(store).collect()) == sorted(_expected_state(spark, PIECES).collect())
+    batch = S.team_win_metrics(S.win_contributions(_expected_state(spark, PIECES)))
+    assert sorted(S.read_team_win_metrics(store).collect()) == sorted(batch.collect())
+
+
+def test_transitions_only_for_changed_winners(spark):
+    import pandas as pd
+
+    class State:
+        def __init__(self):
+            self.value = None
+
+        @property
+        def exists(self):
+            return self.value is not None
+
+        @property
+        def get(self):
+            return self.value
+
+        def update(self, v):
+            self.value = v
+
+    cols = ["change_id", "id", "op", "company", "team", "amount", "stage", "created", "age", "changed_at", "logged_at"]
+    state = State()
+    transitions = S.winner_transitions_function()
+    first = pd.DataFrame([PIECES[0][1], PIECES[0][0]], columns=cols)
+    out = list(transitions((1,), iter([first]), state))
+    assert [list(f["side"]) for f in out] == [["new"]] and out[0]["change_id"][0] == 2
+    older = pd.DataFrame([PIECES[1][0]], columns=cols)  # change 5 is older than change 2
+    assert list(transitions((1,), iter([older]), state)) == []
+    again = pd.DataFrame([PIECES[0][1]], columns=cols)  # redelivered winner
+    assert list(transitions((1,), iter([again]), state)) == []
