@@ -7,7 +7,7 @@ published and skips them, so output and the stream's checkpointed progress move
 and no change is applied twice or lost.
 
 * The current state of every changed opportunity is decided by a stateful operator over
-  the stream grouped by id (``applyInPandasWithState``): Spark's checkpointed state store
+  the stream grouped by id (``transformWithState``): Spark's checkpointed state store
   keeps each id's winning change (latest changed_at, then change_id; deletes kept as
   tombstones, so an older change arriving later cannot bring an opportunity back). Each
   batch emits only winner transitions, the old winner beside the new one. The sink
@@ -26,7 +26,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions import LOST, NUMERIC, WON, exact_quotient, normalize_stage
@@ -109,55 +108,75 @@ def team_win_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def winner_transitions_function(fields=WINNER_FIELDS, columns=tuple(TRANSITIONS.fieldNames())):
-    """The per-id state function of ``opportunity_transitions``.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def winner_processor(fields=WINNER_FIELDS, columns=tuple(TRANSITIONS.fieldNames()), state_schema=WINNER_STATE):
+    """The stateful processor of ``opportunity_transitions``.
 
     For one id it compares the batch's latest change with the stored winner and emits
     nothing when the stored winner stands (older or redelivered changes); otherwise it
-    emits the old winner (side 'old', if any) and the new one (side 'new') and stores
-    the new one. It is built as a closure over plain values so that it travels to the
-    Python workers with its code, whether or not this package is installed there.
+    emits the old winner (side 'old', if any) and the new one (side 'new') and stores the
+    new one. The class is made here, over plain values, so that it travels to the Python
+    workers with its code, whether or not this package is installed there.
     """
+    import datetime as dt
+
+    from pyspark.sql import Row
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micro = dt.timedelta(microseconds=1)
+
+    def order_key(changed_at, change_id):
+        # Incoming rows carry naive local times and stored state aware ones: compare both
+        # as exact microseconds since the epoch.
+        if changed_at.tzinfo is None:
+            changed_at = changed_at.astimezone(dt.timezone.utc)
+        return (changed_at - epoch) // micro, change_id
+
     fields = tuple(fields)
-    columns = list(columns)
     position = {name: i for i, name in enumerate(["side", "id", *fields])}
+    order = [position[c] for c in columns]
+    Transition = Row(*columns)
 
-    def transitions(key, batches, state):
-        import math
-
-        import pandas as pd
-
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        where = [rows.columns.get_loc(name) for name in fields]
-        at, cid = where[0], where[1]
-        latest = max(rows.values.tolist(), key=lambda r: (r[at], r[cid]))
-        best = []
-        for value in (latest[w] for w in where):
-            if value is not None and not isinstance(value, str) and pd.isna(value):
-                value = None
-            best.append(value)
-        age = best[-1]  # an int column with NULLs arrives as floats
-        best[-1] = None if age is None or (isinstance(age, float) and math.isnan(age)) else int(age)
-        best = tuple(best)
-        old = tuple(state.get) if state.exists else None
-        if old is not None and (pd.Timestamp(old[0]), old[1]) >= (pd.Timestamp(best[0]), best[1]):
-            return
-        state.update(best)
-        out = [("new", key[0], *best)] + ([("old", key[0], *old)] if old is not None else [])
-        rows_out = [[r[position[c]] for c in columns] for r in out]
-        yield pd.DataFrame(rows_out, columns=columns)
+    class WinnerProcessor(StatefulProcessor):
+        def init(self, handle):
+            self.winner = handle.getValueState("winner", state_schema)
+
+        def handleInputRows(self, key, rows, timerValues):
+            best, best_key = None, None
+            for row in rows:
+                key_ = order_key(row.changed_at, row.change_id)
+                if best is None or key_ > best_key:
+                    best, best_key = row, key_
+            new = tuple(best[name] for name in fields)
+            old = tuple(self.winner.get()) if self.winner.exists() else None
+            if old is not None and order_key(old[0], old[1]) >= best_key:
+                return iter(())
+            self.winner.update(new)
+            out = [("new", key[0], *new)] + ([("old", key[0], *old)] if old is not None else [])
+            return iter([Transition(*[r[i] for i in order]) for r in out])
+
+        def close(self):
+            pass
 
-    return transitions
+    return WinnerProcessor()
 
 
 def opportunity_transitions(changes: DataFrame) -> DataFrame:
-    """Streaming winner transitions per opportunity id (NULL ids are ignored)."""
+    """Streaming winner transitions per opportunity id (NULL ids are ignored).
+
+    Runs on the RocksDB state store, which keeps large per-id state off the JVM heap and
+    checkpoints it incrementally; the session is switched to it if it uses another.
+    """
+    spark = changes.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return (
         changes.filter(F.col("id").isNotNull())
         .groupBy("id")
-        .applyInPandasWithState(winner_transitions_function(), TRANSITIONS, WINNER_STATE, "update",
-                                GroupStateTimeout.NoTimeout)
+        .transformWithState(winner_processor(), TRANSITIONS, "Update", "None")
     )
 
 

@@ -147,30 +147,33 @@ def test_compaction_keeps_state_and_counts(spark, folder):
 
 
 def test_transitions_only_for_changed_winners(spark):
-    import pandas as pd
+    from pyspark.sql import Row
 
-    class State:
+    class Value:
         def __init__(self):
             self.value = None
 
-        @property
         def exists(self):
             return self.value is not None
 
-        @property
         def get(self):
             return self.value
 
         def update(self, v):
             self.value = v
 
-    cols = ["change_id", "id", "op", "company", "team", "amount", "stage", "created", "age", "changed_at", "logged_at"]
-    state = State()
-    transitions = S.winner_transitions_function()
-    first = pd.DataFrame([PIECES[0][1], PIECES[0][0]], columns=cols)
-    out = list(transitions((1,), iter([first]), state))
-    assert [list(f["side"]) for f in out] == [["new"]] and out[0]["change_id"][0] == 2
-    older = pd.DataFrame([PIECES[1][0]], columns=cols)  # change 5 is older than change 2
-    assert list(transitions((1,), iter([older]), state)) == []
-    again = pd.DataFrame([PIECES[0][1]], columns=cols)  # redelivered winner
-    assert list(transitions((1,), iter([again]), state)) == []
+    class Handle:
+        def getValueState(self, name, schema):
+            return Value()
+
+    names = ["change_id", "id", "op", "company", "team", "amount", "stage", "created", "age", "changed_at", "logged_at"]
+    rows = lambda *raw: [Row(**dict(zip(names, r))) for r in raw]
+    processor = S.winner_processor()
+    processor.init(Handle())
+    out = list(processor.handleInputRows((1,), iter(rows(PIECES[0][1], PIECES[0][0])), None))
+    assert [(r.side, r.change_id) for r in out] == [("new", 2)]
+    # Change 5 is older than change 2, and change 2 redelivered changes nothing.
+    assert list(processor.handleInputRows((1,), iter(rows(PIECES[1][0])), None)) == []
+    assert list(processor.handleInputRows((1,), iter(rows(PIECES[0][1])), None)) == []
+    later = list(processor.handleInputRows((1,), iter(rows(_row(9, 1, "delete", None, None, _t(9), _t(9)))), None))
+    assert sorted((r.side, r.change_id) for r in later) == [("new", 9), ("old", 2)]
