@@ -164,15 +164,20 @@ def winner_processor(fields=WINNER_FIELDS, columns=tuple(TRANSITIONS.fieldNames(
     return WinnerProcessor()
 
 
-def opportunity_transitions(changes: DataFrame) -> DataFrame:
-    """Streaming winner transitions per opportunity id (NULL ids are ignored).
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Run stateful streams on the RocksDB state store.
 
-    Runs on the RocksDB state store, which keeps large per-id state off the JVM heap and
-    checkpoints it incrementally; the session is switched to it if it uses another.
+    It keeps large per-key state off the JVM heap and checkpoints it incrementally. Both
+    streams here use it, so their checkpoints always restart under the provider that
+    created them.
     """
-    spark = changes.sparkSession
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+def opportunity_transitions(changes: DataFrame) -> DataFrame:
+    """Streaming winner transitions per opportunity id (NULL ids are ignored)."""
+    use_rocksdb_state_store(changes.sparkSession)
     return (
         changes.filter(F.col("id").isNotNull())
         .groupBy("id")
@@ -292,6 +297,7 @@ def start_daily_stage_changes(
     spark: SparkSession, log_path: str, store: TableStore, checkpoint: str, lateness: str = "48 hours"
 ) -> StreamingQuery:
     """Start the stream counting stage changes per day, upserting updated days."""
+    use_rocksdb_state_store(spark)
     counts = daily_stage_counts(read_change_stream(spark, log_path), lateness)
     return (
         counts.writeStream.outputMode("update")
