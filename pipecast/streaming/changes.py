@@ -263,6 +263,11 @@ def read_team_win_metrics(store: TableStore) -> DataFrame:
     return team_win_metrics(store.read(COUNTS_TABLE))
 
 
+def _utc_day(ts):
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_stage_counts(changes: DataFrame, lateness: str = "48 hours") -> DataFrame:
     """Streaming count of distinct changes per UTC day and normalized stage."""
     return (
@@ -270,7 +275,7 @@ def daily_stage_counts(changes: DataFrame, lateness: str = "48 hours") -> DataFr
         .dropDuplicatesWithinWatermark(["change_id"])
         .groupBy(F.window("changed_at", "1 day").alias("w"), normalize_stage(F.col("stage")).alias("stage"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.to_date(F.col("w.start")).alias("day"), "stage", "n")
+        .select(_utc_day(F.col("w.start")).alias("day"), "stage", "n")
     )
 
 
