@@ -177,3 +177,22 @@ def test_transitions_only_for_changed_winners(spark):
     assert list(processor.handleInputRows((1,), iter(rows(PIECES[0][1])), None)) == []
     later = list(processor.handleInputRows((1,), iter(rows(_row(9, 1, "delete", None, None, _t(9), _t(9)))), None))
     assert sorted((r.side, r.change_id) for r in later) == [("new", 9), ("old", 2)]
+
+
+def test_daily_counts_use_utc_days_in_any_session_zone(spark, folder):
+    # Made-up changes just before and after UTC midnight.
+    rows = [
+        _row(1, 1, "insert", "open", D("1"), dt.datetime(2025, 1, 1, 23, 30), dt.datetime(2025, 1, 1, 23, 30)),
+        _row(2, 2, "insert", "open", D("1"), dt.datetime(2025, 1, 2, 0, 30), dt.datetime(2025, 1, 2, 0, 30)),
+    ]
+    _write_pieces(spark, folder, [rows])
+    store = TableStore(spark, f"{folder}/tables")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        q = S.start_daily_stage_changes(spark, f"{folder}/log/*/*.parquet", store, f"{folder}/daily-checkpoint")
+        q.awaitTermination()
+        got = sorted((r.day, r.n) for r in S.read_daily_stage_changes(store).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [(dt.date(2025, 1, 1), 1), (dt.date(2025, 1, 2), 1)]
