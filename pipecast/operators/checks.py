@@ -45,19 +45,23 @@ def _summary_row(name: str, failures: DataFrame) -> DataFrame:
     )
 
 
-def check_summary(clean: DataFrame) -> DataFrame:
-    """Exactly three rows (check, failures, status) for the three tests on ``clean``.
+def summarize_violations(violations: dict[str, DataFrame]) -> DataFrame:
+    """Three rows (check, failures, status) from the violations of ``check_violations``.
 
-    failures: distinct repeated ids, rows with NULL id, distinct unaccepted stages.
+    failures: distinct repeated ids, rows with NULL id, distinct unaccepted stages; each
+    violation frame already has one row per such item. Passing the stored violation
+    tables summarizes without reading the history again.
     """
-    unique = check_unique(clean).agg(F.count(F.lit(1)).alias("failures"))
-    not_null = clean.agg(F.count(F.when(F.col("id").isNull(), F.lit(1))).alias("failures"))
-    accepted = check_accepted_values(clean).agg(F.count(F.lit(1)).alias("failures"))
-    return (
-        _summary_row("unique_id", unique)
-        .unionByName(_summary_row("not_null_id", not_null))
-        .unionByName(_summary_row("accepted_values_stage", accepted))
-    )
+    rows = None
+    for name in CHECK_NAMES:
+        row = _summary_row(name, violations[name].agg(F.count(F.lit(1)).alias("failures")))
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
+def check_summary(clean: DataFrame) -> DataFrame:
+    """Exactly three rows (check, failures, status) for the three tests on ``clean``."""
+    return summarize_violations(check_violations(clean))
 
 
 def check_violations(clean: DataFrame) -> dict[str, DataFrame]:

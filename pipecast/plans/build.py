@@ -130,9 +130,11 @@ def build_and_check_goals(sources: Sources, store: TableStore, build_id: str | N
     monthly = b.materialize(
         "monthly_revenue_targets", lambda: T.monthly_revenue_targets(sources.seasonality, sources.targets)
     )
-    for check, violations in Q.check_violations(clean).items():
-        b.materialize(f"check_{check}_failures", lambda v=violations: v)
-    summary = b.materialize("check_summary", lambda: Q.check_summary(clean))
+    stored = {
+        check: b.materialize(f"check_{check}_failures", lambda v=violations: v)
+        for check, violations in Q.check_violations(clean).items()
+    }
+    summary = b.materialize("check_summary", lambda: Q.summarize_violations(stored))
     # Three rows of counts: the only values that come back to the driver.
     results = {r.check: (r.status, r.failures) for r in summary.collect()}
     failed = any(status == "fail" for status, _ in results.values())

@@ -327,10 +327,11 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_cleaned_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three tests on cleaned opportunities; violating rows are stored for inspection."""
     store = run_store(spark, source_dir)
-    clean = _clean(spark, source_dir)
-    for check, violations in Q.check_violations(clean).items():
-        store.write(violations, f"check_{check}_failures")
-    return Q.check_summary(clean)
+    stored = {
+        check: store.write(violations, f"check_{check}_failures")
+        for check, violations in Q.check_violations(_clean(spark, source_dir)).items()
+    }
+    return Q.summarize_violations(stored)
 
 
 def quarantine_bad_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
