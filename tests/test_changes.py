@@ -112,3 +112,16 @@ def test_cluster_conf_scales_partitions():
     big = cluster_conf(100 * 1024**4)
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+
+
+def test_stored_history_merge_is_idempotent(spark, tmp_path):
+    from pipecast.plans.build import merge_changes_into_history
+    from pipecast.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path / "history"))
+    history = spark.createDataFrame(HISTORY, OPPORTUNITIES)
+    log = spark.createDataFrame(_random_log(5), CHANGES)
+    first = sorted(merge_changes_into_history(store, history, log).collect(), key=repr)
+    second = sorted(merge_changes_into_history(store, history, log).collect(), key=repr)
+    assert first == second
+    assert sorted((tuple(r) for r in first), key=repr) == _brute_upsert(HISTORY, _random_log(5))
