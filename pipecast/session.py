@@ -23,15 +23,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def cluster_conf(input_bytes: int, target_partition_bytes: int = 128 * 1024**2) -> dict[str, str]:
+def cluster_conf(
+    input_bytes: int, target_partition_bytes: int = 128 * 1024**2, max_shuffle_partitions: int = 16384
+) -> dict[str, str]:
     """Partition settings sized to the data a job reads.
 
     Scan splits of ``target_partition_bytes`` keep each task's input small enough to
-    decode and aggregate in executor memory; the initial shuffle partition count gives
-    every shuffle partition about that much data at the largest stage, and adaptive
-    execution coalesces the many small shuffles of per-team results back down.
+    decode and aggregate in executor memory. The initial shuffle partition count aims at
+    that much data per partition but is capped: shuffle blocks grow as map tasks times
+    reduce partitions, so past the cap each partition takes more data (sorted and spilled
+    as needed) rather than multiplying blocks. Adaptive execution then coalesces the small
+    shuffles of per-team results and splits skewed partitions.
     """
-    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    partitions = min(max(200, -(-input_bytes // target_partition_bytes)), max_shuffle_partitions)
     return {
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

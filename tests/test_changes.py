@@ -109,9 +109,11 @@ def test_cluster_conf_scales_partitions():
     from pipecast.session import cluster_conf
 
     small = cluster_conf(10 * 1024**2)
+    mid = cluster_conf(1024**4)
     big = cluster_conf(100 * 1024**4)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024**2)
+    assert int(mid["spark.sql.shuffle.partitions"]) == 1024**4 // (128 * 1024**2)
+    assert big["spark.sql.shuffle.partitions"] == "16384"
 
 
 def test_stored_history_merge_is_idempotent(spark, tmp_path):
