@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pipecast.session import storage_root
 
-from . import decontaminate, packing, token_files
+from . import decontaminate, exact_dedup, licenses, packing, quality, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +39,23 @@ def binary_token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{storage_root(spark)}/token-files/{uuid.uuid4().hex}"
     token_files.write_token_files(_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.token_file_report(token_files.read_token_files(spark, path))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document insults or threatens someone."""
+    return toxicity.toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return quality.quality_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the documents with equal texts stays."""
+    return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in documents, to keep apart what may be used and how."""
+    return licenses.license_report(_table(spark, folder, "documents"))
