@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .texts import stored
+from .texts import numbered_rows, stored
 
 BLOCK_CHARACTERS = 8192
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -32,11 +32,6 @@ def _named(pairs: DataFrame) -> DataFrame:
     return stored(pairs.join(stored(names), ["a", "b"]).drop("a", "b"))
 
 
-def _numbered(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """``docs`` with a number for each row that stays the same whenever they are read."""
-    return stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc")))
-
-
 def name_texts(rows: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
     """For (row, text, …): the same without the text, with n_blocks and name. Equal pairs of these mean equal texts."""
     kept = [c for c in rows.columns if c != "text"]
@@ -83,11 +78,11 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     Returns doc_id, keep_id, group_size, kept and text_sha256 of the text without white
     space; other columns are left out.
     """
-    return _groups(_numbered(docs.select(doc_id, text), text, doc_id), text, doc_id).drop("row")
+    return _groups(numbered_rows(docs.select(doc_id, text)), text, doc_id).drop("row")
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
-    numbered = _numbered(docs, text, doc_id)
+    numbered = numbered_rows(docs)
     dropped = stored(_groups(numbered, text, doc_id).where("not kept").select(F.col("row").alias("_row")))
     return numbered.join(dropped, "_row", "left_anti").select("_doc.*")

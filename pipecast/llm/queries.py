@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipecast.session import storage_root
 
-from . import decontaminate, exact_dedup, licenses, packing, quality, token_files, toxicity
+from . import decontaminate, exact_dedup, jaccard, language_model, licenses, packing, quality, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,13 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in documents, to keep apart what may be used and how."""
     return licenses.license_report(_table(spark, folder, "documents"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, directly or through others."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents"), words=3, percent=90).drop("first")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of the words in the others."""
+    return language_model.language_model_report(_table(spark, folder, "documents"))

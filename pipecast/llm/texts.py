@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from pipecast.session import storage_root
@@ -165,3 +166,8 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{storage_root(spark)}/steps/{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """(_row, _doc): the rows of ``docs``, each with a number that stays the same whenever they are read."""
+    return stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc")))
