@@ -2,7 +2,8 @@
 
 Shingles are ordered by hash, and that order is cut into as many parts that two sets which
 are similar enough can't differ in all of them. So documents meet only where a whole part is
-equal, and none that belong together is missed. For those that meet, the overlap is counted
+equal, and none that belong together is missed. A document goes on only if it meets others in as
+many parts as similar sets must have in common. For those that meet, the overlap is counted
 separately for each quarter of the order, and summed for each pair.
 
 Documents with equal sets go on as one. Where documents share a part, all are first compared
@@ -31,8 +32,8 @@ QUARTERS = 4
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
 MATRIX_COLUMNS = 4096
-_SPREAD = 1.5  # between the smallest and the largest set of a size class
-_SPARE = 2
+_SPREAD = 1.7  # between the smallest and the largest set of a size class
+_SPARE = 4  # one more part for so many that may differ: similar sets have at least these in common
 _HIGH = np.uint64(32)
 
 
@@ -60,13 +61,14 @@ def _classes(size: int, percent: int) -> list[tuple[int, int]]:
     return [(c, int(2 * _SPREAD ** (c + 1) * (100 - percent) / (100 + percent))) for c in classes]
 
 
-def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """A key for each part of a set; of two similar but unequal sets, one key at least is equal."""
-    keys = []
+def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for each part of a set, and with it the set's size class and how many keys of that class
+    it has in common with any set that is similar but not equal (class times 2^32 plus number)."""
+    keys, needs = [], []
     for c, apart in _classes(len(shingles), percent) if len(shingles) else ():
         if not apart:
             continue  # so small that similar sets are equal
-        count = apart + 1 + _SPARE
+        count = apart + 2 + apart // _SPARE
         part = (shingles >> _HIGH) * np.uint64(count) >> _HIGH
         first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
         content = np.add.reduceat(mix(shingles.copy()), first)
@@ -74,7 +76,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         keys.append(mix(content + mix(part[first] + salt)))
         if len(first) <= apart:  # equal parts might all be empty ones
             keys.append(mix(mix(np.setdiff1d(np.arange(count, dtype=np.uint64), part[first]) + salt)))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        needs.append(np.full(sum(map(len, keys)) - sum(map(len, needs)), (c << 32) + max(1, len(first) - apart)))
+    if not keys:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(needs)
 
 
 def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -86,15 +91,16 @@ def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for part, texts in slices(batch, "text"):
                 sets = list(shingle_sets(texts, words))
                 names = np.array([[x.sum(dtype=np.uint64), mix(x + np.uint64(7)).sum(dtype=np.uint64)] for x in sets], np.uint64)
-                keys = [part_keys(x, percent).astype(np.int64) for x in sets]
+                keys, needs = zip(*(part_keys(x, percent) for x in sets))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row + np.arange(len(sets))), part["doc_id"], pa.array([len(x) for x in sets], pa.int64()),
-                    *(pa.array(names[:, k].astype(np.int64)) for k in (0, 1)), pa.array(keys, pa.list_(pa.int64())),
-                ], names=["row", "doc_id", "n", "a", "b", "keys"])
+                    *(pa.array(names[:, k].astype(np.int64)) for k in (0, 1)),
+                    pa.array([x.astype(np.int64) for x in keys], pa.list_(pa.int64())), pa.array(list(needs), pa.list_(pa.int64())),
+                ], names=["row", "doc_id", "n", "a", "b", "keys", "needs"])
                 row += len(sets)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"row long, doc_id {kind}, n long, a long, b long, keys array<long>")
+    return docs.mapInArrow(run, f"row long, doc_id {kind}, n long, a long, b long, keys array<long>, needs array<long>")
 
 
 def _quarters(docs: DataFrame, words: int) -> DataFrame:
@@ -195,10 +201,13 @@ def near_duplicates(
         nodes.withColumn("alone", F.coalesce("alone", F.lit(-1))), ["n", "a", "b", "alone"]).select("row", "doc_id", "n", "a", "b", "node"))
     firsts = named.where("row = node").drop("node")
 
-    keys = sketches.where(F.size("keys") > 0).select("row", "n", "keys").join(firsts.select("row"), "row", "left_semi")
-    keys = keys.select(F.explode("keys").alias("key"), "row", "n")
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("count")).where("count > 1").select("key"))
-    apart = stored(keys.join(shared, "key"))
+    keys = sketches.where(F.size("keys") > 0).join(firsts.select("row"), "row", "left_semi")
+    keys = keys.select("row", "n", F.explode(F.arrays_zip("keys", "needs")).alias("of"))
+    apart = keys.select("row", "n", F.col("of.keys").alias("key"), F.col("of.needs").alias("need"))
+    shared = stored(apart.groupBy("key").agg(F.count("*").alias("count")).where("count > 1").select("key"))
+    apart = stored(apart.join(shared, "key"))
+    enough = apart.groupBy("row", "need").agg(F.count("*").alias("count")).where("count >= need % 4294967296")
+    apart = stored(apart.join(stored(enough.select("row", "need")), ["row", "need"]).select("key", "row", "n"))
 
     least = stored(apart.groupBy("key").agg(F.min(F.struct("row", "n")).alias("of")).select("key", "of.*").toDF("key", "b", "n_b"))
     pairs = apart.join(least, "key").where(f"row != b AND 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
