@@ -42,9 +42,12 @@ def name_texts(rows: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Dat
 
     contents = rows.select("a", "block").distinct()
     shared = stored(contents.groupBy("a").count().where("count > 1").select("a"))  # as a rule none
-    rank = F.row_number().over(Window.partitionBy("a").orderBy("block"))
-    ranked = stored(rows.select("a", "block").join(shared, "a").distinct().withColumn("b", rank))
-    pairs = rows.join(ranked, ["a", "block"], "left").drop("block").withColumn("b", F.coalesce("b", F.lit(0)).cast("long"))
+    if shared.isEmpty():
+        pairs = rows.drop("block").withColumn("b", F.lit(0).cast("long"))
+    else:
+        rank = F.row_number().over(Window.partitionBy("a").orderBy("block"))
+        ranked = stored(rows.select("a", "block").join(shared, "a").distinct().withColumn("b", rank))
+        pairs = rows.join(ranked, ["a", "block"], "left").drop("block").withColumn("b", F.coalesce("b", F.lit(0)).cast("long"))
 
     names, done = _named(pairs.withColumn("left", F.col("n_blocks"))), []
     while True:
