@@ -1,7 +1,7 @@
 """Command line: run a build, one job, or the change-log stream.
 
     python -m pipecast build --sources DIR --store DIR [--build-id ID] [--corrected] [--checked]
-    python -m pipecast job NAME --sources DIR [--output PATH]
+    python -m pipecast job NAME --sources DIR [--output PATH] [--store DIR]
     python -m pipecast stream --changes PATH --store DIR --checkpoint DIR [--once]
     python -m pipecast jobs
 """
@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("name", choices=_job_names())
     j.add_argument("--sources", required=True)
     j.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    j.add_argument("--store", help="folder of lasting tables, for jobs that write some")
 
     s = sub.add_parser("stream", help="keep the opportunity state current from the change log")
     s.add_argument("--changes", required=True, help="folder or glob of change-log Parquet files")
@@ -65,7 +66,10 @@ def main(argv: list[str] | None = None) -> int:
             build.build_demand_goals(sources, store, args.build_id, goal_lags=lags,
                                      distinct_contributions=distinct).show(50, truncate=False)
     elif args.command == "job":
-        result = getattr(jobs, args.name)(spark, args.sources)
+        run = getattr(jobs, args.name)
+        if args.store and "store" not in inspect.signature(run).parameters:
+            parser.error(f"{args.name} writes no tables, so it takes no --store")
+        result = run(spark, args.sources, **({"store": TableStore(spark, args.store)} if args.store else {}))
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

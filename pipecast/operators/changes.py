@@ -32,14 +32,19 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def upsert_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """The history with the change log applied, plus ``last_change_id``.
+    """The history with the change log applied, plus ``last_change_id``."""
+    return apply_latest(history, latest_changes(changes))
+
+
+def apply_latest(history: DataFrame, latest: DataFrame) -> DataFrame:
+    """The history with the deciding change of each id applied, plus ``last_change_id``.
 
     Rows of ids without changes, and rows with a NULL id, stay as they are (repeats
     included); an id whose latest change is a delete disappears; any other latest change
-    replaces all rows of its id with one row. Applying the same log again gives the
-    same table. History rows with a NULL id skip the join's shuffle.
+    replaces all rows of its id with one row. Applying the same changes again gives the
+    same table. History rows with a NULL id skip the join's shuffle. Where ``latest`` is a
+    stored table, Spark splits an id that holds very many rows of the history.
     """
-    latest = latest_changes(changes)
     if "last_change_id" not in history.columns:
         history = history.withColumn("last_change_id", F.lit(None).cast("bigint"))
     history = history.select(*HISTORY_COLUMNS, "last_change_id")

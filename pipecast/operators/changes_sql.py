@@ -55,6 +55,12 @@ SELECT team, won, lost, {q('won', 'won + lost')} AS win_rate,
 FROM counts WHERE won + lost > 0
 """
 
+STREAM_REGION_WIN_METRICS_SQL = (
+    STREAM_TEAM_WIN_METRICS_SQL
+    .replace("SELECT team,", "SELECT CASE WHEN starts_with(team, 'us-') THEN 'na' ELSE team END AS region,", 1)
+    .replace("GROUP BY team", "GROUP BY region").replace("SELECT team, won", "SELECT region, won")
+)
+
 DAILY_STAGE_CHANGES_SQL = """
 SELECT CAST(changed_at AS DATE) AS day, replace(stage, '-', '_') AS stage, count(DISTINCT change_id) AS n
 FROM opty_changes GROUP BY 1, 2

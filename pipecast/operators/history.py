@@ -52,6 +52,14 @@ def project_columns(opportunities: DataFrame) -> DataFrame:
     )
 
 
+# The same cleaning as SQL text, for a view over the source files.
+CLEAN_VIEW = """
+SELECT id, company, date_add(created, CAST(age AS INT)) AS closed, team,
+       CAST(coalesce(amount, 0) AS DECIMAL(18,2)) AS amount, replace(stage, '-', '_') AS stage, created, age
+FROM {source} WHERE team IS NOT NULL
+"""
+
+
 def clean_opportunities(opportunities: DataFrame) -> DataFrame:
     """Cleaned history: teamless rows dropped, close date derived, amount zero-filled,
     stage separators normalized. A narrow map: no shuffle."""

@@ -21,7 +21,7 @@ from ..operators import checks as Q
 from ..operators import goals as G
 from ..operators import history as H
 from ..operators import targets as T
-from ..operators.changes import upsert_changes
+from ..operators.changes import IMAGE_COLUMNS, apply_latest, latest_changes
 from ..sources import scan
 from ..sources.tables import TableStore
 
@@ -33,6 +33,7 @@ MODELS = (
     "demand_model_goals",
 )
 HISTORY_TABLE = "historical_optys"
+DECIDING_TABLE = "deciding_changes"
 
 Hook = Callable[[str, str], None]
 
@@ -153,13 +154,20 @@ def build_and_check_goals(sources: Sources, store: TableStore, build_id: str | N
 
 
 def merge_changes_into_history(store: TableStore, history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the change log to the stored history table (seeded from ``history`` if absent).
+    """Apply changes to the stored history table (seeded from ``history`` if absent).
 
-    The merged history is published as a new snapshot of the same table; re-applying the
-    same log gives the same rows.
+    The change that decides each id is kept in a table of its own, deletes included. New
+    changes are merged into that table first, so the log can arrive in slices, in any order
+    and repeatedly: an older change never overrides a newer one, nor brings a deleted
+    opportunity back. The merged history is published as a new snapshot of the same table.
     """
+    columns = ("id", *IMAGE_COLUMNS, "changed_at", "change_id")
+    entries = changes.select(*columns)
+    if store.exists(DECIDING_TABLE):
+        entries = store.read(DECIDING_TABLE).select(*columns).unionByName(entries)
+    latest = store.write(latest_changes(entries), DECIDING_TABLE)
     current = store.read(HISTORY_TABLE) if store.exists(HISTORY_TABLE) else history
-    return store.write(upsert_changes(current, changes), HISTORY_TABLE)
+    return store.write(apply_latest(current, latest), HISTORY_TABLE)
 
 
 def refresh_goals_from_changes(sources: Sources, changes: DataFrame, store: TableStore) -> DataFrame:

@@ -324,9 +324,9 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.check_accepted_values(_clean(spark, source_dir))
 
 
-def check_cleaned_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_cleaned_opportunities(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """The three tests on cleaned opportunities; violating rows are stored for inspection."""
-    store = run_store(spark, source_dir)
+    store = store or run_store(spark, source_dir)
     stored = {
         check: store.write(violations, f"check_{check}_failures")
         for check, violations in Q.check_violations(_clean(spark, source_dir)).items()
@@ -334,9 +334,9 @@ def check_cleaned_opportunities(spark: SparkSession, source_dir: str) -> DataFra
     return Q.summarize_violations(stored)
 
 
-def quarantine_bad_opportunities(spark: SparkSession, source_dir: str) -> DataFrame:
+def quarantine_bad_opportunities(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Split cleaned opportunities into validated and quarantined tables."""
-    return B.quarantine_opportunities(run_store(spark, source_dir), _clean(spark, source_dir))
+    return B.quarantine_opportunities(store or run_store(spark, source_dir), _clean(spark, source_dir))
 
 
 # Diagnostics ---------------------------------------------------------------------------
@@ -400,56 +400,57 @@ def run_store(spark: SparkSession, source_dir: str) -> TableStore:
 
     Each run gets its own folder, so a run never picks up tables or stream progress left
     by another run or another version of the code; a deployment that keeps tables across
-    runs passes its own ``TableStore`` to the functions in ``pipecast.plans.build``.
+    runs passes its own ``TableStore`` to the job.
     """
     key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return TableStore(spark, f"{storage_root(spark)}/runs/{key}-{uuid.uuid4().hex[:12]}")
 
 
-def build_demand_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_demand_goals(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Rebuild and write all five planning tables; returns the goals."""
-    return B.build_demand_goals(B.Sources.read(spark, source_dir), run_store(spark, source_dir))
+    return B.build_demand_goals(B.Sources.read(spark, source_dir), store or run_store(spark, source_dir))
 
 
-def build_and_check_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_and_check_goals(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build with the data tests in dependency order; returns node statuses."""
-    return B.build_and_check_goals(B.Sources.read(spark, source_dir), run_store(spark, source_dir))
+    return B.build_and_check_goals(B.Sources.read(spark, source_dir), store or run_store(spark, source_dir))
 
 
-def resume_build_after_stop(spark: SparkSession, source_dir: str) -> DataFrame:
+def resume_build_after_stop(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """A build stopped while publishing team inputs, then resumed; returns the goals."""
     stop = B.stop_after("written", "team_historical_inputs")
-    return B.resume_after_stop(B.Sources.read(spark, source_dir), run_store(spark, source_dir), stop)
+    return B.resume_after_stop(B.Sources.read(spark, source_dir), store or run_store(spark, source_dir), stop)
 
 
-def upsert_opportunity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def upsert_opportunity_changes(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge the change log into the stored history table."""
-    store = run_store(spark, source_dir)
+    store = store or run_store(spark, source_dir)
     return B.merge_changes_into_history(
         store, scan.scan_opportunities(spark, source_dir), scan.scan_changes(spark, source_dir)
     )
 
 
-def refresh_goals_from_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def refresh_goals_from_changes(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Apply the change log, then rebuild every planning table; returns the goals."""
     return B.refresh_goals_from_changes(
-        B.Sources.read(spark, source_dir), scan.scan_changes(spark, source_dir), run_store(spark, source_dir)
+        B.Sources.read(spark, source_dir), scan.scan_changes(spark, source_dir), store or run_store(spark, source_dir)
     )
 
 
-def opportunity_stage_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def opportunity_stage_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Versioned opportunity history from the change log, stored and merged on reruns."""
-    return B.update_stage_history(run_store(spark, source_dir), scan.scan_changes(spark, source_dir))
+    return B.update_stage_history(store or run_store(spark, source_dir), scan.scan_changes(spark, source_dir))
 
 
 def publish_model_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the cleaned history under a name and read it back by that name."""
-    return tables.publish_model_view(spark, "clean_opportunities", _clean(spark, source_dir))
+    path = scan.source_path(source_dir, "historical_optys_raw")
+    return tables.publish_model_view(spark, "clean_opportunities", H.CLEAN_VIEW.format(source=f"parquet.`{path}`"))
 
 
-def materialize_table(spark: SparkSession, source_dir: str) -> DataFrame:
+def materialize_table(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the monthly targets as a table, replacing earlier contents; read it back."""
-    return B.materialize_table(run_store(spark, source_dir), "monthly_revenue_targets", _monthly(spark, source_dir))
+    return B.materialize_table(store or run_store(spark, source_dir), "monthly_revenue_targets", _monthly(spark, source_dir))
 
 
 # Streams over the change log -----------------------------------------------------------
@@ -459,8 +460,8 @@ def _change_log_glob(source_dir: str) -> str:
     return scan.source_path(source_dir, "opty_changes") + "*"
 
 
-def _run_state_stream(spark: SparkSession, source_dir: str) -> TableStore:
-    store = run_store(spark, source_dir)
+def _run_state_stream(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> TableStore:
+    store = store or run_store(spark, source_dir)
     query = S.start_opportunity_state(
         spark, _change_log_glob(source_dir), store, f"{store.root}/_streams/opportunity_state"
     )
@@ -468,19 +469,24 @@ def _run_state_stream(spark: SparkSession, source_dir: str) -> TableStore:
     return store
 
 
-def stream_opportunity_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_opportunity_changes(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Current state of every changed opportunity, kept by a stream over the change log."""
-    return S.read_current_state(_run_state_stream(spark, source_dir))
+    return S.read_current_state(_run_state_stream(spark, source_dir, store))
 
 
-def stream_team_win_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_team_win_metrics(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Per-team won and lost counts and win metrics over the streamed state."""
-    return S.read_team_win_metrics(_run_state_stream(spark, source_dir))
+    return S.read_team_win_metrics(_run_state_stream(spark, source_dir, store))
 
 
-def stream_daily_stage_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_team_win_metrics_by_region(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Won and lost counts and win metrics per planning region over the streamed state."""
+    return S.read_region_win_metrics(_run_state_stream(spark, source_dir, store))
+
+
+def stream_daily_stage_changes(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Stage changes per day and stage, with a two-day lateness allowance."""
-    store = run_store(spark, source_dir)
+    store = store or run_store(spark, source_dir)
     query = S.start_daily_stage_changes(
         spark, _change_log_glob(source_dir), store, f"{store.root}/_streams/daily_stage_changes"
     )

@@ -76,16 +76,11 @@ def materialize_small(df):
     Used for per-team aggregates of the opportunity history: a plan that joins such an
     aggregate several times would otherwise re-scan the history once per reference,
     because each reference prunes different columns and Spark cannot reuse the exchange.
-    The result is written once as Parquet under the folder the cluster names in
-    ``spark.checkpoint.dir`` and read back, which also cuts the lineage to the history.
-    (``DataFrame.checkpoint`` would compute an unpersisted plan twice: once to count it and
-    once to write it.) Without a checkpoint folder the plan is returned unchanged, which
-    is correct, only slower.
+    The result is written once as Parquet under the storage root and read back, which also
+    cuts the lineage to the history. (``DataFrame.checkpoint`` would compute an unpersisted
+    plan twice: once to count it and once to write it.)
     """
     spark = df.sparkSession
-    folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/materialized/{uuid.uuid4().hex}"
+    path = f"{storage_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

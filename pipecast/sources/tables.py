@@ -53,11 +53,14 @@ class TableStore:
         except AnalysisException:
             return None
 
-    def _latest(self, name: str, build_id: str | None = None, before: str | None = None) -> Snapshot | None:
+    def _latest(self, name: str, build_id: str | None = None, before: str | None = None,
+                prefix: str = "") -> Snapshot | None:
         manifest = self._manifest(name)
         if manifest is None:
             return None
         rows = manifest.filter(F.col("name") == name)
+        if prefix:
+            rows = rows.filter(F.col("build_id").startswith(prefix))
         if build_id is not None:
             rows = rows.filter(F.col("build_id") == build_id)
         if before is not None:
@@ -102,9 +105,15 @@ class TableStore:
         """Newest published snapshot of ``name`` (of a build ordered before ``before``)."""
         return self._latest(name, before=before)
 
-    def read_before(self, name: str, build_id: str) -> DataFrame | None:
-        """The newest contents of ``name`` published by a build ordered before ``build_id``."""
-        snap = self._latest(name, before=build_id)
+    def last_build(self, name: str) -> str | None:
+        """The largest build id under which ``name`` was published."""
+        manifest = self._manifest(name)
+        return None if manifest is None else manifest.agg(F.max("build_id")).first()[0]
+
+    def read_before(self, name: str, build_id: str, prefix: str = "") -> DataFrame | None:
+        """The newest contents of ``name`` published by a build ordered before ``build_id``,
+        among builds whose id starts with ``prefix``."""
+        snap = self._latest(name, before=build_id, prefix=prefix)
         return None if snap is None else self.spark.read.schema(snap.schema).parquet(snap.path)
 
     def read(self, name: str, build_id: str | None = None) -> DataFrame:
@@ -139,18 +148,12 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
-def publish_model_view(spark: SparkSession, name: str, model: DataFrame) -> DataFrame:
-    """Register ``model`` under ``name`` for other jobs of this application, without copying.
+def publish_model_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Register the SQL text ``query`` under ``global_temp.<name>`` for other jobs of this
+    application, without copying rows.
 
-    The view is a global temporary view (``global_temp.<name>``); it holds the model's
-    plan, not its rows, so every read evaluates the model again.
+    The view keeps the text, not a plan. So every read of it lists the source files anew,
+    and sees rows that were added since.
     """
-    model.createOrReplaceGlobalTempView(name)
-    return read_model_view(spark, name)
-
-
-def read_model_view(spark: SparkSession, name: str) -> DataFrame:
-    """Read a published model view, with file listings of its sources refreshed."""
-    qualified = f"global_temp.{name}"
-    spark.catalog.refreshTable(qualified)
-    return spark.table(qualified)
+    spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {name} AS {query}")
+    return spark.table(f"global_temp.{name}")

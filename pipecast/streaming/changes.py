@@ -1,34 +1,30 @@
 """Structured Streaming over the opportunity change log.
 
-The log is read as a stream of Parquet files in arrival order. Each micro-batch is
-handed to a ``foreachBatch`` sink that publishes its outputs through the atomic table
-store, keyed by the batch id: a batch replayed after a failure finds its outputs already
-published and skips them, so output and the stream's checkpointed progress move together
-and no change is applied twice or lost.
-
-* The current state of every changed opportunity is decided by a stateful operator over
-  the stream grouped by id (``transformWithState``): Spark's checkpointed state store
-  keeps each id's winning change (latest changed_at, then change_id; deletes kept as
-  tombstones, so an older change arriving later cannot bring an opportunity back). Each
-  batch emits only winner transitions, the old winner beside the new one. The sink
-  appends the new winners as that batch's delta, moves per-team won and lost counts by
-  the transitions (retracting the old winner's contribution), and every few batches
-  compacts the deltas into a base table. Work per batch grows with the batch, not with
-  the state.
+The log is read as a stream of Parquet files in arrival order. Outputs are written so that
+applying a micro-batch again changes nothing, and every batch is applied whenever Spark
+hands it over: after a stop at any point, and also when a new checkpoint reads the log from
+its start into tables that exist.
+
+* The state of every changed opportunity is its latest change (by changed_at, then
+  change_id; deletes stay as tombstones, so an older change that arrives later cannot
+  bring an opportunity back). Each batch appends its own latest changes, combined before
+  they are shuffled; every few batches these are merged into a base table. The latest of
+  the latest is the same in any order and however often a change is read, so the stream
+  needs no state of its own. Team metrics are computed from this state.
 * ``daily_stage_counts`` counts distinct changes per UTC day and normalized stage with a
   watermark, so each day's state is dropped once the lateness allowance has passed.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ..functions import LOST, NUMERIC, WON, exact_quotient, normalize_stage
+from ..functions import LOST, NUMERIC, WON, exact_quotient, normalize_stage, team_to_region
 from ..operators.changes import IMAGE_COLUMNS, latest_changes
 from ..sources.schemas import CHANGES
 from ..sources.tables import TableStore
@@ -38,18 +34,13 @@ STATE_SCHEMA = (
     "id bigint, op string, company string, team string, amount decimal(18,2), stage string, "
     "created date, age int, changed_at timestamp, change_id bigint"
 )
-WINNER_FIELDS = ("changed_at", "change_id", *IMAGE_COLUMNS)
-_CHANGE_FIELDS = {f.name: f for f in CHANGES.fields}
-WINNER_STATE = StructType([_CHANGE_FIELDS[c] for c in WINNER_FIELDS])
-TRANSITIONS = StructType([StructField("side", StringType()), *[_CHANGE_FIELDS[c] for c in STATE_COLUMNS]])
-COUNTS_SCHEMA = "team string, won bigint, lost bigint, won_amount decimal(38,2)"
 DAILY_SCHEMA = "day date, stage string, n bigint"
 
 STATE_TABLE = "opportunity_state"
 DELTA_TABLE = "opportunity_state_delta"
-COUNTS_TABLE = "team_win_counts"
 DAILY_TABLE = "daily_stage_changes"
 COMPACT_EVERY = 20
+LATENESS_DAYS = 2
 
 BatchHook = Callable[[str, int], None]
 
@@ -62,11 +53,6 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
-def batch_key(batch_id: int) -> str:
-    """Build id under which a micro-batch publishes its table versions."""
-    return f"batch-{batch_id:012d}"
-
-
 def current_state(state: DataFrame) -> DataFrame:
     """Opportunities whose latest change is not a delete."""
     return state.filter(F.col("op") != "delete").select(*STATE_COLUMNS)
@@ -83,21 +69,6 @@ def win_contributions(state: DataFrame) -> DataFrame:
     )
 
 
-def apply_count_delta(counts: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Team counts with the changed opportunities' old rows retracted and new rows added."""
-    old = win_contributions(before)
-    new = win_contributions(after)
-    negated = old.select("team", (-F.col("won")).alias("won"), (-F.col("lost")).alias("lost"),
-                         (-F.col("won_amount")).alias("won_amount"))
-    return (
-        counts.unionByName(negated).unionByName(new)
-        .groupBy("team")
-        .agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"),
-             F.sum("won_amount").cast("decimal(38,2)").alias("won_amount"))
-        .filter((F.col("won") != 0) | (F.col("lost") != 0))
-    )
-
-
 def team_win_metrics(counts: DataFrame) -> DataFrame:
     """Win rate and average won deal size from per-team counts."""
     return counts.filter((F.col("won") + F.col("lost")) > 0).select(
@@ -111,59 +82,6 @@ def team_win_metrics(counts: DataFrame) -> DataFrame:
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def winner_processor(fields=WINNER_FIELDS, columns=tuple(TRANSITIONS.fieldNames()), state_schema=WINNER_STATE):
-    """The stateful processor of ``opportunity_transitions``.
-
-    For one id it compares the batch's latest change with the stored winner and emits
-    nothing when the stored winner stands (older or redelivered changes); otherwise it
-    emits the old winner (side 'old', if any) and the new one (side 'new') and stores the
-    new one. The class is made here, over plain values, so that it travels to the Python
-    workers with its code, whether or not this package is installed there.
-    """
-    import datetime as dt
-
-    from pyspark.sql import Row
-    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
-
-    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    micro = dt.timedelta(microseconds=1)
-
-    def order_key(changed_at, change_id):
-        # Incoming rows carry naive local times and stored state aware ones: compare both
-        # as exact microseconds since the epoch.
-        if changed_at.tzinfo is None:
-            changed_at = changed_at.astimezone(dt.timezone.utc)
-        return (changed_at - epoch) // micro, change_id
-
-    fields = tuple(fields)
-    position = {name: i for i, name in enumerate(["side", "id", *fields])}
-    order = [position[c] for c in columns]
-    Transition = Row(*columns)
-
-    class WinnerProcessor(StatefulProcessor):
-        def init(self, handle):
-            self.winner = handle.getValueState("winner", state_schema)
-
-        def handleInputRows(self, key, rows, timerValues):
-            best, best_key = None, None
-            for row in rows:
-                key_ = order_key(row.changed_at, row.change_id)
-                if best is None or key_ > best_key:
-                    best, best_key = row, key_
-            new = tuple(best[name] for name in fields)
-            old = tuple(self.winner.get()) if self.winner.exists() else None
-            if old is not None and order_key(old[0], old[1]) >= best_key:
-                return iter(())
-            self.winner.update(new)
-            out = [("new", key[0], *new)] + ([("old", key[0], *old)] if old is not None else [])
-            return iter([Transition(*[r[i] for i in order]) for r in out])
-
-        def close(self):
-            pass
-
-    return WinnerProcessor()
-
-
 def use_rocksdb_state_store(spark: SparkSession) -> None:
     """Run stateful streams on the RocksDB state store.
 
@@ -175,59 +93,35 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def opportunity_transitions(changes: DataFrame) -> DataFrame:
-    """Streaming winner transitions per opportunity id (NULL ids are ignored)."""
-    use_rocksdb_state_store(changes.sparkSession)
-    return (
-        changes.filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .transformWithState(winner_processor(), TRANSITIONS, "Update", "None")
-    )
-
-
 class OpportunityStateSink:
-    """``foreachBatch`` sink: state deltas, team counts and periodic compaction."""
+    """``foreachBatch`` sink: the latest changes of each batch, and periodic compaction.
+
+    ``on_batch`` is told of every published table ("state", "compacted") with the batch id.
+    """
 
     def __init__(self, store: TableStore, on_batch: BatchHook | None = None, compact_every: int = COMPACT_EVERY):
         self.store = store
         self.on_batch = on_batch or (lambda event, batch_id: None)
         self.compact_every = compact_every
 
-    def _previous(self, name: str, key: str, schema: str) -> DataFrame:
-        prev = self.store.read_before(name, key)
-        return prev if prev is not None else self.store.spark.createDataFrame([], schema)
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(batch_id)
-        # The transitions feed several writes; keep this batch's (small) output in memory
-        # so the stateful step runs once per batch.
-        batch = batch.persist()
-        try:
-            new = batch.filter(F.col("side") == "new").select(*STATE_COLUMNS)
-            old = batch.filter(F.col("side") == "old").select(*STATE_COLUMNS)
-            if not self.store.completed(DELTA_TABLE, key):
-                self.store.write(new, DELTA_TABLE, build_id=key)
-            self.on_batch("state", batch_id)
-            if not self.store.completed(COUNTS_TABLE, key):
-                counts = self._previous(COUNTS_TABLE, key, COUNTS_SCHEMA)
-                self.store.write(apply_count_delta(counts, old, new), COUNTS_TABLE, build_id=key)
-            self.on_batch("counts", batch_id)
-            if (batch_id + 1) % self.compact_every == 0 and not self.store.completed(STATE_TABLE, key):
-                self.store.write(compacted_state(self.store, upto=key), STATE_TABLE, build_id=key)
-        finally:
-            batch.unpersist()
-
-
-def compacted_state(store: TableStore, upto: str | None = None) -> DataFrame:
-    """Latest winner per id (tombstones included) from the base table and later deltas."""
-    base = store.latest_snapshot(STATE_TABLE, before=None if upto is None else upto)
-    after = base.build_id if base is not None else None
-    parts = ([base] if base is not None else [])
-    rows = store.read_snapshots(parts, STATE_SCHEMA).select(*STATE_COLUMNS).unionByName(
-        store.read_snapshots(store.snapshots(DELTA_TABLE, after=after, upto=upto), STATE_SCHEMA)
-        .select(*STATE_COLUMNS)
-    )
-    return latest_changes(rows).select(*STATE_COLUMNS)
+        # Deltas are numbered by the store, not by the batch: a number that another
+        # checkpoint gave out says nothing about this one's changes.
+        last = self.store.last_build(DELTA_TABLE)
+        number = 0 if last is None else int(last) + 1
+        self.store.write(latest_changes(batch).select(*STATE_COLUMNS), DELTA_TABLE, build_id=f"{number:012d}")
+        self.on_batch("state", batch_id)
+        if (number + 1) % self.compact_every == 0:
+            self.store.write(compacted_state(self.store), STATE_TABLE, build_id=f"{number:012d}")
+            self.on_batch("compacted", batch_id)
+
+
+def compacted_state(store: TableStore) -> DataFrame:
+    """Latest change per id (tombstones included) from the base table and the deltas after it."""
+    base = store.latest_snapshot(STATE_TABLE)
+    deltas = store.snapshots(DELTA_TABLE, after=None if base is None else base.build_id)
+    rows = store.read_snapshots([] if base is None else [base], STATE_SCHEMA).select(*STATE_COLUMNS)
+    return latest_changes(rows.unionByName(store.read_snapshots(deltas, STATE_SCHEMA).select(*STATE_COLUMNS))).select(*STATE_COLUMNS)
 
 
 def start_opportunity_state(
@@ -240,11 +134,10 @@ def start_opportunity_state(
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the stream that keeps the opportunity state and team counts up to date."""
+    """Start the stream that keeps the opportunity state up to date."""
     writer = (
-        opportunity_transitions(read_change_stream(spark, log_path, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(OpportunityStateSink(store, on_batch, compact_every))
+        read_change_stream(spark, log_path, max_files_per_trigger)
+        .writeStream.foreachBatch(OpportunityStateSink(store, on_batch, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -257,10 +150,14 @@ def read_current_state(store: TableStore) -> DataFrame:
 
 
 def read_team_win_metrics(store: TableStore) -> DataFrame:
-    """Per-team won and lost counts, win rate and average won deal size."""
-    if not store.exists(COUNTS_TABLE):
-        return team_win_metrics(store.spark.createDataFrame([], COUNTS_SCHEMA))
-    return team_win_metrics(store.read(COUNTS_TABLE))
+    """Per-team won and lost counts, win rate and average won deal size of the current state."""
+    return team_win_metrics(win_contributions(compacted_state(store)))
+
+
+def read_region_win_metrics(store: TableStore) -> DataFrame:
+    """The same per planning region: a region's conversion as changes arrive."""
+    state = compacted_state(store).withColumn("team", team_to_region(F.col("team")))
+    return team_win_metrics(win_contributions(state)).withColumnRenamed("team", "region")
 
 
 def _utc_day(ts):
@@ -280,40 +177,53 @@ def daily_stage_counts(changes: DataFrame, lateness: str = "48 hours") -> DataFr
 
 
 class DailyCountSink:
-    """``foreachBatch`` sink upserting updated (day, stage) counts into a table."""
+    """``foreachBatch`` sink upserting updated (day, stage) counts into a table.
 
-    def __init__(self, store: TableStore):
+    A batch that is handed over again is read and written again, from the same counts
+    before it. ``stream`` tells the batches of one checkpoint from those of others.
+    """
+
+    def __init__(self, store: TableStore, stream: str = "", on_batch: BatchHook | None = None):
         self.store = store
+        self.stream = stream
+        self.on_batch = on_batch or (lambda event, batch_id: None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        key = batch_key(batch_id)
-        if self.store.completed(DAILY_TABLE, key):
-            return
-        prev = self.store.read_before(DAILY_TABLE, key)
+        key = f"{self.stream}-{batch_id:012d}"
+        prev = self.store.read_before(DAILY_TABLE, key, f"{self.stream}-")
         if prev is None:
             prev = self.store.spark.createDataFrame([], DAILY_SCHEMA)
         # The newest count of a (day, stage) wins; NULL stages group together.
         tagged = prev.withColumn("_b", F.lit(-1)).unionByName(batch.withColumn("_b", F.lit(batch_id)))
         merged = tagged.groupBy("day", "stage").agg(F.max_by("n", "_b").alias("n"))
         self.store.write(merged, DAILY_TABLE, build_id=key)
+        self.on_batch("days", batch_id)
 
 
 def start_daily_stage_changes(
-    spark: SparkSession, log_path: str, store: TableStore, checkpoint: str, lateness: str = "48 hours"
+    spark: SparkSession, log_path: str, store: TableStore, checkpoint: str, lateness_days: int = LATENESS_DAYS,
+    max_files_per_trigger: int | None = None, on_batch: BatchHook | None = None,
 ) -> StreamingQuery:
     """Start the stream counting stage changes per day, upserting updated days."""
     use_rocksdb_state_store(spark)
-    counts = daily_stage_counts(read_change_stream(spark, log_path), lateness)
+    counts = daily_stage_counts(read_change_stream(spark, log_path, max_files_per_trigger), f"{lateness_days} days")
+    stream = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()[:12]
     return (
         counts.writeStream.outputMode("update")
-        .foreachBatch(DailyCountSink(store))
+        .foreachBatch(DailyCountSink(store, stream, on_batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_daily_stage_changes(store: TableStore) -> DataFrame:
+def read_daily_stage_changes(store: TableStore, ended: bool = True, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Counts per day and stage. While the stream goes on (``ended`` false), only days whose
+    lateness allowance has passed, whose counts are final."""
     if not store.exists(DAILY_TABLE):
         return store.spark.createDataFrame([], DAILY_SCHEMA)
-    return store.read(DAILY_TABLE).filter(F.col("n") > 0)
+    counts = store.read(DAILY_TABLE).filter(F.col("n") > 0)
+    if ended:
+        return counts
+    newest = counts.agg(F.max("day")).first()[0]
+    return counts.filter(F.date_add("day", lateness_days + 1) <= F.lit(newest))

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from pipecast.operators.changes import opportunity_stage_history, upsert_changes
 from pipecast.sources.schemas import CHANGES, OPPORTUNITIES
 
@@ -127,3 +129,44 @@ def test_stored_history_merge_is_idempotent(spark, tmp_path):
     second = sorted(merge_changes_into_history(store, history, log).collect(), key=repr)
     assert first == second
     assert sorted((tuple(r) for r in first), key=repr) == _brute_upsert(HISTORY, _random_log(5))
+
+
+def test_slices_merged_in_any_order_equal_one_merge(spark, sf_small, tmp_path):
+    from pipecast.plans.build import merge_changes_into_history
+    from pipecast.sources import scan
+    from pipecast.sources.tables import TableStore
+
+    history, log = scan.scan_opportunities(spark, sf_small), scan.scan_changes(spark, sf_small)
+    whole = merge_changes_into_history(TableStore(spark, str(tmp_path / "whole")), history, log)
+    store = TableStore(spark, str(tmp_path / "slices"))
+    # The newest changes first, then all older ones, overlapping: late changes and deletes.
+    for low, high in ((60, 100), (30, 70), (0, 40)):
+        part = log.where(f"dayofyear(changed_at) * 100 / 181 BETWEEN {low} AND {high}")
+        merged = merge_changes_into_history(store, history, part)
+    assert sorted(map(str, merged.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_a_very_frequent_id_is_split_in_the_merge(spark, tmp_path):
+    from pipecast.operators.changes import HISTORY_COLUMNS, apply_latest, latest_changes
+    from pipecast.sources.schemas import CHANGES, OPPORTUNITIES
+
+    # Made-up history in which one id has nearly all rows.
+    rows = spark.range(300_000).selectExpr("if(id % 50 = 0, id, 7L) AS id", "uuid() AS company")
+    kinds = {f.name: f.dataType for f in OPPORTUNITIES.fields}
+    history = rows.select(*(c if c in rows.columns else F.lit(None).cast(kinds[c]).alias(c) for c in HISTORY_COLUMNS))
+    path = str(tmp_path / "latest")
+    latest_changes(spark.createDataFrame([], CHANGES).unionByName(spark.range(5000).select(
+        *(F.col("id").alias(f.name) if f.name in ("id", "change_id") else F.lit(None).cast(f.dataType).alias(f.name) for f in CHANGES.fields)
+    ))).write.parquet(path)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        merged = apply_latest(history.repartition(16), spark.read.parquet(path))
+        merged.collect()
+        assert "skew=true" in merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -100,23 +100,71 @@ def test_team_counts_retract_old_contributions(spark, folder):
     assert teams["apac"].closed_won_asp == D("0")
 
 
-def test_restart_mid_batch_with_appended_log(spark, folder):
+def _stop_at(event, batch_id):
+    def hook(*at):
+        if at == (event, batch_id):
+            raise RuntimeError("stop")
+    return hook
+
+
+@pytest.mark.parametrize("event, batch_id", [("state", 0), ("state", 1), ("compacted", 1)])
+def test_one_restart_after_a_stop_at_any_published_table(spark, folder, event, batch_id):
     _write_pieces(spark, folder, PIECES[:2])
     store = TableStore(spark, f"{folder}/tables")
 
-    def stop(event, batch_id):
-        if (event, batch_id) == ("state", 1):
-            raise RuntimeError("stop")
+    def run(on_batch=None):
+        S.start_opportunity_state(spark, f"{folder}/log/*/*.parquet", store, f"{folder}/checkpoint", compact_every=2,
+                                  max_files_per_trigger=1, on_batch=on_batch).awaitTermination()
 
     with pytest.raises(Exception):
-        _run(spark, folder, store, on_batch=stop)
+        run(_stop_at(event, batch_id))
     spark.createDataFrame(PIECES[2], CHANGES).coalesce(1).write.parquet(f"{folder}/log/part-002")
-    _run(spark, folder, store)
+    run()
     assert sorted(S.read_current_state(store).collect()) == sorted(_expected_state(spark, PIECES).collect())
     batch = S.team_win_metrics(S.win_contributions(_expected_state(spark, PIECES)))
     assert sorted(S.read_team_win_metrics(store).collect()) == sorted(batch.collect())
 
 
+def test_a_new_checkpoint_on_existing_tables_loses_nothing(spark, folder):
+    _write_pieces(spark, folder, PIECES[:2])
+    store = TableStore(spark, f"{folder}/tables")
+    for checkpoint in ("first", "second"):
+        q = S.start_opportunity_state(spark, f"{folder}/log/*/*.parquet", store, f"{folder}/{checkpoint}")
+        q.awaitTermination()
+        q = S.start_daily_stage_changes(spark, f"{folder}/log/*/*.parquet", store, f"{folder}/days-{checkpoint}")
+        q.awaitTermination()
+        if checkpoint == "first":
+            spark.createDataFrame(PIECES[2], CHANGES).coalesce(1).write.parquet(f"{folder}/log/part-002")
+    assert sorted(S.read_current_state(store).collect()) == sorted(_expected_state(spark, PIECES).collect())
+    assert (dt.date(2025, 1, 8), "closed_won", 1) in [tuple(r) for r in S.read_daily_stage_changes(store).collect()]
+
+
+def test_daily_counts_restart_once_after_a_stop(spark, folder):
+    _write_pieces(spark, folder, PIECES)
+    whole, stopped = (TableStore(spark, f"{folder}/{name}") for name in ("whole", "stopped"))
+
+    def run(store, on_batch=None):
+        S.start_daily_stage_changes(spark, f"{folder}/log/*/*.parquet", store, f"{store.root}-checkpoint",
+                                    max_files_per_trigger=1, on_batch=on_batch).awaitTermination()
+
+    run(whole)
+    with pytest.raises(Exception):
+        run(stopped, _stop_at("days", 1))
+    run(stopped)
+    days = lambda store, **more: sorted(map(str, S.read_daily_stage_changes(store, **more).collect()))
+    assert days(stopped) == days(whole)
+    assert 0 < len(days(whole, ended=False)) < len(days(whole))
+
+
+def test_regions_add_up_their_teams(spark, folder):
+    _write_pieces(spark, folder, PIECES)
+    store = TableStore(spark, f"{folder}/tables")
+    _run(spark, folder, store)
+    regions = {r.region: (r.won, r.lost) for r in S.read_region_win_metrics(store).collect()}
+    # us-east's only opportunity is lost. Of emea, 1 and 5 are won, 2 is deleted, and the stage of 6 is no known one.
+    assert regions == {"na": (0, 1), "emea": (2, 0), "apac": (1, 0)}
+
+
 def test_daily_counts_are_distinct_changes(spark, folder):
     _write_pieces(spark, folder, PIECES)
     store = TableStore(spark, f"{folder}/tables")
@@ -146,39 +194,6 @@ def test_compaction_keeps_state_and_counts(spark, folder):
     assert sorted(S.read_team_win_metrics(store).collect()) == sorted(batch.collect())
 
 
-def test_transitions_only_for_changed_winners(spark):
-    from pyspark.sql import Row
-
-    class Value:
-        def __init__(self):
-            self.value = None
-
-        def exists(self):
-            return self.value is not None
-
-        def get(self):
-            return self.value
-
-        def update(self, v):
-            self.value = v
-
-    class Handle:
-        def getValueState(self, name, schema):
-            return Value()
-
-    names = ["change_id", "id", "op", "company", "team", "amount", "stage", "created", "age", "changed_at", "logged_at"]
-    rows = lambda *raw: [Row(**dict(zip(names, r))) for r in raw]
-    processor = S.winner_processor()
-    processor.init(Handle())
-    out = list(processor.handleInputRows((1,), iter(rows(PIECES[0][1], PIECES[0][0])), None))
-    assert [(r.side, r.change_id) for r in out] == [("new", 2)]
-    # Change 5 is older than change 2, and change 2 redelivered changes nothing.
-    assert list(processor.handleInputRows((1,), iter(rows(PIECES[1][0])), None)) == []
-    assert list(processor.handleInputRows((1,), iter(rows(PIECES[0][1])), None)) == []
-    later = list(processor.handleInputRows((1,), iter(rows(_row(9, 1, "delete", None, None, _t(9), _t(9)))), None))
-    assert sorted((r.side, r.change_id) for r in later) == [("new", 9), ("old", 2)]
-
-
 def test_daily_counts_use_utc_days_in_any_session_zone(spark, folder):
     # Made-up changes just before and after UTC midnight.
     rows = [

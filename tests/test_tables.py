@@ -5,7 +5,8 @@ import uuid
 import pytest
 
 from pipecast.plans import build as B
-from pipecast.sources.tables import TableStore, publish_model_view, read_model_view
+from pipecast.plans import jobs
+from pipecast.sources.tables import TableStore, publish_model_view
 
 from .example import frames
 
@@ -73,7 +74,15 @@ def test_checked_build_skips_dependents_of_failed_check(spark, store):
 def test_model_view_reads_current_source(spark, tmp_path):
     path = str(tmp_path / "src")
     spark.range(3).write.parquet(path)
-    view = publish_model_view(spark, "numbers_view", spark.read.parquet(path))
-    assert view.count() == 3
+    assert publish_model_view(spark, "numbers_view", f"SELECT * FROM parquet.`{path}`").count() == 3
     spark.range(10, 12).write.mode("append").parquet(path)
-    assert read_model_view(spark, "numbers_view").count() == 5
+    assert spark.table("global_temp.numbers_view").count() == 5
+
+
+def test_jobs_on_one_store_replace_and_merge(spark, sf_small, tmp_path):
+    store = TableStore(spark, str(tmp_path / "lasting"))
+    for run in range(2):
+        for job in (jobs.materialize_table, jobs.upsert_opportunity_changes, jobs.opportunity_stage_history):
+            again = job(spark, sf_small, store)
+            assert again.count() == job(spark, sf_small).count()
+    assert store.read("monthly_revenue_targets").count() == jobs.monthly_revenue_targets(spark, sf_small).count()
