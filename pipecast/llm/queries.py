@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pipecast.session import storage_root
 
-from . import decontaminate, exact_dedup, jaccard, language_model, licenses, packing, quality, token_files, toxicity
+from . import decontaminate, exact_dedup, jaccard, language_model, licenses, packing, quality, repeats, token_files, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is under a model of the words in the others."""
     return language_model.language_model_report(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier ones already have, word for word."""
+    return repeats.repeats_report(_table(spark, folder, "documents"))
