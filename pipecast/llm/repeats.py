@@ -69,7 +69,8 @@ def find_anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _anchors(rows: DataFrame, whole: bool) -> DataFrame:
-    """The key of each anchor; if ``whole``, also row, place in the text, and the name and span of its surroundings."""
+    """The key of each anchor; if ``whole``, also its row and place, the name of its surroundings, and how far
+    these reach to either side (span: before times 256 plus behind)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,12 +79,12 @@ def _anchors(rows: DataFrame, whole: bool) -> DataFrame:
                 made = {"key": hash_spans(texts.data, at, at + ANCHOR).view(np.int64)}
                 if whole:
                     names = mix(hash_spans(texts.data, starts, ends) + (at - starts).astype(np.uint64))
-                    first = texts.offsets[of]
-                    made |= {"row": part["row"].to_numpy()[of], "at": at - first, "name": names.view(np.int64),
-                             "low": starts - first, "high": ends - first}
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in made.values()], names=list(made))
+                    made |= {"id": part["id"].take(pa.array(of)), "row": part["row"].to_numpy()[of], "at": at - texts.offsets[of],
+                             "name": names.view(np.int64), "span": ((at - starts << 8) + ends - at).astype(np.int32)}
+                yield pa.RecordBatch.from_arrays([v if isinstance(v, pa.Array) else pa.array(v) for v in made.values()], names=list(made))
 
-    return rows.mapInArrow(run, "key long, row long, at long, name long, low long, high long" if whole else "key long")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"key long, id {kind}, row long, at long, name long, span int" if whole else "key long")
 
 
 def _named(*parts: np.ndarray) -> np.ndarray:
@@ -168,7 +169,7 @@ def _sorted_repeats(ends: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for batch in batches:
+        for batch in (batch.slice(k, BATCH) for batch in batches for k in range(0, len(batch), BATCH)):
             held.append(batch)
             count += len(batch)
             if count >= BATCH:
@@ -199,16 +200,19 @@ def _grouped_repeats(ends: DataFrame) -> DataFrame:
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """For (row, id, text): spans of bytes (row, low, high) that together are all repeats; they may overlap."""
     shared = stored(_anchors(rows, False).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"))
-    met = _anchors(rows, True).join(shared, "key")
-    met = stored(met.join(rows.select("row", "id"), "row"))
-    place = F.struct("id", "row", "at", "low", "high")
-    first = stored(met.groupBy("key", "name").agg(F.min(place).alias("first")))
-    copies = met.join(first, ["key", "name"]).where("row != first.row OR at != first.at").select("row", "low", "high")
+    met = stored(_anchors(rows, True).join(shared, "key"))
+    place = F.struct("id", "row", "at", "span")
+    first = stored(met.groupBy("key", "name").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    span = [F.expr("at - shiftright(span, 8)").alias("low"), F.expr("at + span % 256").alias("high")]
+    copied = first.where("n > 1").select("key", "name", F.col("first.row").alias("first_row"), F.col("first.at").alias("first_at"))
+    copies = met.drop("id").join(copied, ["key", "name"]).where("row != first_row OR at != first_at").select("row", *span)
+
     counts = stored(first.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    ends = stored(_surroundings(rows, first.join(counts, "key").select("key", "first.*")))
-    many = stored(counts.where(F.col("n") > GROUP).select("key"))
-    few = _sorted_repeats(ends.join(many, "key", "left_anti"))
-    return copies.union(few).union(_grouped_repeats(ends.join(many, "key", "left_semi")))
+    ends = first.select("key", "first.*").join(counts, "key").select("key", "row", "at", *span, "n")
+    spans = copies.union(_sorted_repeats(_surroundings(rows, ends.where(F.col("n") <= GROUP))))
+    if counts.where(F.col("n") > GROUP).isEmpty():
+        return spans
+    return spans.union(_grouped_repeats(stored(_surroundings(rows, ends.where(F.col("n") > GROUP)))))
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
