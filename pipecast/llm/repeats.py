@@ -125,26 +125,26 @@ def repeated_windows(around: np.ndarray, usable: np.ndarray) -> np.ndarray:
 
 
 def _surroundings(rows: DataFrame, ends: DataFrame) -> DataFrame:
-    """``ends`` with the bytes of their surroundings."""
-    lists = stored(ends.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "key", "low", "high"))).alias("ends")))
+    """For the anchors (row, at) in ``ends`` their keys and the bytes of their surroundings, from ``low`` on."""
+    # Only places are joined with the texts: what is small enough then goes to the texts, and not they to it.
+    places = stored(ends.groupBy("row").agg(F.sort_array(F.collect_list("at")).alias("places")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, texts in slices(batch, "text"):
-                lists = part["ends"]
-                flat = lists.flatten()
-                of = np.repeat(np.arange(len(part)), lists.value_lengths().to_numpy())
-                low, high = (flat.field(name).to_numpy() for name in ("low", "high"))
+                of = np.repeat(np.arange(len(part)), part["places"].value_lengths().to_numpy())
+                first, at = texts.offsets[of], part["places"].flatten().to_numpy()
+                low, high = np.maximum(at - PLACES + 1, 0), np.minimum(at + LENGTH, texts.offsets[of + 1] - first)
                 offsets = np.append(0, np.cumsum(high - low)).astype(np.int32)
-                data = texts.data[ranges(texts.offsets[of] + low, high - low)]
+                data = texts.data[ranges(first + low, high - low)]
                 around = pa.Array.from_buffers(pa.binary(), len(of), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                take = pa.array(of)
+                keys = hash_spans(texts.data, first + at, first + at + ANCHOR).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [flat.field("key"), part["id"].take(take), part["row"].take(take), flat.field("at"), flat.field("low"), around],
+                    [pa.array(keys), part["id"].take(pa.array(of)), part["row"].take(pa.array(of)), pa.array(at), pa.array(low), around],
                     names=["key", "id", "row", "at", "low", "around"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.join(lists, "row").mapInArrow(run, f"key long, id {kind}, row long, at long, low long, around binary")
+    return rows.join(places, "row").mapInArrow(run, f"key long, id {kind}, row long, at long, low long, around binary")
 
 
 def _sorted_repeats(ends: DataFrame) -> DataFrame:
@@ -208,13 +208,34 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     copies = met.drop("id").join(copied, ["key", "name"]).where("row != first_row OR at != first_at").select("row", *span)
 
     counts = stored(first.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    ends = first.select("key", "first.*").join(counts, "key").select("key", "row", "at", *span, "n")
+    ends = first.select("key", "first.*").join(counts, "key").select("row", "at", "n")
     spans = copies.union(_sorted_repeats(_surroundings(rows, ends.where(F.col("n") <= GROUP))))
     if counts.where(F.col("n") > GROUP).isEmpty():
         return spans
     return spans.union(_grouped_repeats(stored(_surroundings(rows, ends.where(F.col("n") > GROUP)))))
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """For each row its spans in order, with those that overlap or touch made one."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat = batch["spans"].flatten()
+            apart = np.repeat(np.arange(len(batch)) << 40, batch["spans"].value_lengths().to_numpy())
+            low, high = (flat.field(name).to_numpy() + apart for name in ("low", "high"))
+            order = np.argsort(low, kind="stable")
+            low, reach = low[order], np.maximum.accumulate(high[order])
+            begins = np.flatnonzero(np.append(True, low[1:] > reach[:-1]))
+            ends = np.append(begins[1:], len(low)) - 1
+            offsets = np.searchsorted(low[begins], np.arange(len(batch) + 1) << 40)
+            kept = pa.StructArray.from_arrays([pa.array(x & (1 << 40) - 1) for x in (low[begins], reach[ends])], names=["low", "high"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), kept)], names=["_row", "_spans"])
+
+    lists = spans.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+    return lists.mapInArrow(run, "_row long, _spans array<struct<low: long, high: long>>")
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with kept (the bytes left of each text), n_bytes, n_removed and n_spans (runs of removed bytes).
 
@@ -226,8 +247,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     numbered = numbered_rows(docs)
     doc = F.col("_doc")
     spans = repeated_spans(numbered.select(F.col("_row").alias("row"), doc[doc_id].alias("id"), doc[text].alias("text")))
-    spans = stored(spans.groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("_spans")).withColumnRenamed("row", "_row"))
-    rows = numbered.join(spans, "_row", "left").select("_doc", "_spans", doc[text].alias("_text"))
+    rows = numbered.join(stored(_merged(spans)), "_row", "left").select("_doc", "_spans", doc[text].alias("_text"))
     fields = [StructField("_kept", BinaryType())] + [StructField(f"_{n}", LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
 
     def cut(part: pa.RecordBatch, texts: Texts) -> list:
