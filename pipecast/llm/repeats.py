@@ -208,11 +208,13 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     copies = met.drop("id").join(copied, ["key", "name"]).where("row != first_row OR at != first_at").select("row", *span)
 
     counts = stored(first.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
-    ends = first.select("key", "first.*").join(counts, "key").select("row", "at", "n")
-    spans = copies.union(_sorted_repeats(_surroundings(rows, ends.where(F.col("n") <= GROUP))))
-    if counts.where(F.col("n") > GROUP).isEmpty():
-        return spans
-    return spans.union(_grouped_repeats(stored(_surroundings(rows, ends.where(F.col("n") > GROUP)))))
+    ends = _surroundings(rows, first.select("key", "first.*").join(counts, "key").select("row", "at"))
+    many = stored(counts.where(F.col("n") > GROUP).select("key"))
+    if many.isEmpty():
+        return copies.union(_sorted_repeats(ends))
+    ends = stored(ends)  # read by several steps; the texts are shuffled once
+    few, more = ends.join(many, "key", "left_anti"), ends.join(many, "key", "left_semi")
+    return copies.union(_sorted_repeats(few)).union(_grouped_repeats(more))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
