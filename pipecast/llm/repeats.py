@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 
-from .texts import Texts, hash_spans, mix, numbered_rows, ranges, slices, stored, with_columns
+from .texts import Texts, hash_spans, mix, numbered_rows, ranges, slices, stored, stored_result, with_columns
 
 LENGTH = 100
 ANCHOR = 32
@@ -248,8 +248,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     """
     numbered = numbered_rows(docs)
     doc = F.col("_doc")
-    spans = repeated_spans(numbered.select(F.col("_row").alias("row"), doc[doc_id].alias("id"), doc[text].alias("text")))
-    rows = numbered.join(stored(_merged(spans)), "_row", "left").select("_doc", "_spans", doc[text].alias("_text"))
+    texts = numbered.select(F.col("_row").alias("row"), doc[doc_id].alias("id"), doc[text].alias("text"))
+    spans = stored_result(docs.sparkSession, lambda: _merged(repeated_spans(texts)))
+    rows = numbered.join(spans, "_row", "left").select("_doc", "_spans", doc[text].alias("_text"))
     fields = [StructField("_kept", BinaryType())] + [StructField(f"_{n}", LongType()) for n in ("n_bytes", "n_removed", "n_spans")]
 
     def cut(part: pa.RecordBatch, texts: Texts) -> list:

@@ -10,12 +10,13 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -24,6 +25,7 @@ from pipecast.session import storage_root
 SLICE_BYTES = 2 << 20
 _PAD = 16
 _LONG_SPAN = 256
+_steps: ContextVar[list[str] | None] = ContextVar("steps", default=None)  # folders to remove later
 
 LOWER_ASCII = np.arange(256, dtype=np.uint8)
 LOWER_ASCII[ord("A"):ord("Z") + 1] += 32
@@ -164,10 +166,28 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{storage_root(spark)}/steps/{uuid.uuid4().hex}"
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_result(spark: SparkSession, make: Callable[[], DataFrame]) -> DataFrame:
+    """What ``make`` returns, stored; the tables that ``stored`` has written on the way to it are removed."""
+    steps: list[str] = []
+    before = _steps.set(steps)
+    try:
+        try:
+            result = make()
+        finally:
+            _steps.reset(before)
+        return stored(result)
+    finally:
+        for step in steps:
+            path = spark._jvm.org.apache.hadoop.fs.Path(step)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def numbered_rows(docs: DataFrame) -> DataFrame:
     """(_row, _doc): the rows of ``docs``, each with a number that stays the same whenever they are read."""
     return stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc")))
