@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .texts import NOT_SPACE, Texts, hash_spans, mix, numbered_rows, slices, stored
+from .texts import NOT_SPACE, Texts, hash_spans, mix, numbered_rows, slices, stored, stored_result
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -181,17 +181,8 @@ def _links_in_families(apart: DataFrame, docs: DataFrame, nodes: DataFrame, word
     return sets.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = SHINGLE_WORDS, percent: int = PERCENT
-) -> DataFrame:
-    """For each row of ``docs``: doc_id, n_shingles, component_id and first.
-
-    Two documents are linked where their common shingles make up ``percent`` of all they
-    have. A component is what links lead to, named by its smallest doc_id (null only if
-    all are); ``first`` marks one row of it. Documents without words are linked with
-    nothing, each a component of its own. Repeated rows are linked. Other columns are left out.
-    """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+def _with_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each document's row, doc_id, set size n, and component: the smallest row that links lead to."""
     sketches = stored(_sketches(docs, words, percent))
     # Rows with equal sets go on as their first; rows without shingles each on its own.
     alone = F.when(F.col("n") == 0, F.col("row"))
@@ -220,9 +211,24 @@ def near_duplicates(
     mixed = apart.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     apart = stored(apart.join(stored(mixed.select("key")), "key"))
     more = stored(_links_in_families(apart, docs, firsts, words, percent))
-    known = stored(components(links.union(more)))
-    result = named.join(known.withColumnRenamed("row", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    result = stored(result)
+    if not more.isEmpty():
+        known = stored(components(known.toDF("a", "b").union(more)))
+    result = named.join(known.withColumnRenamed("row", "node"), "node", "left")
+    return result.withColumn("component", F.coalesce("component", "node"))
+
+
+def near_duplicates(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = SHINGLE_WORDS, percent: int = PERCENT
+) -> DataFrame:
+    """For each row of ``docs``: doc_id, n_shingles, component_id and first.
+
+    Two documents are linked where their common shingles make up ``percent`` of all they
+    have. A component is what links lead to, named by its smallest doc_id (null only if
+    all are); ``first`` marks one row of it. Documents without words are linked with
+    nothing, each a component of its own. Repeated rows are linked. Other columns are left out.
+    """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    result = stored_result(docs.sparkSession, lambda: _with_components(docs, words, percent))
     least = stored(result.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(
         F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least")))
     return result.join(least, "component").select(
