@@ -61,39 +61,31 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("id").isNotNull()).dropDuplicates(["change_id"])
 
 
-def _hour(ts):
-    return F.date_trunc("hour", ts)
-
-
 def _next_version_times(versions: DataFrame, log: DataFrame) -> DataFrame:
     """``versions`` with ``valid_to``: changed_at of the next version of the same id.
 
     A window over whole ids would put every version of a heavily changed id into one
-    task. Instead versions are ordered within (id, hour) windows, and the last version of
-    each hour takes the first version of the id's next changed hour, found on a small
-    per-(id, hour) summary of the raw ``log`` (copies do not change a minimum, so that
-    summary needs no de-duplication). The summary has at most one row per id and hour,
-    so even an id changed every hour of a year has only a few thousand rows there.
+    task. So versions are ordered within each second of an id; the last one of a second
+    takes the first version of the next changed second in that hour, and failing that, of
+    the next changed hour. Those firsts come from summaries of the raw ``log`` with one row
+    per id and second, then per id and hour (copies do not change a minimum). An hour has
+    3,600 seconds at most, and a year under 9,000 hours, however often an id changes.
     """
-    order = [F.col("changed_at"), F.col("change_id")]
-    v = versions.withColumn("_hour", _hour(F.col("changed_at")))
-    within = Window.partitionBy("id", "_hour").orderBy(*order)
-    v = v.withColumn("_next", F.lead(F.struct("changed_at", "change_id")).over(within))
-    firsts = (
-        log.filter(F.col("id").isNotNull())
-        .groupBy("id", _hour(F.col("changed_at")).alias("_hour"))
-        .agg(F.min(F.struct("changed_at", "change_id")).alias("_first"))
-    )
-    by_day = Window.partitionBy("id").orderBy("_hour")
-    following = firsts.select(
-        "id", "_hour", F.lead("_first").over(by_day).alias("_next_hour_first")
-    )
-    return (
-        v.join(following, ["id", "_hour"], "left")
-        .withColumn("valid_to", F.coalesce(F.col("_next.changed_at"), F.col("_next_hour_first.changed_at")))
-        .withColumn("is_current", F.col("_next").isNull() & F.col("_next_hour_first").isNull())
-        .drop("_hour", "_next", "_next_hour_first")
-    )
+    change = F.struct("changed_at", "change_id")
+    second = F.date_trunc("second", "changed_at").alias("_second")
+    seconds = log.filter(F.col("id").isNotNull()).groupBy("id", second).agg(F.min(change).alias("_first"))
+    seconds = seconds.withColumn("_hour", F.date_trunc("hour", "_second"))
+    hours = seconds.groupBy("id", "_hour").agg(F.min("_first").alias("_first"))
+    by_hour = Window.partitionBy("id").orderBy("_hour")
+    by_second = Window.partitionBy("id", "_hour").orderBy("_second")
+    hours = hours.select("id", "_hour", F.lead("_first").over(by_hour).alias("_next_hour"))
+    seconds = seconds.withColumn("_next_second", F.lead("_first").over(by_second)).join(hours, ["id", "_hour"], "left")
+    seconds = seconds.select("id", "_second", F.coalesce("_next_second", "_next_hour").alias("_later"))
+
+    within = Window.partitionBy("id", "_second").orderBy("changed_at", "change_id")
+    v = versions.withColumn("_second", second).withColumn("_next", F.lead(change).over(within))
+    v = v.join(seconds, ["id", "_second"], "left").withColumn("_next", F.coalesce("_next", "_later"))
+    return v.withColumns({"valid_to": F.col("_next.changed_at"), "is_current": F.col("_next").isNull()})
 
 
 def opportunity_stage_history(changes: DataFrame) -> DataFrame:

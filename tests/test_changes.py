@@ -95,6 +95,17 @@ def test_stage_history_of_a_heavily_changed_id(spark):
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_history(rows)
 
 
+def test_stage_history_of_a_busy_hour(spark):
+    # Thousands of changes of one id within an hour, many of them in the same second.
+    rows = []
+    for cid in range(1, 3000):
+        at = dt.datetime(2025, 1, 3, 9) + dt.timedelta(milliseconds=250 * (cid * 7919 % 3000))
+        rows.append((*_change(cid, 1, "update", "open", 3)[:-2], at, at))
+    rows.append(_change(5000, 1, "delete", None, 4))
+    got = opportunity_stage_history(spark.createDataFrame(rows, CHANGES))
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_history(rows)
+
+
 def test_stage_history_merges_later_log_slices(spark, tmp_path):
     from pipecast.plans.build import update_stage_history
     from pipecast.sources.tables import TableStore
