@@ -73,17 +73,13 @@ def check_violations(clean: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def tag_failed_checks(clean: DataFrame, values=STAGES) -> DataFrame:
+def tag_failed_checks(clean: DataFrame, repeated: DataFrame, values=STAGES) -> DataFrame:
     """``clean`` with ``reasons``, the sorted names of the tests each row fails.
 
-    Rows with a NULL id cannot be repeated ids, so they bypass the join; the rest are
-    joined to the repeated-id set on id. Adaptive execution broadcasts that set when its
-    measured size is small and otherwise splits skewed id partitions of the join.
+    ``repeated`` holds the ids that ``check_unique`` found. Where it is a stored table, Spark
+    broadcasts it if it is small, and otherwise splits an id that holds very many rows.
     """
-    repeated = check_unique(clean).select("id", F.lit(True).alias("_repeated"))
-    with_id = clean.filter(F.col("id").isNotNull()).join(repeated, "id", "left")
-    without_id = clean.filter(F.col("id").isNull()).withColumn("_repeated", F.lit(None).cast("boolean"))
-    rows = with_id.unionByName(without_id)
+    rows = clean.join(repeated.select("id", F.lit(True).alias("_repeated")), "id", "left")
     stage = F.col("stage")
     reasons = F.array_compact(F.array(
         F.when(F.col("id").isNull(), F.lit("id_null")),
@@ -91,11 +87,3 @@ def tag_failed_checks(clean: DataFrame, values=STAGES) -> DataFrame:
         F.when(stage.isNotNull() & ~stage.isin(list(values)), F.lit("stage_not_accepted")),
     ))
     return rows.select(*clean.columns, F.array_sort(reasons).alias("reasons"))
-
-
-def split_quarantine(clean: DataFrame, values=STAGES) -> tuple[DataFrame, DataFrame]:
-    """(passing rows, failing rows with ``reasons``); every row lands in exactly one."""
-    tagged = tag_failed_checks(clean, values)
-    passing = tagged.filter(F.size("reasons") == 0).drop("reasons")
-    failing = tagged.filter(F.size("reasons") > 0)
-    return passing, failing

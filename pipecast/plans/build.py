@@ -184,10 +184,21 @@ def materialize_table(store: TableStore, name: str, model: DataFrame) -> DataFra
 
 def quarantine_opportunities(store: TableStore, clean: DataFrame) -> DataFrame:
     """Write passing rows to ``validated_opportunities`` and failing rows, tagged with the
-    tests they fail, to ``quarantined_opportunities``; returns the quarantined rows."""
-    passing, failing = Q.split_quarantine(clean)
-    store.write(passing, "validated_opportunities")
-    return store.write(failing, "quarantined_opportunities")
+    tests they fail, to ``quarantined_opportunities``; returns the quarantined rows.
+
+    The repeated ids are stored first. Then all rows are tagged and written once, in a
+    folder for each outcome, and both folders are published as tables.
+    """
+    repeated = store.write(Q.check_unique(clean), "repeated_opportunity_ids")
+    tagged = Q.tag_failed_checks(clean, repeated)
+    snapshot, path = store.write_data(
+        tagged.withColumn("failed", F.size("reasons") > 0), "checked_opportunities", partition_by=["failed"])
+    outcomes = {"validated_opportunities": ("false", clean.schema), "quarantined_opportunities": ("true", tagged.schema)}
+    for name, (failed, schema) in outcomes.items():
+        # An outcome without rows has no folder yet.
+        store.spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/failed={failed}")
+        store.publish(name, snapshot, f"{path}/failed={failed}", schema)
+    return store.read("quarantined_opportunities")
 
 
 class StopBuild(RuntimeError):

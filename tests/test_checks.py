@@ -5,6 +5,8 @@ from decimal import Decimal as D
 
 from pipecast.operators import checks as Q
 from pipecast.operators.history import clean_opportunities
+from pipecast.plans.build import quarantine_opportunities
+from pipecast.sources.tables import TableStore
 
 from .example import OPPORTUNITY_ROWS, frames
 
@@ -33,9 +35,12 @@ def test_checks_find_violations(spark):
     assert summary == {"unique_id": (2, "fail"), "not_null_id": (2, "fail"), "accepted_values_stage": (3, "fail")}
 
 
-def test_quarantine_partitions_rows(spark):
+def test_quarantine_partitions_rows(spark, tmp_path):
     clean = _clean(spark)
-    passing, failing = Q.split_quarantine(clean)
+    store = TableStore(spark, str(tmp_path / "tables"))
+    failing = quarantine_opportunities(store, clean)
+    passing = store.read("validated_opportunities")
+    assert passing.columns == clean.columns and failing.columns == [*clean.columns, "reasons"]
     assert passing.count() + failing.count() == clean.count()
     reasons = {(r.id, r.company): r.reasons for r in failing.collect()}
     assert reasons[(2, "Z")] == ["id_repeated", "stage_not_accepted"]
@@ -45,6 +50,13 @@ def test_quarantine_partitions_rows(spark):
     assert sorted(r.id for r in passing.collect()) == [3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14, 15]
 
 
+def test_quarantine_without_failures_is_an_empty_table(spark, tmp_path):
+    clean = clean_opportunities(frames(spark)[0])
+    store = TableStore(spark, str(tmp_path / "tables"))
+    assert quarantine_opportunities(store, clean).count() == 0
+    assert store.read("validated_opportunities").count() == clean.count()
+
+
 def test_clean_example_passes(spark):
     clean = clean_opportunities(frames(spark)[0])
     assert all(r.status == "pass" for r in Q.check_summary(clean).collect())
