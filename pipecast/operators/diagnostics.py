@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import MONTH_NAMES, NUMERIC, STAGES, WON, months_to_close
+from ..functions import LOST, MONTH_NAMES, NUMERIC, STAGES, WON, months_to_close, team_to_region
+from .goals import join_teams_targets
 from .history import COHORT_LAGS, share_column, stage_metrics, _stage_asp
 
 
@@ -45,16 +46,23 @@ def seasonality_weight_check(seasonality: DataFrame, targets: DataFrame) -> Data
     )
 
 
-def dropped_teams_and_regions(clean: DataFrame, inputs: DataFrame, monthly: DataFrame) -> DataFrame:
-    """(kind, name) of teams and regions that vanish from the goals without an error."""
-    never_won = (
-        clean.groupBy("team").agg(F.max((F.col("stage") == WON).cast("int")).alias("_won"))
-        .filter(F.coalesce(F.col("_won"), F.lit(0)) == 0)
-        .select(F.lit("team_without_win").alias("kind"), F.col("team").alias("name"))
-    )
+def teams_with_wins(clean: DataFrame) -> DataFrame:
+    """Each team with its region and whether it has ever won."""
+    won = F.coalesce(F.max(F.col("stage") == WON), F.lit(False))
+    return clean.groupBy("team").agg(won.alias("has_won")).withColumn("region", team_to_region(F.col("team")))
+
+
+def dropped_teams_and_regions(teams: DataFrame, monthly: DataFrame) -> DataFrame:
+    """(kind, name) of teams and regions that vanish from the goals without an error.
+
+    ``teams`` is ``teams_with_wins``.
+    """
+    never_won = teams.filter(~F.col("has_won")).select(
+        F.lit("team_without_win").alias("kind"), F.col("team").alias("name"))
+    winners = teams.filter("has_won")
     target_regions = monthly.select("region").filter(F.col("region").isNotNull()).distinct()
-    team_regions = inputs.select("region").distinct()
-    no_target = inputs.join(target_regions, "region", "left_anti").select(
+    team_regions = winners.select("region").distinct()
+    no_target = winners.join(target_regions, "region", "left_anti").select(
         F.lit("team_without_target").alias("kind"), F.col("team").alias("name")
     )
     no_team = target_regions.join(team_regions, "region", "left_anti").select(
@@ -206,6 +214,62 @@ def goal_attainment_by_year(goals_actuals: DataFrame) -> DataFrame:
     )
 
 
+def needs_by_year(goals: DataFrame) -> DataFrame:
+    """Per team and calendar year: total revenue, won-deal and creation goals.
+
+    Goals repeat a month's creation goal on each of its rows, so it counts once per month.
+    Goals without a month have a row of their own, with a NULL year.
+    """
+    months = goals.groupBy("team", "region", "month").agg(
+        F.sum("revenue_target").alias("revenue_target"), F.sum("won_deals_target").alias("won_deals_target"),
+        F.max("opps_needed").alias("opps_needed"))
+    return months.groupBy("team", "region", F.year("month").alias("year")).agg(
+        F.sum("revenue_target").cast(NUMERIC).alias("revenue_target"),
+        F.sum("won_deals_target").cast(NUMERIC).alias("won_deals_target"), F.sum("opps_needed").alias("opps_needed"))
+
+
+def backtest_team_inputs(clean: DataFrame) -> DataFrame:
+    """Per team and year of close: deals won and their revenue, beside what the win rate and
+    deal size of all earlier years would have predicted for as many decided deals.
+
+    The window runs over a team's years, not over its opportunities.
+    """
+    won = F.col("stage") == WON
+    closed = clean.filter(F.col("stage").isin(WON, LOST) & F.col("closed").isNotNull())
+    years = closed.groupBy("team", F.year("closed").alias("year")).agg(
+        F.count("id").alias("decided"), F.count(F.when(won, F.col("id"))).alias("won"),
+        F.count(F.when(won, F.lit(1))).alias("deals"),
+        F.coalesce(F.sum(F.when(won, F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("won_revenue"))
+    earlier = Window.partitionBy("team").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    past = {c: F.sum(c).over(earlier).cast("double") for c in ("decided", "won", "deals", "won_revenue")}
+    years = years.withColumns({f"past_{c}": total for c, total in past.items()})
+    wins = F.when(F.col("past_decided") > 0, F.col("decided") * F.col("past_won") / F.col("past_decided"))
+    size = F.when(F.col("past_deals") > 0, F.col("past_won_revenue") / F.col("past_deals"))
+    return years.select("team", "year", "decided", "won", wins.alias("expected_wins"), "won_revenue",
+                        (wins * size).alias("expected_revenue"))
+
+
+def revenue_outlook(clean: DataFrame, inputs: DataFrame, monthly: DataFrame, lags=COHORT_LAGS) -> DataFrame:
+    """Per team and month: wins and revenue to expect from the opportunities created up to
+    then, beside the revenue goal.
+
+    Runs the planning model forwards: a month's new opportunities are won at the team's win
+    rate, spread over the following months by its lag shares.
+    """
+    created = clean.filter(F.col("created").isNotNull()).groupBy(
+        "team", F.trunc("created", "month").alias("created_month")).agg(F.count(F.lit(1)).alias("created"))
+    shares = F.posexplode(F.array(*(F.coalesce(F.col(share_column(k)), F.lit(0.0)) for k in lags))).alias("lag", "share")
+    spread = created.join(inputs.select("team", "win_rate", "closed_won_asp", shares), "team")
+    wins = F.col("win_rate").cast("double") * F.sum(F.col("created") * F.col("share"))
+    outlook = spread.groupBy("team", "win_rate", "closed_won_asp", F.expr("add_months(created_month, lag)").alias("month")).agg(
+        wins.alias("expected_wins"))
+    goals = join_teams_targets(inputs, monthly).groupBy("team", "month").agg(
+        F.sum("revenue_target").cast(NUMERIC).alias("revenue_target"))
+    return outlook.join(goals, ["team", "month"], "left").select(
+        "team", "month", "expected_wins",
+        (F.col("expected_wins") * F.col("closed_won_asp").cast("double")).alias("expected_revenue"), "revenue_target")
+
+
 def lag_share_trend_by_year(clean: DataFrame, lags=COHORT_LAGS) -> DataFrame:
     """Per team and creation year: wins and the share of them closing 0..4 months later.
 

@@ -172,12 +172,37 @@ def demand_model_goals(
     ``inputs`` is ``team_historical_inputs``; ``monthly`` is ``monthly_revenue_targets``.
     """
     needs = monthly_needs(inputs, monthly)
-    shifted = shift_needs_by_lag(join_lag_shares(needs, inputs))
-    contributions = union_lag_contributions(shifted, goal_lags, distinct_contributions)
-    goals = join_final_goals(sum_creation_goals(join_contributions_needs(contributions, needs)), needs)
+    goals = join_final_goals(_creation_goals(needs, inputs, goal_lags, distinct_contributions), needs)
     return sort_goals(goals) if sort else goals
 
 
+def _creation_goals(needs: DataFrame, inputs: DataFrame, goal_lags=DEFAULT_GOAL_LAGS, distinct: bool = True) -> DataFrame:
+    shifted = shift_needs_by_lag(join_lag_shares(needs, inputs))
+    return sum_creation_goals(join_contributions_needs(union_lag_contributions(shifted, goal_lags, distinct), needs))
+
+
+def goals_beside_normalized(inputs: DataFrame, monthly: DataFrame) -> DataFrame:
+    """The goals of ``demand_model_goals``, each beside the goals that the normalized target gives.
+
+    ``monthly`` is ``normalized_revenue_targets``, which has both targets of a month on one row.
+    """
+    targets = monthly.select("region", cast_to_date(F.col("date")).alias("month"), "revenue_target", "normalized_revenue_target")
+    needs = inputs.select("team", "region", "closed_won_asp", "win_rate").join(targets, "region")
+    for kind in ("", "normalized_"):
+        needs = needs.withColumn(f"{kind}revenue_target", split_regional_target(F.col("region"), F.col(f"{kind}revenue_target")))
+        needs = needs.withColumn(f"{kind}won_deals_target", won_deals_target(F.col(f"{kind}revenue_target"), F.col("closed_won_asp")))
+        opportunities = opportunities_needed(F.col(f"{kind}won_deals_target"), F.col("win_rate"))
+        needs = needs.withColumn(f"{kind}opps_needed", opportunities.cast(NUMERIC))
+
+    created = _creation_goals(needs, inputs).alias("created")
+    normalized = _creation_goals(needs.withColumn("opps_needed", F.col("normalized_opps_needed")), inputs).select(
+        F.col("team").alias("_team"), F.col("month").alias("_month"), F.col("opps_needed").alias("normalized_opps_needed"))
+    both = created.join(normalized, F.expr("team = _team AND month <=> _month"), "left").drop("_team", "_month")
+    own = needs.filter(F.col("month").isNotNull()).select(
+        "team", "month", *(f"{kind}{c}" for kind in ("", "normalized_") for c in ("revenue_target", "won_deals_target")))
+    return both.join(own, ["team", "month"], "left").select(*GOAL_COLUMNS, *(f"normalized_{c}" for c in GOAL_COLUMNS[3:]))
+
+
 def demand_goals_corrected(inputs: DataFrame, monthly: DataFrame, sort: bool = True) -> DataFrame:
     """Goals with the lag-4 contribution restored and equal contributions kept apart."""
     return demand_model_goals(inputs, monthly, CORRECTED_GOAL_LAGS, False, sort)

@@ -18,6 +18,7 @@ from ..functions import (
     split_regional_target,
 )
 from ..functions.columns import TARGET_MULTIPLIER
+from ..functions.decimals import exact_quotient
 
 
 def join_seasonality_targets(seasonality: DataFrame, targets: DataFrame) -> DataFrame:
@@ -65,6 +66,23 @@ def monthly_revenue_targets(
     )
 
 
+def normalized_revenue_targets(
+    seasonality: DataFrame, targets: DataFrame, multiplier: int = TARGET_MULTIPLIER
+) -> DataFrame:
+    """``monthly_revenue_targets`` with ``normalized_revenue_target``: what the month gets if its
+    year's weights are scaled to a sum of one. NULL where they add up to zero."""
+    sums = seasonality.groupBy("year").agg(F.sum("rev_percentage").alias("weights"))
+    paired = join_seasonality_targets(seasonality, targets).join(sums, "year", "left")
+    target = scale_revenue_target(F.col("rev_percentage"), F.col("rev_target"), multiplier)
+    return paired.select(
+        "year",
+        month_name_to_date_string(F.col("year"), F.col("month")).alias("date"),
+        "region",
+        target.alias("revenue_target"),
+        F.when(F.col("weights") != 0, exact_quotient(target, F.col("weights"))).alias("normalized_revenue_target"),
+    )
+
+
 def split_regional_targets(monthly: DataFrame) -> DataFrame:
     """Monthly targets with a region, plus each team's share of it (``team_target``)."""
     return monthly.filter(F.col("region").isNotNull()).select(

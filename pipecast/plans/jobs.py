@@ -353,8 +353,8 @@ def seasonality_weight_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dropped_teams_and_regions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Teams and regions that vanish from the goals."""
-    clean = _clean(spark, source_dir)
-    return D.dropped_teams_and_regions(clean, _inputs(spark, source_dir, shared=False), _monthly(spark, source_dir))
+    teams = materialize_small(D.teams_with_wins(_clean(spark, source_dir)))
+    return D.dropped_teams_and_regions(teams, _monthly(spark, source_dir))
 
 
 def revenue_allocation_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -506,6 +506,27 @@ def goal_attainment_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return D.goal_attainment_by_year(goals_vs_actuals(spark, source_dir))
 
 
+def needs_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly totals of each team's revenue, won-deal and creation goals."""
+    return D.needs_by_year(G.demand_model_goals(_inputs(spark, source_dir), _monthly(spark, source_dir), sort=False))
+
+
+def target_weight_normalized_goals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goals beside those with each year's seasonality weights scaled to a sum of one."""
+    monthly = T.normalized_revenue_targets(*_sheets(spark, source_dir))
+    return G.goals_beside_normalized(_inputs(spark, source_dir), monthly)
+
+
+def backtest_team_inputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each year's wins and revenue beside what the team's earlier years predicted."""
+    return D.backtest_team_inputs(_clean(spark, source_dir))
+
+
+def revenue_outlook_from_creations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wins and revenue to expect each month from the opportunities created so far."""
+    return D.revenue_outlook(_clean(spark, source_dir), _inputs(spark, source_dir), _monthly(spark, source_dir))
+
+
 def lag_share_trend_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Close-lag shares of wins per team and creation year."""
     return D.lag_share_trend_by_year(_clean(spark, source_dir))
