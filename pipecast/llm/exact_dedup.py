@@ -38,7 +38,7 @@ def name_texts(rows: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Dat
     blocks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_characters}}}"), F.lit(0))
     rows = rows.withColumn("blocks", F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(blocks))
     rows = rows.select(*kept, F.size("blocks").alias("n_blocks"), F.posexplode("blocks").alias("i", "block"))
-    rows = rows.withColumn("a", F.xxhash64("block"))
+    rows = stored(rows.withColumn("a", F.xxhash64("block")))  # so texts are cut and hashed once
 
     contents = rows.select("a", "block").distinct()
     shared = stored(contents.groupBy("a").count().where("count > 1").select("a"))  # as a rule none
@@ -60,12 +60,11 @@ def name_texts(rows: DataFrame, block_characters: int = BLOCK_CHARACTERS) -> Dat
         names = _named(pairs.withColumns({"i": (F.col("i") / 2).cast("int"), "left": F.ceil(F.col("left") / 2).cast("int")}))
 
 
-def _groups(numbered: DataFrame, text: str, doc_id: str) -> DataFrame:
-    doc = F.col("_doc")
-    plain = without_white_space(doc[text])
-    rows = numbered.select(F.col("_row").alias("row"), doc[doc_id].alias("doc_id"), plain.alias("text"),
-                           F.coalesce(F.length(doc[text]), F.lit(0)).alias("n_characters"), F.sha2(plain, 256).alias("text_sha256"))
-    named = name_texts(rows)
+def _groups(row: Column, doc_id: Column, text: Column, docs: DataFrame) -> DataFrame:
+    plain = without_white_space(text)
+    named = name_texts(docs.select(
+        row.alias("row"), doc_id.alias("doc_id"), plain.alias("text"),
+        F.coalesce(F.length(text), F.lit(0)).alias("n_characters"), F.sha2(plain, 256).alias("text_sha256")))
     order = F.struct(-F.col("n_characters"), F.col("doc_id").isNull(), "doc_id", "row")
     first = named.groupBy("n_blocks", "name").agg(F.min(order).alias("first"), F.count("*").alias("group_size"))
     marked = named.join(stored(first), ["n_blocks", "name"])
@@ -81,11 +80,12 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     Returns doc_id, keep_id, group_size, kept and text_sha256 of the text without white
     space; other columns are left out.
     """
-    return _groups(numbered_rows(docs.select(doc_id, text)), text, doc_id).drop("row")
+    return _groups(F.monotonically_increasing_id(), F.col(doc_id), F.col(text), docs).drop("row")
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
     numbered = numbered_rows(docs)
-    dropped = stored(_groups(numbered, text, doc_id).where("not kept").select(F.col("row").alias("_row")))
+    groups = _groups(F.col("_row"), F.col("_doc")[doc_id], F.col("_doc")[text], numbered)
+    dropped = stored(groups.where("not kept").select(F.col("row").alias("_row")))
     return numbered.join(dropped, "_row", "left_anti").select("_doc.*")
