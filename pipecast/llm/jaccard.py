@@ -54,11 +54,12 @@ def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
 def _classes(size: int, percent: int) -> list[tuple[int, int]]:
     """Size classes of a set, each with the most shingles in which two of its similar sets differ.
 
-    Similar sets share a class: one near a class's lower end also belongs to that below.
+    Similar sets share a class: one near a class's lower end also belongs to that below. So only
+    the smaller of two sets is sure to be below the class's upper end.
     """
     c = int(np.floor(np.log(size) / np.log(_SPREAD)))
     classes = [c] if np.floor(np.log(size * percent / 100) / np.log(_SPREAD)) >= c else [c - 1, c]
-    return [(c, int(2 * _SPREAD ** (c + 1) * (100 - percent) / (100 + percent))) for c in classes]
+    return [(c, int(_SPREAD ** (c + 1) * (100 - percent) / percent)) for c in classes]
 
 
 def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,9 +75,10 @@ def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
         content = np.add.reduceat(mix(shingles.copy()), first)
         salt = np.uint64(c * 1_000_003)
         keys.append(mix(content + mix(part[first] + salt)))
-        if len(first) <= apart:  # equal parts might all be empty ones
-            keys.append(mix(mix(np.setdiff1d(np.arange(count, dtype=np.uint64), part[first]) + salt)))
-        needs.append(np.full(sum(map(len, keys)) - sum(map(len, needs)), (c << 32) + max(1, len(first) - apart)))
+        own = min(apart, len(shingles) * (100 - percent) // percent)  # the most in which this set can differ
+        if len(first) <= own:  # equal parts might all be empty ones, but similar sets have shingles in common
+            keys.append(mix(mix(shingles + salt)))
+        needs.append(np.full(sum(map(len, keys)) - sum(map(len, needs)), (c << 32) + max(1, len(first) - own)))
     if not keys:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     return np.concatenate(keys), np.concatenate(needs)

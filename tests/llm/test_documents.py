@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from pipecast.llm import decontaminate, exact_dedup, jaccard, language_model, licenses, quality, toxicity
@@ -109,6 +110,25 @@ def test_near_duplicates(spark, size, percent):
     assert sum(r.first for r in got) == len(set(root))
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_on_both_sides_of_a_size_class_meet(percent):
+    pick = np.random.default_rng(4)
+    for few in range(1, 160):
+        many = few * 100 // percent
+        for _ in range(10 if many > few else 0):
+            large = pick.integers(0, 2**64, many, np.uint64)
+            (a, needs_a), (b, needs_b) = (jaccard.part_keys(np.unique(x), percent) for x in (large[:few], large))
+            common = [Counter((needs[np.isin(keys, other)] >> 32).tolist()) for keys, needs, other in ((a, needs_a, b), (b, needs_b, a))]
+            enough = [{n >> 32 for n in needs.tolist() if count[n >> 32] >= n % 2**32} for needs, count in zip((needs_a, needs_b), common)]
+            assert enough[0] & enough[1], (few, many)
+
+
+def test_short_texts_with_two_more_words_are_near_duplicates(spark):
+    texts = [t for i in range(60) for t in (" ".join(f"w{i}x{k}" for k in range(n)) for n in (12, 14))]
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(table(spark, texts)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 def test_license_notices(spark):
     texts = ["Licensed under the MIT License.", "under the mit license " * 3, "Apache License, Version 2.0", "CC BY-NC 4.0 and cc by", None, "", "nothing",
              "ab " * 990 + "under the MIT license " + "cd " * 1500 + "apache license version 2", "SPDX-License-Identifier: GPL-3.0", "mit-license under the", "Ky the MIT license"]
