@@ -50,7 +50,7 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # a text that names a control token doesn't get it
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -62,19 +62,25 @@ class Encoder:
         size = texts.size
         data = texts.data[:size]
         cuts = np.append(word_ends(data), False)
+        raw = data.tobytes()
+        for content in self.added:  # found in texts before anything else, and only as a whole
+            at = raw.find(content)
+            while at >= 0:
+                cuts[at + 1:at + len(content)] = False
+                at = raw.find(content, at + 1)
         cuts[texts.offsets[:-1]] = True
         cuts[size] = False
         starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], size)[:len(starts)]
         keys, first, of = np.unique(hash_spans(texts.data, starts, ends), return_index=True, return_inverse=True)
-        self.learn(data, keys, starts[first], ends[first])
+        self.learn(raw, keys, starts[first], ends[first])
         at = np.searchsorted(self.keys, keys)[of]
         sizes = self.sizes[at]
         ids = self.ids[ranges(self.starts[at], sizes)]
         total = np.concatenate([[0], np.cumsum(sizes)])
         return ids, total[np.searchsorted(starts, texts.offsets)]
 
-    def learn(self, data: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+    def learn(self, raw: bytes, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         if len(self.keys) > CACHED_PIECES:
             self.forget()
         at = np.searchsorted(self.keys, keys)
@@ -82,7 +88,6 @@ class Encoder:
         if len(self.keys):
             new = self.keys[np.minimum(at, len(self.keys) - 1)] != keys
         if new.any():
-            raw = data.tobytes()
             pieces = [raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())]
             made = [x.ids for x in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
             sizes = np.fromiter(map(len, made), np.int64, len(made))

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from pipecast.llm import packing, token_files
 from pipecast.llm.queries import tokenizer_file
@@ -14,7 +15,7 @@ from pipecast.llm.texts import NOT_SPACE, hash_spans, to_texts
 from pipecast.llm.tokens import Encoder
 
 # Made-up texts of characters that tokenizers treat in special ways.
-PARTS = ["a", "é", "É", "×", " ", "  ", "\n", "\t", "'s", "'", ".", ",", "|", "9", "́", " ", "　", "中", "!", "<|endoftext|>", "word", "don't", "😀", "Σ", "İ"]
+PARTS = ["a", "é", "É", "×", " ", "  ", "\n", "\t", "'s", "'", ".", ",", "|", "9", "́", " ", "　", "中", "!", "<|endoftext|>", "<|startoftext|>", "<|endof", "word", "don't", "😀", "Σ", "İ"]
 
 
 def odd_texts(count: int) -> list:
@@ -34,7 +35,7 @@ def test_words_do_not_cross_texts_and_equal_words_hash_alike():
 def test_pieces_give_the_ids_of_whole_texts(name):
     encoder, texts = Encoder(tokenizer_file(name)), odd_texts(4000)
     ids, before = encoder.encode(to_texts(pa.array(texts)))
-    whole = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+    whole = Tokenizer.from_str(tokenizer_file(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
     assert [ids[a:b].tolist() for a, b in zip(before, before[1:])] == [x.ids for x in whole]
 
 
@@ -68,7 +69,7 @@ def docs(spark):
 
 def test_pieces_of_packed_documents_hold_each_id_once(docs):
     spec = tokenizer_file("word_bpe_49k.json")
-    whole = Encoder(spec).tokenizer
+    whole = Tokenizer.from_str(spec)
     got = {}
     for row in packing.pack_documents(docs, spec, 1, group_tokens=5000).collect():
         got.setdefault(row.doc_id, []).append((row.start, np.frombuffer(row.ids, "<u4").tolist(), row.doc_tokens))
@@ -82,7 +83,7 @@ def test_pieces_of_packed_documents_hold_each_id_once(docs):
 
 def test_token_files_give_back_all_ids_in_order(spark, docs, tmp_path):
     spec = tokenizer_file("byte_bpe_50k.json")
-    whole, path = Encoder(spec).tokenizer, os.path.join(tmp_path, "files")
+    whole, path = Tokenizer.from_str(spec), os.path.join(tmp_path, "files")
     token_files.write_token_files(docs, path, spec, 0)
     rows = sorted(token_files.token_file_report(token_files.read_token_files(spark, path)).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == sorted((r.doc_id for r in docs.collect()), key=lambda i: (i is not None, i))
