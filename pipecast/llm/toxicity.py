@@ -38,7 +38,7 @@ WORDS = {
 BEGINNINGS = (4, 5, 6, 7, 9)  # bytes of a word's beginning that can carry a weight
 LISTED_WEIGHT = 4.0
 LEAST_WEIGHT = 1.5
-LEAST_SHARE = 0.02  # of toxic documents that have an insult; so there are a bounded number of them
+LEAST_DOCUMENTS = 3  # toxic ones that have an insult
 
 # What each machine does with the symbols it knows, from each of its states; others leave it as it is.
 MACHINES = [
@@ -91,41 +91,36 @@ def listed_words() -> tuple[np.ndarray, np.ndarray]:
     return keys[order], np.array([symbol for _, symbol in texts])[order]
 
 
-def _count_beginnings(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """In how many documents each word beginning occurs; ``only`` names those to count, sorted."""
+def _count_beginnings(docs: DataFrame) -> DataFrame:
+    """In how many toxic and in how many other documents each word beginning occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch, "text"):
+            for part, texts in slices(batch, "text"):
                 _, _, before, keys, _ = _word_keys(texts.lower())
                 doc = np.repeat(np.arange(len(texts)), np.diff(before)).astype(np.uint64) << np.uint64(44)
-                own = []
-                for k in keys:
-                    kept = slice(None) if only is None else _look_up(only, np.ones(len(only)), k, 0) > 0
-                    own.append(k[kept] | doc[kept])
-                own = np.unique(np.concatenate(own)) & np.uint64((1 << 44) - 1)  # once for each document
-                found, n = np.unique(own, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], names=["key", "n"])
+                own = np.unique(keys | doc)  # once for each document
+                toxic = part["label"].to_numpy()[(own >> np.uint64(44)).astype(np.int64)] == 1
+                found, of = np.unique(own & np.uint64((1 << 44) - 1), return_inverse=True)
+                counts = [np.bincount(of, x, len(found)).astype(np.int64) for x in (toxic, ~toxic)]
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *map(pa.array, counts)], names=["key", "toxic", "clean"])
 
-    return docs.select("text").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    made = docs.select("text", F.col("label").cast("long").alias("label")).mapInArrow(run, "key long, toxic long, clean long")
+    return made.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Lexicon:
     """Find word beginnings that toxic documents have and others lack, over all labelled documents.
 
-    Only those in a stated share of the toxic documents are counted in the others, so their
-    number is bounded whatever the size of the table.
+    A few toxic documents are enough for one, whatever the size of the table, so rare insults count too.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    docs = docs.select("doc_id", "text").join(known, "doc_id")
-    often = _count_beginnings(docs.where("label = 1")).where(F.col("n") >= max(3, LEAST_SHARE * toxic)).orderBy("key").toPandas()
-    keys = often["key"].to_numpy(np.uint64)
-    other = _count_beginnings(docs.where("label = 0"), keys).orderBy("key").toPandas()
-    without = _look_up(other["key"].to_numpy(np.uint64), other["n"].to_numpy(float), keys, 0)
-    weights = np.log((often["n"].to_numpy(float) + 0.5) / (toxic + 1)) - np.log((without + 0.5) / (clean + 1))
-    return Lexicon(keys[weights >= LEAST_WEIGHT], weights[weights >= LEAST_WEIGHT], *listed_words())
+    counts = _count_beginnings(docs.select("doc_id", "text").join(known, "doc_id")).where(F.col("toxic") >= LEAST_DOCUMENTS)
+    weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
+    found = counts.select("key", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT).orderBy("key").toPandas()
+    return Lexicon(found["key"].to_numpy(np.uint64), found["weight"].to_numpy(float), *listed_words())
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:

@@ -7,9 +7,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pipecast.llm import decontaminate, exact_dedup, jaccard, language_model, licenses, quality, toxicity
+from pipecast.llm.texts import to_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -183,3 +185,12 @@ def test_classifiers_take_odd_tables(spark):
             rows = report(docs, known).collect()
             assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
         assert report(docs.limit(0), labels).count() == 0
+
+
+def test_rare_insults_are_learned(spark):
+    # Made-up insults: "zorgling" is in 4 of 400 toxic texts, "blarfus" in the others.
+    texts = [f"you {'zorgling' if i < 4 else 'blarfus'} over there" for i in range(400)] + ["over there by the tree"] * 400
+    labels = spark.createDataFrame([(i, int(i < 400)) for i in range(800)], "doc_id long, toxic int")
+    lexicon = toxicity.learn_lexicon(table(spark, texts), labels)
+    rare, common, clean = toxicity.clause_statistics(to_texts(pa.array(["you zorgling", "you blarfus", "over there"])), lexicon)[:, 1:].any(1)
+    assert rare and common and not clean
