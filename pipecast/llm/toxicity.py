@@ -131,7 +131,7 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing:
 
 
 def clause_statistics(texts: Texts, lexicon: Lexicon) -> np.ndarray:
-    """For each text: by kind of clause the number and weight of such clauses, their weight per word, and its strongest words."""
+    """For each text: by kind of clause the number and weight of such clauses, their weight per word, and the strongest words of those that insult or threaten."""
     texts = texts.lower()
     starts, ends, before, keys, whole = _word_keys(texts)
     weights = np.zeros(len(starts))
@@ -161,9 +161,10 @@ def clause_statistics(texts: Texts, lexicon: Lexicon) -> np.ndarray:
     for k in range(1, 6):
         table += [np.bincount(of, kind == k, count), np.bincount(of, weight * (kind == k), count)]
     total = np.bincount(of, weight * (kind > 0), count)
-    strong = np.bincount(doc, weights >= 3, count)
+    meant = read[np.repeat(kind >= 3, lengths)]  # not words that are only quoted or denied
+    strong = np.bincount(doc[meant], weights[meant] >= 3, count)
     top = np.zeros(count)
-    np.maximum.at(top, doc, weights)
+    np.maximum.at(top, doc[meant], weights[meant])
     return np.stack([*table, total, total / np.maximum(np.diff(before), 1), strong, strong / np.maximum(np.diff(before), 1), top], 1)
 
 

@@ -194,3 +194,10 @@ def test_rare_insults_are_learned(spark):
     lexicon = toxicity.learn_lexicon(table(spark, texts), labels)
     rare, common, clean = toxicity.clause_statistics(to_texts(pa.array(["you zorgling", "you blarfus", "over there"])), lexicon)[:, 1:].any(1)
     assert rare and common and not clean
+
+
+def test_strong_words_count_only_where_they_are_meant():
+    lexicon = toxicity.Lexicon(np.zeros(0, np.uint64), np.zeros(0), *toxicity.listed_words())
+    texts = ["you are an idiot", "you are not an idiot", "he said idiot"]  # made-up insults
+    strong = toxicity.clause_statistics(to_texts(pa.array(texts)), lexicon)[:, -3:]
+    assert strong[0].all() and not strong[1:].any()
