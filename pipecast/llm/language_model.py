@@ -5,29 +5,32 @@ log-probability of a next word. Where a state has no arc for a word, its failure
 to the shorter context, at the price of the probability left over there. A text's score is
 the sum along its path. The last resort is a word's smoothed share of all tokens.
 
-Only n-grams with a stated share of all training tokens become arcs, so tasks hold an
-automaton of bounded size whatever the corpus. Counts of rarer words stay a table, which is
-joined with the rare words of each text.
+Every pair and triple of words that occurs twice becomes an arc. What an arc saves against the
+way around it is stored as its value, so a score is also the sum of the values of all n-grams in
+a text. Tasks hold those with a stated share of all training tokens, which are a bounded number
+whatever the corpus. All others stay in a table, which is joined with the rest of each text's n-grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .quality import held_out
 from .texts import NOT_SPACE, Texts, hash_spans, mix, slices, stored
 
 WORD_SHARE = 2e-7  # of all tokens: at most five million words are held by tasks
-ARC_SHARE = 1e-6  # at most a million arcs of each order
+ARC_SHARE = 1e-6  # at most a million arcs of each order are held by tasks
+LEAST_COUNT = 2  # of a pair or triple that becomes an arc
 DISCOUNT = 0.75
 HELD_COUNTS = 1_000_000
+UNIT = 2.0 ** 32  # stored values are whole numbers, whose sum is the same in any order
 END = np.uint64(0x454E44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,9 +68,21 @@ class Table(NamedTuple):
         return np.where(self.keys[at] == wanted, self.values[at], np.nan)
 
 
-def _count(docs: DataFrame, order: int, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(w0, …, n) for the n-grams at the places that ``choose`` picks, counted in each task before Spark adds them up."""
-    names = [f"w{k}" for k in range(order)]
+def _grams(tokens: np.ndarray, before: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+    """Where n-grams begin, and the keys of all but their last and of all but their first word; for single words their keys."""
+    inside = np.ones(max(len(tokens) - order + 1, 0), bool)
+    for k in range(1, order):  # an n-gram never reaches into the next text
+        starts = before[1:-1] - k
+        inside[starts[(starts >= 0) & (starts < len(inside))]] = False
+    at, keys = np.flatnonzero(inside), tokens
+    for _ in range(order - 2):
+        keys = _joined(keys[:-1], keys[1:])
+    return (at, keys[at], keys[at + 1]) if order > 1 else (at, keys)
+
+
+def _count(docs: DataFrame, order: int) -> DataFrame:
+    """(w0, n) for all words, or (w0, w1, n) for longer n-grams, counted in each task before Spark adds them up."""
+    names = ["w0", "w1"][:order]
 
     def merged(grams: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
         grams, counts = np.concatenate(grams, 1), np.concatenate(counts)
@@ -81,14 +96,8 @@ def _count(docs: DataFrame, order: int, choose: Callable[[np.ndarray, np.ndarray
         grams, counts, held = [], [], 0
         for batch in batches:
             for _, texts in slices(batch, "text"):
-                tokens, before = token_keys(texts)
-                inside = np.ones(max(len(tokens) - order + 1, 0), bool)
-                for k in range(1, order):  # an n-gram never reaches into the next text
-                    starts = before[1:-1] - k
-                    inside[starts[(starts >= 0) & (starts < len(inside))]] = False
-                at = np.flatnonzero(inside)
-                at = at[choose(tokens, at)]
-                gram, count = merged([np.stack([tokens[at + k] for k in range(order)])], [np.ones(len(at))])
+                at, *keys = _grams(*token_keys(texts), order)
+                gram, count = merged([np.stack(keys)], [np.ones(len(at))])
                 grams.append(gram)
                 counts.append(count)
                 held += len(count)
@@ -106,75 +115,66 @@ def _count(docs: DataFrame, order: int, choose: Callable[[np.ndarray, np.ndarray
 
 
 class Model(NamedTuple):
-    """The automaton. ``fail`` has the log10 weight of each state's failure arc, ``arcs`` that of each n-gram."""
+    """What tasks hold: log10 weights by key. ``unseen`` is that of an unknown word, and others' are what they have more."""
 
     tokens: int
-    words: int
-    counts: Table
-    arcs: tuple[Table, Table]
-    fail: tuple[Table, Table]
-
-    def word(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.words + 1)))
-
-    def path(self, tokens: np.ndarray, before: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        """Log10 weight of each token after those before it. ``shares``: that of the word alone; 0 leaves it out.
-
-        The state after some words is their longest ending that the automaton knows, so
-        all steps of the path from left to right are looked up together.
-        """
-        place = np.arange(len(tokens)) - np.repeat(before[:-1], np.diff(before))
-        total, open_ = np.zeros(len(tokens)), np.ones(len(tokens), bool)
-        for order in (2, 1):
-            at = np.flatnonzero(open_ & (place >= order))
-            state = _joined(*(tokens[at - k] for k in range(order, 0, -1)))
-            weight = self.arcs[order - 1].find(_joined(state, tokens[at]))
-            found = ~np.isnan(weight)
-            total[at[found]] += weight[found]
-            open_[at[found]] = False
-            total[at[~found]] += np.nan_to_num(self.fail[order - 1].find(state[~found]))
-        total[open_] += shares[open_]
-        return total
+    unseen: float
+    base: Table
+    words: Table
+    arcs: Table
+    whole: bool  # whether these are all arcs
 
 
-def fit_model(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The automaton of the column ``text``, and the table (w0, n) of all word counts."""
-    counts = stored(_count(docs, 1, lambda tokens, at: at >= 0))
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+def _arcs(docs: DataFrame, order: int, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Arcs (key, n, chance, value) of one order, and the weight of their states' failure arcs (key, after).
+
+    ``lower`` has key, n and chance of all shorter n-grams in them.
+    """
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = _joined(*(batch[c].to_numpy().astype(np.uint64) for c in ("w0", "w1")))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key.astype(np.int64))], names=["w0", "w1", "n", "key"])
 
-    def often(counted: DataFrame, share: float, least: int) -> tuple[list[np.ndarray], np.ndarray]:
-        found = counted.where(F.col("n") >= max(least, share * tokens)).toPandas()
-        return [found[c].to_numpy(np.int64).astype(np.uint64) for c in found.columns[:-1]], found["n"].to_numpy(float)
+    often = _count(docs, order).where(F.col("n") >= LEAST_COUNT).mapInArrow(named, "w0 long, w1 long, n long, key long")
+    grams = stored(often.join(lower.select(F.col("key").alias("w1"), F.col("chance").alias("shorter")), "w1"))
+    states = grams.groupBy("w0").agg((F.sum("n") - DISCOUNT * F.count("*")).alias("taken"), F.sum("shorter").alias("shorter"))
+    states = states.join(lower.select(F.col("key").alias("w0"), F.col("n").alias("of")), "w0")
+    left, below = (F.greatest(1 - x, F.lit(1e-9)) for x in (F.col("taken") / F.col("of"), F.col("shorter")))
+    states = stored(states.select("w0", "of", F.log10(left / below).alias("after")))
+    chance = (F.col("n") - DISCOUNT) / F.col("of")
+    arcs = grams.join(states, "w0").select("key", "n", chance.alias("chance"), (F.log10(chance / F.col("shorter")) - F.col("after")).alias("value"))
+    return stored(arcs), states.select(F.col("w0").alias("key"), "after")
 
-    (keys,), n = often(counts, WORD_SHARE, 1)
-    known = Table.of(keys, n)
-    common = Table(known.keys[known.values >= ARC_SHARE * tokens], known.values[known.values >= ARC_SHARE * tokens])
-    empty = Table(np.zeros(0, np.uint64), np.zeros(0))
-    model = Model(tokens, words, known, (empty, empty), (empty, empty))
 
-    def weights(context: np.ndarray, of: np.ndarray, last: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[Table, Table]:
-        """Arcs and failure arcs of one order, from the counts of n-grams and contexts and the words' shorter probabilities."""
-        chance = (n - DISCOUNT) / of
-        states, first, state = np.unique(context, return_index=True, return_inverse=True)
-        left = 1 - np.bincount(state, chance, len(states))
-        below = np.maximum(1 - np.bincount(state, shorter, len(states)), 1e-9)
-        return Table.of(_joined(context, last), np.log10(chance)), Table(states, np.log10(np.maximum(left, 1e-9) / below))
+def fit_model(docs: DataFrame) -> tuple[Model, DataFrame]:
+    """The model of the column ``text``, and the table (key, n, base, value) of all its words and arcs; arcs have no base."""
+    counts = stored(_count(docs, 1))
+    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = tokens + 0.5 * (words + 1)
+    single = counts.select(F.col("w0").alias("key"), "n", ((F.col("n") + 0.5) / total).alias("chance"))
+    pairs, after_word = _arcs(docs, 2, single)
+    triples, after_pair = _arcs(docs, 3, pairs)
+
+    def whole(value: Column) -> Column:
+        return F.round(value * UNIT).cast("long")
 
-    (a, b), n = often(_count(docs, 2, lambda t, at: ~np.isnan(common.find(t[at]) + common.find(t[at + 1]))), ARC_SHARE, 2)
-    pairs = Table.of(_joined(a, b), n)
-    arcs, fail = weights(a, known.find(a), b, n, 10 ** model.word(known.find(b)))
-    model = model._replace(arcs=(arcs, empty), fail=(fail, empty))
+    base, after = F.log10(2 * F.col("n") + 1), F.coalesce("after", F.lit(0.0))
+    learned = single.join(after_word, "key", "left").select("key", "n", whole(base).alias("base"), whole(base + after).alias("value"))
+    none = F.lit(None).cast("long").alias("base")
+    learned = learned.union(pairs.join(after_pair, "key", "left").select("key", "n", none, whole(F.col("value") + after)))
+    learned = stored(learned.union(triples.select("key", "n", none, whole(F.col("value")))))
 
-    def both(t: np.ndarray, at: np.ndarray) -> np.ndarray:
-        return ~np.isnan(pairs.find(_joined(t[at], t[at + 1])) + pairs.find(_joined(t[at + 1], t[at + 2])))
+    def held(rows: DataFrame, least: float, *columns: str) -> list[Table]:
+        found = rows.where(F.col("n") >= least).select("key", *columns).toPandas()
+        return [Table.of(found["key"].to_numpy(np.int64).astype(np.uint64), found[c].to_numpy(float) / UNIT) for c in columns]
 
-    (a, b, c), n = often(_count(docs, 3, both), ARC_SHARE, 2)
-    context = _joined(a, b)
-    arcs3, fail3 = weights(context, pairs.find(context), c, n, 10 ** arcs.find(_joined(b, c)))
-    return model._replace(arcs=(arcs, arcs3), fail=(fail, fail3)), counts
+    tables = [*held(learned.where("base IS NOT NULL"), WORD_SHARE * tokens, "base", "value"),
+              *held(learned.where("base IS NULL"), ARC_SHARE * tokens, "value")]
+    return Model(tokens, float(np.log10(0.5 / total)), *tables, ARC_SHARE * tokens <= LEAST_COUNT), learned
 
 
-def score_texts(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, learned: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """For each row: doc_id, n_tokens, n_known, base_score (of the words alone) and score, both log10 probabilities.
 
     A null or empty text is an end alone, which has a score too; repeated rows get equal
@@ -186,33 +186,42 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, text: str = "t
         for batch in batches:
             for part, texts in slices(batch, "text"):
                 tokens, before = token_keys(texts)
-                found = model.counts.find(tokens)
-                rare = np.isnan(found)  # looked up later, so nothing for now
-                shares = np.where(rare, 0, model.word(np.nan_to_num(found)))
                 doc = np.repeat(np.arange(len(texts)), np.diff(before))
-                sums = [np.bincount(doc, x, len(texts)) for x in (shares, model.path(tokens, before, shares))]
-                cuts = np.concatenate([[0], np.cumsum(rare)])[before].astype(np.int32)
+                base = model.base.find(tokens)
+                rare = np.isnan(base)  # looked up later, so nothing for now
+                often = np.bincount(doc, ~rare, len(texts)).astype(np.int64)
+                sums = [np.bincount(doc, model.unseen + np.nan_to_num(x), len(texts)) for x in (base, model.words.find(tokens))]
+                later, owner = [tokens[rare]], [doc[rare]]
+                for order in (2, 3):
+                    at, *keys = _grams(tokens, before, order)
+                    key = _joined(*keys)
+                    value = model.arcs.find(key)
+                    sums[1] += np.bincount(doc[at], np.nan_to_num(value), len(texts))
+                    if not model.whole:
+                        later.append(key[np.isnan(value)])
+                        owner.append(doc[at[np.isnan(value)]])
+                later, owner = np.concatenate(later), np.concatenate(owner)
+                later = later[np.argsort(owner, kind="stable")]
+                cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row + np.arange(len(texts))), part["doc_id"], pa.array(np.diff(before)),
-                    pa.array(np.diff(before) - np.diff(cuts)), *map(pa.array, sums),
-                    pa.ListArray.from_arrays(pa.array(cuts), pa.array(tokens[rare].astype(np.int64))),
-                ], names=["row", "doc_id", "n_tokens", "n_often", "base", "path", "rare"])
+                    pa.array(row + np.arange(len(texts))), part["doc_id"], pa.array(np.diff(before)), pa.array(often),
+                    *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(cuts), pa.array(later.astype(np.int64))),
+                ], names=["row", "doc_id", "n_tokens", "n_often", "base", "path", "later"])
                 row += len(texts)
 
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    read = stored(docs.mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_often long, base double, path double, rare array<long>"))
-    rare = read.select("row", F.explode("rare").alias("w0")).join(counts, "w0", "left")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.groupBy("row").agg(F.sum(F.log10((n + 0.5) / (model.tokens + 0.5 * (model.words + 1)))).alias("more"), F.count("n").alias("n_rare"))
-    whole = read.drop("rare").join(rare, "row", "left")
-    more, n_rare = F.coalesce("more", F.lit(0.0)), F.coalesce("n_rare", F.lit(0))
+    read = stored(docs.mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_often long, base double, path double, later array<long>"))
+    found = read.select("row", F.explode("later").alias("key")).join(learned.select("key", F.col("base").alias("more_base"), "value"), "key")
+    found = found.groupBy("row").agg(F.sum("more_base").alias("more_base"), F.sum("value").alias("more"), F.count("more_base").alias("n_rare"))
+    whole = read.drop("later").join(found, "row", "left")
+    more_base, more, n_rare = (F.coalesce(c, F.lit(0)) for c in ("more_base", "more", "n_rare"))
     return whole.select("doc_id", "n_tokens", (F.col("n_often") + n_rare).alias("n_known"),
-                        (F.col("base") + more).alias("base_score"), (F.col("path") + more).alias("score"))
+                        (F.col("base") + more_base / UNIT).alias("base_score"), (F.col("path") + more / UNIT).alias("score"))
 
 
 def language_model_report(docs: DataFrame) -> DataFrame:
     """Scores of all documents by a model of four fifths of them."""
-    model, counts = fit_model(docs.where(~held_out(1, 5)))
-    return score_texts(docs, model, counts).select(
+    model, learned = fit_model(docs.where(~held_out(1, 5)))
+    return score_texts(docs, model, learned).select(
         "doc_id", held_out(1, 5).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -170,6 +170,33 @@ def test_automaton_learns_what_follows_what(spark):
     assert scores[0].base_score == pytest.approx(scores[40].base_score) and scores[0].score > scores[40].score + 2
 
 
+def test_all_pairs_and_triples_count_whatever_tasks_hold(spark, monkeypatch):
+    texts = made_up(60, 12) + ["red fox runs home", "a red fox runs", None]
+    docs, own = table(spark, texts), [[*(t or "").translate(LOWER).split(), None] for t in texts]
+    count = Counter(tuple(w[k:k + n]) for w in own for n in (1, 2, 3) for k in range(len(w) - n + 1))
+    total = sum(n for g, n in count.items() if len(g) == 1)
+    total += 0.5 * (sum(len(g) == 1 for g in count) + 1)
+    arcs = defaultdict(list)
+    for gram, n in count.items():
+        if len(gram) > 1 and n > 1:
+            arcs[gram[:-1]].append(gram)
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (count[gram] + 0.5) / total
+        state = gram[:-1]
+        if count[gram] > 1:
+            return (count[gram] - 0.75) / count[state]
+        left, below = (max(1 - sum(map(chance, x)), 1e-9) for x in (arcs[state], [g[1:] for g in arcs[state]]))
+        return left / below * chance(gram[1:])
+
+    for share in (language_model.ARC_SHARE, 0.005, 1):  # tasks hold all, some or none of the arcs
+        monkeypatch.setattr(language_model, "ARC_SHARE", share)
+        scores = {r.doc_id: r.score for r in language_model.score_texts(docs, *language_model.fit_model(docs)).collect()}
+        for i, w in enumerate(own):
+            assert scores[i] == pytest.approx(sum(math.log10(chance(tuple(w[max(k - 2, 0):k + 1]))) for k in range(len(w))))
+
+
 @pytest.mark.parametrize("name, report", [("quality", quality.quality_report), ("toxic", toxicity.toxicity_report)])
 def test_classifiers_hold_on_unseen_documents(spark, data_dir, name, report):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
