@@ -68,6 +68,23 @@ class Table(NamedTuple):
         return np.where(self.keys[at] == wanted, self.values[at], np.nan)
 
 
+class Sieve(NamedTuple):
+    """One bit for many keys each: lets all keys of a table pass, and few others unless the table is very large."""
+
+    bits: np.ndarray
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> Sieve:
+        bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 39) & 63 AS int))")
+        found = keys.groupBy(F.shiftrightunsigned("key", 45).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+        bits = np.zeros(1 << 19, np.uint64)
+        bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint64)
+        return cls(bits)
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        return self.bits[keys >> np.uint64(45)] >> (keys >> np.uint64(39) & np.uint64(63)) & np.uint64(1) > 0
+
+
 def _grams(tokens: np.ndarray, before: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
     """Where n-grams begin, and the keys of all but their last and of all but their first word; for single words their keys."""
     inside = np.ones(max(len(tokens) - order + 1, 0), bool)
@@ -80,8 +97,11 @@ def _grams(tokens: np.ndarray, before: np.ndarray, order: int) -> tuple[np.ndarr
     return (at, keys[at], keys[at + 1]) if order > 1 else (at, keys)
 
 
-def _count(docs: DataFrame, order: int) -> DataFrame:
-    """(w0, n) for all words, or (w0, w1, n) for longer n-grams, counted in each task before Spark adds them up."""
+def _count(docs: DataFrame, order: int, sieve: Sieve | None = None) -> DataFrame:
+    """(w0, n) for all words, or (w0, w1, n) for longer n-grams, counted in each task before Spark adds them up.
+
+    ``sieve`` leaves out n-grams that hold a shorter one too rare to be an arc, as they are no less rare.
+    """
     names = ["w0", "w1"][:order]
 
     def merged(grams: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +117,9 @@ def _count(docs: DataFrame, order: int) -> DataFrame:
         for batch in batches:
             for _, texts in slices(batch, "text"):
                 at, *keys = _grams(*token_keys(texts), order)
+                if sieve:
+                    kept = sieve.passes(keys[0]) & sieve.passes(keys[1])
+                    at, keys = at[kept], [k[kept] for k in keys]
                 gram, count = merged([np.stack(keys)], [np.ones(len(at))])
                 grams.append(gram)
                 counts.append(count)
@@ -122,10 +145,10 @@ class Model(NamedTuple):
     base: Table
     words: Table
     arcs: Table
-    whole: bool  # whether these are all arcs
+    sieve: Sieve  # of all other arcs
 
 
-def _arcs(docs: DataFrame, order: int, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _arcs(docs: DataFrame, order: int, lower: DataFrame, sieve: Sieve | None = None) -> tuple[DataFrame, DataFrame]:
     """Arcs (key, n, chance, value) of one order, and the weight of their states' failure arcs (key, after).
 
     ``lower`` has key, n and chance of all shorter n-grams in them.
@@ -136,7 +159,7 @@ def _arcs(docs: DataFrame, order: int, lower: DataFrame) -> tuple[DataFrame, Dat
             key = _joined(*(batch[c].to_numpy().astype(np.uint64) for c in ("w0", "w1")))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key.astype(np.int64))], names=["w0", "w1", "n", "key"])
 
-    often = _count(docs, order).where(F.col("n") >= LEAST_COUNT).mapInArrow(named, "w0 long, w1 long, n long, key long")
+    often = _count(docs, order, sieve).where(F.col("n") >= LEAST_COUNT).mapInArrow(named, "w0 long, w1 long, n long, key long")
     grams = stored(often.join(lower.select(F.col("key").alias("w1"), F.col("chance").alias("shorter")), "w1"))
     states = grams.groupBy("w0").agg((F.sum("n") - DISCOUNT * F.count("*")).alias("taken"), F.sum("shorter").alias("shorter"))
     states = states.join(lower.select(F.col("key").alias("w0"), F.col("n").alias("of")), "w0")
@@ -154,7 +177,7 @@ def fit_model(docs: DataFrame) -> tuple[Model, DataFrame]:
     total = tokens + 0.5 * (words + 1)
     single = counts.select(F.col("w0").alias("key"), "n", ((F.col("n") + 0.5) / total).alias("chance"))
     pairs, after_word = _arcs(docs, 2, single)
-    triples, after_pair = _arcs(docs, 3, pairs)
+    triples, after_pair = _arcs(docs, 3, pairs, Sieve.of(pairs))
 
     def whole(value: Column) -> Column:
         return F.round(value * UNIT).cast("long")
@@ -171,7 +194,7 @@ def fit_model(docs: DataFrame) -> tuple[Model, DataFrame]:
 
     tables = [*held(learned.where("base IS NOT NULL"), WORD_SHARE * tokens, "base", "value"),
               *held(learned.where("base IS NULL"), ARC_SHARE * tokens, "value")]
-    return Model(tokens, float(np.log10(0.5 / total)), *tables, ARC_SHARE * tokens <= LEAST_COUNT), learned
+    return Model(tokens, float(np.log10(0.5 / total)), *tables, Sieve.of(learned.where("base IS NULL").where(F.col("n") < ARC_SHARE * tokens))), learned
 
 
 def score_texts(docs: DataFrame, model: Model, learned: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -197,9 +220,9 @@ def score_texts(docs: DataFrame, model: Model, learned: DataFrame, text: str = "
                     key = _joined(*keys)
                     value = model.arcs.find(key)
                     sums[1] += np.bincount(doc[at], np.nan_to_num(value), len(texts))
-                    if not model.whole:
-                        later.append(key[np.isnan(value)])
-                        owner.append(doc[at[np.isnan(value)]])
+                    missing = np.isnan(value) & model.sieve.passes(key)
+                    later.append(key[missing])
+                    owner.append(doc[at[missing]])
                 later, owner = np.concatenate(later), np.concatenate(owner)
                 later = later[np.argsort(owner, kind="stable")]
                 cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))]).astype(np.int32)
