@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pipecast.session import storage_root
 
-from . import decontaminate, exact_dedup, jaccard, language_model, licenses, packing, quality, repeats, token_files, toxicity
+from . import decontaminate, exact_dedup, jaccard, language_model, licenses, neighbours, packing, quality, repeats, token_files, toxicity, vector_codes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier ones already have, word for word."""
     return repeats.repeats_report(_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings as codes of a few bytes each, with what is lost by that."""
+    return vector_codes.compression_report(_table(spark, folder, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
