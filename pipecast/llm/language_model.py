@@ -1,19 +1,25 @@
-"""Score texts with a backoff automaton of word n-grams.
-
-Its states are the contexts of up to two words that occur often enough; arcs carry the
-log-probability of a next word. Where a state has no arc for a word, its failure arc leads
-to the shorter context, at the price of the probability left over there. A text's score is
-the sum along its path. The last resort is a word's smoothed share of all tokens.
-
-Every pair and triple of words that occurs twice becomes an arc. What an arc saves against the
-way around it is stored as its value, so a score is also the sum of the values of all n-grams in
-a text. Tasks hold those with a stated share of all training tokens, which are a bounded number
-whatever the corpus. All others stay in a table, which is joined with the rest of each text's n-grams.
+"""Score texts with a backoff automaton of word n-grams, learned from all of a corpus.
+
+Its states are the contexts of up to two words that occur in the texts learned from. A state has an
+arc for every word that ever follows there; it carries the log-probability of that word and leads to
+the longest context that then holds. For any other word the failure arc leads to the context without
+its first word, at the price of the probability left over there. A text's score is the sum along its
+path, which is read from left to right and carries nothing but its state. The last resort is a word's
+smoothed share of all tokens.
+
+Probabilities are smoothed by the next shorter context: a context seen c times trusts its own counts
+as much as c / (c + PRIOR), and the shorter one for the rest. So counts of n-grams are all there is to learn.
+
+The automaton of a large corpus fits into no task, but few of its arcs can be reached from one block of
+texts. Each block sends every different n-gram that it has once, with its count, to the task that adds up
+the counts of such n-grams. That answers with the totals in the order asked, so answers need no keys.
+From them the block builds its own part of the automaton and runs its texts through.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +29,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .quality import held_out
-from .texts import NOT_SPACE, Texts, hash_spans, mix, slices, stored
-
-WORD_SHARE = 2e-7  # of all tokens: at most five million words are held by tasks
-ARC_SHARE = 1e-6  # at most a million arcs of each order are held by tasks
-LEAST_COUNT = 2  # of a pair or triple that becomes an arc
-DISCOUNT = 0.75
-HELD_COUNTS = 1_000_000
-UNIT = 2.0 ** 32  # stored values are whole numbers, whose sum is the same in any order
+from .texts import NOT_SPACE, Texts, hash_spans, mix, ranges, slices, stored, stored_result
+
+PRIOR = 4.0
+BLOCK_TOKENS = 1_500_000  # of texts whose part of the automaton one task holds; a longer text is a block of its own
+SHARE_KEYS = 6_000_000  # n-grams whose counts one task adds up
+SPARE_BITS = 24  # one in 2^24 n-grams shares its key with another; single words have keys of 64 bits
+STRETCH = 256  # tokens of a text that are read one after another, side by side with other stretches
 END = np.uint64(0x454E44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -42,209 +47,233 @@ def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hash_spans(texts.data, starts, ends), before[1:], END), before + np.arange(len(before))
 
 
-def _joined(*keys: np.ndarray) -> np.ndarray:
-    total = keys[0]
-    for key in keys[1:]:
-        total = mix(total * _STEP + key)
-    return total
-
-
-class Table(NamedTuple):
-    """Numbers by sorted key."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, keys: np.ndarray, values: np.ndarray) -> Table:
-        order = np.argsort(keys)
-        return cls(keys[order], values[order])
-
-    def find(self, wanted: np.ndarray) -> np.ndarray:
-        """The value of each key, or nan."""
-        if not len(self.keys):
-            return np.full(len(wanted), np.nan)
-        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
-        return np.where(self.keys[at] == wanted, self.values[at], np.nan)
-
-
-class Sieve(NamedTuple):
-    """One bit for many keys each: lets all keys of a table pass, and few others unless the table is very large."""
-
-    bits: np.ndarray
-
-    @classmethod
-    def of(cls, keys: DataFrame) -> Sieve:
-        bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(key, 39) & 63 AS int))")
-        found = keys.groupBy(F.shiftrightunsigned("key", 45).alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
-        bits = np.zeros(1 << 19, np.uint64)
-        bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint64)
-        return cls(bits)
-
-    def passes(self, keys: np.ndarray) -> np.ndarray:
-        return self.bits[keys >> np.uint64(45)] >> (keys >> np.uint64(39) & np.uint64(63)) & np.uint64(1) > 0
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers without a sign, compressed byte by byte of equal rank; leading zeros take no room."""
+    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T
+    used = int(max(1, np.flatnonzero(planes.any(1)).max(initial=0) + 1))
+    return bytes([used]) + pa.compress(planes[:used].tobytes(), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, size: int) -> np.ndarray:
+    planes = np.zeros((size, 8), np.uint8)
+    raw = pa.decompress(data[1:], data[0] * size, "zstd", asbytes=True)
+    planes[:, :data[0]] = np.frombuffer(raw, np.uint8).reshape(data[0], size).T
+    return planes.view("<u8").ravel()
+
+
+class Grams(NamedTuple):
+    """Different n-grams of a block as sorted numbers, and the number of the one at each place."""
+
+    numbers: np.ndarray
+    of: np.ndarray
+
+
+class Block:
+    """Texts of one block: the keys of their words, the tokens as numbers of these, the size of each text, and whether to learn from it."""
+
+    def __init__(self, words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, learns: np.ndarray) -> None:
+        self.words, self.tokens, self.sizes, self.learns = words, tokens, sizes, learns
+        self.learned = np.repeat(learns, sizes)
+
+    @cached_property
+    def longer(self) -> tuple[Grams, Grams]:
+        """Pairs, as first word times the number of words plus second; and triples, as pair times that plus third. Places across texts hold -1."""
+        many, ends = len(self.words), np.cumsum(self.sizes)
+        pairs = self.tokens[:-1] * many + self.tokens[1:]
+        pairs[ends[:-1] - 1] = -1
+        pairs = Grams(*np.unique(pairs, return_inverse=True))
+        triples = pairs.of[:-1] * many + self.tokens[2:]
+        triples[(pairs.numbers[pairs.of[:-1]] < 0) | (pairs.numbers[pairs.of[1:]] < 0)] = -1
+        return pairs, Grams(*np.unique(triples, return_inverse=True))
+
+    def keys(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of all pairs and triples, and where that of each one is."""
+        (pairs, _), (triples, _), many = *self.longer, len(self.words)
+        hashes = mix(self.words[pairs // many] * _STEP + self.words[pairs % many])
+        more = mix(hashes[triples // many] * _STEP + self.words[triples % many])
+        return np.unique(np.concatenate([hashes, more]) >> np.uint64(64 - bits), return_inverse=True)
+
+    def counts(self, at: np.ndarray) -> np.ndarray:
+        """How often each key of ``keys`` occurs in texts to learn from."""
+        pairs, triples = self.longer
+        learned = [np.bincount(g.of, self.learned[:len(g.of)], len(g.numbers)) * (g.numbers >= 0) for g in (pairs, triples)]
+        return np.bincount(at, np.concatenate(learned)).astype(np.int64)
+
+
+def _blocks(docs: DataFrame) -> DataFrame:
+    """Texts of (doc_id, text, learns) in blocks of tokens, as small as they can be stored."""
+
+    def rows(ids: list, learns: list, keys: list, sizes: list) -> pa.RecordBatch:
+        rows.number += 1
+        sizes, keys = np.concatenate(sizes), np.concatenate(keys)
+        words, tokens, count = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.argsort(-count, kind="stable")  # frequent words get small numbers
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        ids, known = (pa.concat_arrays(x) for x in (ids, learns))
+        cuts = pa.array([0, len(ids)], pa.int32())
+        return pa.RecordBatch.from_arrays([
+            pa.array([TaskContext.get().partitionId() << 36 | rows.number]), pa.ListArray.from_arrays(cuts, ids), pa.ListArray.from_arrays(cuts, known),
+            pa.array([pack(sizes)]), pa.array([len(words)]), pa.array([words[order].tobytes()]), pa.array([len(tokens)]), pa.array([pack(rank[tokens])]),
+        ], names=["block", "doc_ids", "learns", "sizes", "n_words", "words", "n_tokens", "tokens"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows.number, held, size = 0, ([], [], [], []), 0
+        for batch in batches:
+            for part, texts in slices(batch, "text"):
+                keys, before = token_keys(texts)
+                if size and size + len(keys) > BLOCK_TOKENS:
+                    yield rows(*held)
+                    held, size = ([], [], [], []), 0
+                for column, value in zip(held, (part["doc_id"], part["learns"], keys, np.diff(before))):
+                    column.append(value)
+                size += len(keys)
+        if size:
+            yield rows(*held)
 
-def _grams(tokens: np.ndarray, before: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
-    """Where n-grams begin, and the keys of all but their last and of all but their first word; for single words their keys."""
-    inside = np.ones(max(len(tokens) - order + 1, 0), bool)
-    for k in range(1, order):  # an n-gram never reaches into the next text
-        starts = before[1:-1] - k
-        inside[starts[(starts >= 0) & (starts < len(inside))]] = False
-    at, keys = np.flatnonzero(inside), tokens
-    for _ in range(order - 2):
-        keys = _joined(keys[:-1], keys[1:])
-    return (at, keys[at], keys[at + 1]) if order > 1 else (at, keys)
-
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"block long, doc_ids array<{kind}>, learns array<boolean>, sizes binary, n_words long, words binary, n_tokens long, tokens binary")
 
-def _count(docs: DataFrame, order: int, sieve: Sieve | None = None) -> DataFrame:
-    """(w0, n) for all words, or (w0, w1, n) for longer n-grams, counted in each task before Spark adds them up.
 
-    ``sieve`` leaves out n-grams that hold a shorter one too rare to be an arc, as they are no less rare.
-    """
-    names = ["w0", "w1"][:order]
+def _read(row: dict) -> Block:
+    learns = np.array(row["learns"], bool)
+    return Block(np.frombuffer(row["words"], np.uint64), unpack(row["tokens"], row["n_tokens"]).astype(np.int64),
+                 unpack(row["sizes"], len(learns)).astype(np.int64), learns)
 
-    def merged(grams: list, counts: list) -> tuple[np.ndarray, np.ndarray]:
-        grams, counts = np.concatenate(grams, 1), np.concatenate(counts)
-        _, first, of = np.unique(_joined(*grams), return_index=True, return_inverse=True)
-        return grams[:, first], np.bincount(of, counts, len(first)).astype(np.int64)
 
-    def rows(grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*(pa.array(g.astype(np.int64)) for g in grams), pa.array(counts)], names=[*names, "n"])
+def _asked(blocks: DataFrame, bits: int, shares: int) -> DataFrame:
+    """What each block has of each share of the n-grams: sorted keys and counts. Words are one kind, longer n-grams the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts, held = [], [], 0
         for batch in batches:
-            for _, texts in slices(batch, "text"):
-                at, *keys = _grams(*token_keys(texts), order)
-                if sieve:
-                    kept = sieve.passes(keys[0]) & sieve.passes(keys[1])
-                    at, keys = at[kept], [k[kept] for k in keys]
-                gram, count = merged([np.stack(keys)], [np.ones(len(at))])
-                grams.append(gram)
-                counts.append(count)
-                held += len(count)
-                if held > HELD_COUNTS:
-                    gram, count = merged(grams, counts)
-                    grams, counts, held = [gram], [count], len(count)
-                    if held > HELD_COUNTS / 2:
-                        yield rows(gram, count)
-                        grams, counts, held = [], [], 0
-        if held:
-            yield rows(*merged(grams, counts))
-
-    made = docs.select("text").mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"]))
-    return made.groupBy(*names).agg(F.sum("n").alias("n"))
-
-
-class Model(NamedTuple):
-    """What tasks hold: log10 weights by key. ``unseen`` is that of an unknown word, and others' are what they have more."""
-
-    tokens: int
-    unseen: float
-    base: Table
-    words: Table
-    arcs: Table
-    sieve: Sieve  # of all other arcs
-
-
-def _arcs(docs: DataFrame, order: int, lower: DataFrame, sieve: Sieve | None = None) -> tuple[DataFrame, DataFrame]:
-    """Arcs (key, n, chance, value) of one order, and the weight of their states' failure arcs (key, after).
-
-    ``lower`` has key, n and chance of all shorter n-grams in them.
+            for row in batch.to_pylist():
+                block = _read(row)
+                keys, at = block.keys(bits)
+                order = np.argsort(block.words)
+                single = np.bincount(block.tokens, block.learned, len(order)).astype(np.int64)[order]
+                for kind, keys, counts, width in ((1, block.words[order], single, 64), (2, keys, block.counts(at), bits)):
+                    share = ((keys >> np.uint64(max(width - 32, 0))) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+                    cuts = np.append(np.flatnonzero(np.append(True, share[1:] != share[:-1])), len(share)) if len(share) else [0]
+                    parts = list(zip(cuts[:-1], cuts[1:]))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([kind] * len(parts), pa.int32()), pa.array([int(share[a]) for a, _ in parts], pa.int64()),
+                        pa.array([row["block"]] * len(parts), pa.int64()), pa.array([int(b - a) for a, b in parts], pa.int64()),
+                        pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
+                        pa.array([pack(counts[a:b]) for a, b in parts], pa.binary()),
+                    ], names=["kind", "share", "block", "size", "keys", "counts"])
+
+    return blocks.select("block", "learns", "sizes", "words", "n_tokens", "tokens").mapInArrow(
+        run, "kind int, share long, block long, size long, keys binary, counts binary")
+
+
+def _totals(asked: pa.Table) -> pa.Table:
+    """For one share of the n-grams: the total counts, for each block in its own order, and with the first how many different ones were learned, and how many in all."""
+    sizes = asked["size"].to_pylist()
+    keys = np.concatenate([np.cumsum(unpack(k, n), dtype=np.uint64) for k, n in zip(asked["keys"].to_pylist(), sizes)])
+    counts = np.concatenate([unpack(c, n) for c, n in zip(asked["counts"].to_pylist(), sizes)])
+    _, of = np.unique(keys, return_inverse=True)
+    totals = np.bincount(of, counts).astype(np.int64)
+    parts, others = np.split(totals[of], np.cumsum(sizes)[:-1]), [0] * (len(sizes) - 1)
+    return pa.table({"kind": asked["kind"], "share": asked["share"], "block": asked["block"], "size": asked["size"], "totals": pa.array(map(pack, parts), pa.binary()),
+                     "n_learned": [int((totals > 0).sum()), *others], "n_tokens": [int(totals.sum()), *others]})
+
+
+class Automaton:
+    """The states and arcs that a block can reach. State 0 is the empty context; words and then pairs follow, in their order."""
+
+    def __init__(self, block: Block, words: np.ndarray, longer: np.ndarray, total: float) -> None:
+        (pairs, _), (triples, _), self.many = *block.longer, len(words)
+        count2, count3 = longer[:len(pairs)], longer[len(pairs):]
+        first, second, pair = pairs // self.many, pairs % self.many, triples // self.many
+        self.base = np.log10((words + 0.5) / total)
+        chance2 = (count2 + PRIOR * (words[second] + 0.5) / total) / (words[first] + PRIOR)
+        below = np.searchsorted(pairs, second[pair] * self.many + triples % self.many)
+        below = np.minimum(below, max(len(pairs) - 1, 0))
+        chance3 = (count3 + PRIOR * chance2[below]) / (count2[pair] + PRIOR)
+        # Arcs from each state, sorted by state and word, with where they lead.
+        seen2, seen3 = (np.flatnonzero((c > 0) & (g >= 0)) for c, g in ((count2, pairs), (count3, triples)))
+        self.arcs = np.concatenate([pairs[seen2] + self.many, (1 + self.many + pair[seen3]) * self.many + triples[seen3] % self.many])
+        self.weights = np.log10(np.concatenate([chance2[seen2], chance3[seen3]]))
+        self.leads = np.concatenate([1 + self.many + seen2, 1 + self.many + below[seen3]])
+        self.enter = np.where(words > 0, 1 + np.arange(self.many), 0)  # from the empty context
+        self.fail = np.concatenate([[0], np.zeros(self.many, np.int64), np.where(words[second] > 0, 1 + second, 0)])
+        self.price = np.log10(PRIOR / (np.concatenate([[0], words, count2]) + PRIOR))
+
+    def step(self, states: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each state goes with a word, and the log-probability of that."""
+        gained, live, states = np.zeros(len(states)), np.arange(len(states)), states.copy()
+        while len(live):
+            root = states[live] == 0
+            done = live[root]
+            gained[done] += self.base[words[done]]
+            states[done] = self.enter[words[done]]
+            live = live[~root]
+            wanted = states[live] * self.many + words[live]
+            at = np.minimum(np.searchsorted(self.arcs, wanted), max(len(self.arcs) - 1, 0))
+            found = self.arcs[at] == wanted if len(self.arcs) else np.zeros(len(live), bool)
+            gained[live[found]] += self.weights[at[found]]
+            states[live[found]] = self.leads[at[found]]
+            live = live[~found]
+            gained[live] += self.price[states[live]]
+            states[live] = self.fail[states[live]]
+        return states, gained
+
+    def read(self, block: Block) -> np.ndarray:
+        """The log-probability of each text. Long texts are read in stretches; each begins two words early, as no state knows more."""
+        ends = np.cumsum(block.sizes)
+        parts = -(-block.sizes // STRETCH)
+        text = np.repeat(np.arange(len(parts)), parts)
+        start = (ends - block.sizes)[text] + ranges(np.zeros(len(parts), np.int64), parts) * STRETCH
+        stop, at = np.minimum(start + STRETCH, ends[text]), np.maximum(start - 2, (ends - block.sizes)[text])
+        states, sums, live = np.zeros(len(text), np.int64), np.zeros(len(text)), np.arange(len(text))
+        while len(live):
+            states[live], gained = self.step(states[live], block.tokens[at[live]])
+            sums[live] += np.where(at[live] >= start[live], gained, 0)
+            at[live] += 1
+            live = live[at[live] < stop[live]]
+        return np.bincount(text, sums, len(parts))
+
+
+def _scored(block: pa.Table, totals: pa.Table, bits: int, tokens: int, total: float) -> pa.Table:
+    """All texts of one block, scored with the totals of the n-grams it has."""
+    row = block.to_pylist()[0]
+    own, found = _read(row), totals.sort_by([("kind", "ascending"), ("share", "ascending")]).to_pylist()
+    single, longer = (np.concatenate([np.zeros(0, np.int64), *(unpack(r["totals"], r["size"]).astype(np.int64) for r in found if r["kind"] == kind)]) for kind in (1, 2))
+    words = np.empty(len(single), np.int64)
+    words[np.argsort(own.words)] = single
+    automaton = Automaton(own, words, longer[own.keys(bits)[1]], total)
+    text = np.repeat(np.arange(len(own.sizes)), own.sizes)
+    known, base = (np.bincount(text, x[own.tokens], len(own.sizes)) for x in (words > 0, automaton.base))
+    return pa.table({"doc_id": pa.array(row["doc_ids"], block.schema.field("doc_ids").type.value_type), "n_tokens": own.sizes, "n_known": known.astype(np.int64),
+                     "train_tokens": np.full(len(own.sizes), tokens), "base_score": base, "score": automaton.read(own)})
+
+
+def score_texts(docs: DataFrame, learns: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """For each row: doc_id, n_tokens, n_known, train_tokens, base_score (of the words alone) and score, both log10 probabilities.
+
+    The model learns from the rows where ``learns`` holds. Tokens are runs of anything but white space, A to Z
+    as small letters, and one end for each text. A null or empty text is an end alone, which has a
+    score too; repeated rows are learned each time and get equal scores. Without rows to learn from all words are equally
+    unknown. Other columns are left out.
     """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
 
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = _joined(*(batch[c].to_numpy().astype(np.uint64) for c in ("w0", "w1")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key.astype(np.int64))], names=["w0", "w1", "n", "key"])
-
-    often = _count(docs, order, sieve).where(F.col("n") >= LEAST_COUNT).mapInArrow(named, "w0 long, w1 long, n long, key long")
-    grams = stored(often.join(lower.select(F.col("key").alias("w1"), F.col("chance").alias("shorter")), "w1"))
-    states = grams.groupBy("w0").agg((F.sum("n") - DISCOUNT * F.count("*")).alias("taken"), F.sum("shorter").alias("shorter"))
-    states = states.join(lower.select(F.col("key").alias("w0"), F.col("n").alias("of")), "w0")
-    left, below = (F.greatest(1 - x, F.lit(1e-9)) for x in (F.col("taken") / F.col("of"), F.col("shorter")))
-    states = stored(states.select("w0", "of", F.log10(left / below).alias("after")))
-    chance = (F.col("n") - DISCOUNT) / F.col("of")
-    arcs = grams.join(states, "w0").select("key", "n", chance.alias("chance"), (F.log10(chance / F.col("shorter")) - F.col("after")).alias("value"))
-    return stored(arcs), states.select(F.col("w0").alias("key"), "after")
-
-
-def fit_model(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of the column ``text``, and the table (key, n, base, value) of all its words and arcs; arcs have no base."""
-    counts = stored(_count(docs, 1))
-    tokens, words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    total = tokens + 0.5 * (words + 1)
-    single = counts.select(F.col("w0").alias("key"), "n", ((F.col("n") + 0.5) / total).alias("chance"))
-    pairs, after_word = _arcs(docs, 2, single)
-    triples, after_pair = _arcs(docs, 3, pairs, Sieve.of(pairs))
-
-    def whole(value: Column) -> Column:
-        return F.round(value * UNIT).cast("long")
-
-    base, after = F.log10(2 * F.col("n") + 1), F.coalesce("after", F.lit(0.0))
-    learned = single.join(after_word, "key", "left").select("key", "n", whole(base).alias("base"), whole(base + after).alias("value"))
-    none = F.lit(None).cast("long").alias("base")
-    learned = learned.union(pairs.join(after_pair, "key", "left").select("key", "n", none, whole(F.col("value") + after)))
-    learned = stored(learned.union(triples.select("key", "n", none, whole(F.col("value")))))
-
-    def held(rows: DataFrame, least: float, *columns: str) -> list[Table]:
-        found = rows.where(F.col("n") >= least).select("key", *columns).toPandas()
-        return [Table.of(found["key"].to_numpy(np.int64).astype(np.uint64), found[c].to_numpy(float) / UNIT) for c in columns]
-
-    tables = [*held(learned.where("base IS NOT NULL"), WORD_SHARE * tokens, "base", "value"),
-              *held(learned.where("base IS NULL"), ARC_SHARE * tokens, "value")]
-    return Model(tokens, float(np.log10(0.5 / total)), *tables, Sieve.of(learned.where("base IS NULL").where(F.col("n") < ARC_SHARE * tokens))), learned
-
-
-def score_texts(docs: DataFrame, model: Model, learned: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """For each row: doc_id, n_tokens, n_known, base_score (of the words alone) and score, both log10 probabilities.
-
-    A null or empty text is an end alone, which has a score too; repeated rows get equal
-    ones. Other columns are left out.
-    """
+    def make() -> DataFrame:
+        blocks = stored(_blocks(docs))
+        size = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+        bits, shares = min(64, size.bit_length() + SPARE_BITS), 1 + 2 * size // SHARE_KEYS
+        totals = stored(_asked(blocks, bits, shares).groupBy("kind", "share").applyInArrow(
+            _totals, "kind int, share long, block long, size long, totals binary, n_learned long, n_tokens long"))
+        words, tokens = totals.where("kind = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_learned", "n_tokens"))).first()
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        return blocks.groupBy("block").cogroup(totals.drop("n_learned", "n_tokens").groupBy("block")).applyInArrow(
+            lambda block, found: _scored(block, found, bits, tokens, tokens + 0.5 * (words + 1)),
+            f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            for part, texts in slices(batch, "text"):
-                tokens, before = token_keys(texts)
-                doc = np.repeat(np.arange(len(texts)), np.diff(before))
-                base = model.base.find(tokens)
-                rare = np.isnan(base)  # looked up later, so nothing for now
-                often = np.bincount(doc, ~rare, len(texts)).astype(np.int64)
-                sums = [np.bincount(doc, model.unseen + np.nan_to_num(x), len(texts)) for x in (base, model.words.find(tokens))]
-                later, owner = [tokens[rare]], [doc[rare]]
-                for order in (2, 3):
-                    at, *keys = _grams(tokens, before, order)
-                    key = _joined(*keys)
-                    value = model.arcs.find(key)
-                    sums[1] += np.bincount(doc[at], np.nan_to_num(value), len(texts))
-                    missing = np.isnan(value) & model.sieve.passes(key)
-                    later.append(key[missing])
-                    owner.append(doc[at[missing]])
-                later, owner = np.concatenate(later), np.concatenate(owner)
-                later = later[np.argsort(owner, kind="stable")]
-                cuts = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(texts)))]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row + np.arange(len(texts))), part["doc_id"], pa.array(np.diff(before)), pa.array(often),
-                    *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(cuts), pa.array(later.astype(np.int64))),
-                ], names=["row", "doc_id", "n_tokens", "n_often", "base", "path", "later"])
-                row += len(texts)
-
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    read = stored(docs.mapInArrow(run, f"row long, doc_id {kind}, n_tokens long, n_often long, base double, path double, later array<long>"))
-    found = read.select("row", F.explode("later").alias("key")).join(learned.select("key", F.col("base").alias("more_base"), "value"), "key")
-    found = found.groupBy("row").agg(F.sum("more_base").alias("more_base"), F.sum("value").alias("more"), F.count("more_base").alias("n_rare"))
-    whole = read.drop("later").join(found, "row", "left")
-    more_base, more, n_rare = (F.coalesce(c, F.lit(0)) for c in ("more_base", "more", "n_rare"))
-    return whole.select("doc_id", "n_tokens", (F.col("n_often") + n_rare).alias("n_known"),
-                        (F.col("base") + more_base / UNIT).alias("base_score"), (F.col("path") + more / UNIT).alias("score"))
+    return stored_result(docs.sparkSession, make)
 
 
 def language_model_report(docs: DataFrame) -> DataFrame:
     """Scores of all documents by a model of four fifths of them."""
-    model, learned = fit_model(docs.where(~held_out(1, 5)))
-    return score_texts(docs, model, learned).select(
-        "doc_id", held_out(1, 5).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scored = score_texts(docs, ~held_out(1, 5))
+    return scored.select("doc_id", held_out(1, 5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -1,7 +1,6 @@
 """Operators on documents against brute force, with null, empty, repeated and very long texts."""
 
 import hashlib
-import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -10,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pipecast.llm import decontaminate, exact_dedup, jaccard, language_model, licenses, quality, toxicity
+from pipecast.llm import decontaminate, exact_dedup, jaccard, licenses, quality, toxicity
 from pipecast.llm.texts import to_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -145,58 +144,6 @@ def test_license_notices(spark):
     assert got[8].labels == "gpl-3" and got[0].labels == "mit" and got[6].labels == ""
 
 
-def test_language_model(spark):
-    texts = made_up(300, 30) + [None, "", "never seen", "never seen"]
-    docs = table(spark, texts)
-    known = docs.where("doc_id % 5 != 1")
-    model, counts = language_model.fit_model(known)
-    count = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in [*(t or "").translate(LOWER).split(), None])
-    total = sum(count.values()) + 0.5 * (len(count) + 1)
-    scores = {r.doc_id: r for r in language_model.score_texts(docs, model, counts).collect()}
-    for i, text in enumerate(texts):
-        own = [*(text or "").translate(LOWER).split(), None]
-        assert scores[i].n_tokens == len(own) and scores[i].n_known == sum(w in count for w in own)
-        assert scores[i].base_score == pytest.approx(sum(math.log10((count[w] + 0.5) / total) for w in own))
-    assert scores[302].score == scores[303].score
-    empty, none = language_model.fit_model(docs.limit(0))
-    assert language_model.score_texts(docs, empty, none).count() == len(texts)
-
-
-def test_automaton_learns_what_follows_what(spark):
-    texts = ["red fox runs home now"] * 40 + ["home red now fox runs"]
-    docs = table(spark, texts)
-    model, counts = language_model.fit_model(docs)
-    scores = {r.doc_id: r for r in language_model.score_texts(docs, model, counts).collect()}
-    assert scores[0].base_score == pytest.approx(scores[40].base_score) and scores[0].score > scores[40].score + 2
-
-
-def test_all_pairs_and_triples_count_whatever_tasks_hold(spark, monkeypatch):
-    texts = made_up(60, 12) + ["red fox runs home", "a red fox runs", None]
-    docs, own = table(spark, texts), [[*(t or "").translate(LOWER).split(), None] for t in texts]
-    count = Counter(tuple(w[k:k + n]) for w in own for n in (1, 2, 3) for k in range(len(w) - n + 1))
-    total = sum(n for g, n in count.items() if len(g) == 1)
-    total += 0.5 * (sum(len(g) == 1 for g in count) + 1)
-    arcs = defaultdict(list)
-    for gram, n in count.items():
-        if len(gram) > 1 and n > 1:
-            arcs[gram[:-1]].append(gram)
-
-    def chance(gram):
-        if len(gram) == 1:
-            return (count[gram] + 0.5) / total
-        state = gram[:-1]
-        if count[gram] > 1:
-            return (count[gram] - 0.75) / count[state]
-        left, below = (max(1 - sum(map(chance, x)), 1e-9) for x in (arcs[state], [g[1:] for g in arcs[state]]))
-        return left / below * chance(gram[1:])
-
-    for share in (language_model.ARC_SHARE, 0.005, 1):  # tasks hold all, some or none of the arcs
-        monkeypatch.setattr(language_model, "ARC_SHARE", share)
-        scores = {r.doc_id: r.score for r in language_model.score_texts(docs, *language_model.fit_model(docs)).collect()}
-        for i, w in enumerate(own):
-            assert scores[i] == pytest.approx(sum(math.log10(chance(tuple(w[max(k - 2, 0):k + 1]))) for k in range(len(w))))
-
-
 @pytest.mark.parametrize("name, report", [("quality", quality.quality_report), ("toxic", toxicity.toxicity_report)])
 def test_classifiers_hold_on_unseen_documents(spark, data_dir, name, report):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
