@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from .quality import held_out
 from .texts import NOT_SPACE, Texts, hash_spans, mix, ranges, slices, stored, stored_result
 
-PRIOR = 4.0
+PRIOR = 20.0
 BLOCK_TOKENS = 1_500_000  # of texts whose part of the automaton one task holds; a longer text is a block of its own
 SHARE_KEYS = 6_000_000  # n-grams whose counts one task adds up
 SPARE_BITS = 24  # one in 2^24 n-grams shares its key with another; single words have keys of 64 bits

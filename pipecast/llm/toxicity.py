@@ -39,6 +39,8 @@ BEGINNINGS = (4, 5, 6, 7, 9)  # bytes of a word's beginning that can carry a wei
 LISTED_WEIGHT = 4.0
 LEAST_WEIGHT = 1.5
 LEAST_DOCUMENTS = 3  # toxic ones that have an insult
+LEXICON_ROWS = 1_000_000  # labelled documents that insults are learned from
+HELD_COUNTS = 2_000_000
 
 # What each machine does with the symbols it knows, from each of its states; others leave it as it is.
 MACHINES = [
@@ -92,32 +94,48 @@ def listed_words() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_beginnings(docs: DataFrame) -> DataFrame:
-    """In how many toxic and in how many other documents each word beginning occurs."""
+    """In how many toxic and in how many other documents each word beginning occurs, counted in each task before Spark adds them up."""
+
+    def merged(held: list[np.ndarray]) -> np.ndarray:
+        table = np.concatenate(held, 1)
+        found, of = np.unique(table[0], return_inverse=True)
+        return np.stack([found, *(np.bincount(of, x, len(found)).astype(np.int64) for x in table[1:])])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.zeros((3, 0), np.int64)], 0
         for batch in batches:
             for part, texts in slices(batch, "text"):
                 _, _, before, keys, _ = _word_keys(texts.lower())
                 doc = np.repeat(np.arange(len(texts)), np.diff(before)).astype(np.uint64) << np.uint64(44)
                 own = np.unique(keys | doc)  # once for each document
                 toxic = part["label"].to_numpy()[(own >> np.uint64(44)).astype(np.int64)] == 1
-                found, of = np.unique(own & np.uint64((1 << 44) - 1), return_inverse=True)
-                counts = [np.bincount(of, x, len(found)).astype(np.int64) for x in (toxic, ~toxic)]
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *map(pa.array, counts)], names=["key", "toxic", "clean"])
+                held.append(merged([np.stack([(own & np.uint64((1 << 44) - 1)).astype(np.int64), toxic, ~toxic])]))
+                size += held[-1].shape[1]
+                if size > HELD_COUNTS:
+                    held = [merged(held)]
+                    size = held[0].shape[1]
+                    if size > HELD_COUNTS / 2:
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, held[0])], names=["key", "toxic", "clean"])
+                        held, size = [np.zeros((3, 0), np.int64)], 0
+        yield pa.RecordBatch.from_arrays([*map(pa.array, merged(held))], names=["key", "toxic", "clean"])
 
     made = docs.select("text", F.col("label").cast("long").alias("label")).mapInArrow(run, "key long, toxic long, clean long")
     return made.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> Lexicon:
-    """Find word beginnings that toxic documents have and others lack, over all labelled documents.
+def learn_lexicon(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = LEXICON_ROWS) -> Lexicon:
+    """Find word beginnings that toxic documents have and others lack, over about ``rows`` labelled documents at most.
 
-    A few toxic documents are enough for one, whatever the size of the table, so rare insults count too.
+    A few toxic documents are enough for one, so rare insults count too. The documents are chosen by a hash
+    of their ids, which are all that moves; texts stay where they are.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
+    total = known.count()
+    if total > rows:
+        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int((1 << 40) * rows / total))
     sizes = {row["label"]: row["count"] for row in known.groupBy("label").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    counts = _count_beginnings(docs.select("doc_id", "text").join(known, "doc_id")).where(F.col("toxic") >= LEAST_DOCUMENTS)
+    counts = _count_beginnings(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")).where(F.col("toxic") >= LEAST_DOCUMENTS)
     weight = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     found = counts.select("key", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT).orderBy("key").toPandas()
     return Lexicon(found["key"].to_numpy(np.uint64), found["weight"].to_numpy(float), *listed_words())
@@ -169,7 +187,7 @@ def clause_statistics(texts: Texts, lexicon: Lexicon) -> np.ndarray:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> tuple[Lexicon, Trees]:
-    """Learn insults from all labelled documents, and the weight of clauses from up to ``rows`` of them."""
+    """Learn insults from up to ``LEXICON_ROWS`` labelled documents, and the weight of clauses from up to ``rows`` of them."""
     lexicon = learn_lexicon(docs, labels, label)
     sample = with_columns(labelled_sample(docs, labels, label, rows), "text", [StructField("statistics", ArrayType(DoubleType()))],
                           lambda _, texts: [pa.array(list(clause_statistics(texts, lexicon)), pa.list_(pa.float64()))])

@@ -170,6 +170,15 @@ def test_rare_insults_are_learned(spark):
     assert rare and common and not clean
 
 
+def test_insults_are_learned_from_a_bounded_number_of_documents(spark):
+    texts = ["you blarfus over there"] * 900 + ["over there by the tree"] * 900  # a made-up insult
+    docs, labels = table(spark, texts), spark.createDataFrame([(i, int(i < 900)) for i in range(1800)], "doc_id long, toxic int")
+    blarfus = to_texts(pa.array(["you blarfus"]))
+    found = [toxicity.learn_lexicon(docs, labels, rows=rows) for rows in (1800, 400)]
+    assert all(toxicity.clause_statistics(blarfus, lexicon)[:, 1:].any() for lexicon in found)
+    assert found[1].weights.max() < found[0].weights.max() - 1  # fewer documents, less certain
+
+
 def test_strong_words_count_only_where_they_are_meant():
     lexicon = toxicity.Lexicon(np.zeros(0, np.uint64), np.zeros(0), *toxicity.listed_words())
     texts = ["you are an idiot", "you are not an idiot", "he said idiot"]  # made-up insults
