@@ -11,9 +11,8 @@ Probabilities are smoothed by the next shorter context: a context seen c times t
 as much as c / (c + PRIOR), and the shorter one for the rest. So counts of n-grams are all there is to learn.
 
 The automaton of a large corpus fits into no task, but few of its arcs can be reached from one block of
-texts. Each block sends every different n-gram that it has once, with its count, to the task that adds up
-the counts of such n-grams. That answers with the totals in the order asked, so answers need no keys.
-From them the block builds its own part of the automaton and runs its texts through.
+texts. Each block asks for the counts of the n-grams that it has, builds its own part of the automaton
+from the answers, and runs its texts through.
 """
 
 from __future__ import annotations
@@ -24,43 +23,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .blocks import ASKED, answers, ask, key_bits, read_tokens, token_blocks, total_counts
 from .quality import held_out
-from .texts import NOT_SPACE, Texts, hash_spans, mix, ranges, slices, stored, stored_result
+from .texts import mix, ranges, stored, stored_result
 
 PRIOR = 20.0
-BLOCK_TOKENS = 1_500_000  # of texts whose part of the automaton one task holds; a longer text is a block of its own
-SHARE_KEYS = 6_000_000  # n-grams whose counts one task adds up
-SPARE_BITS = 24  # one in 2^24 n-grams shares its key with another; single words have keys of 64 bits
 STRETCH = 256  # tokens of a text that are read one after another, side by side with other stretches
-END = np.uint64(0x454E44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def token_keys(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of each text and of its end, and the number of tokens before each text."""
-    texts = texts.lower()
-    starts, ends, before = texts.words(NOT_SPACE)
-    return np.insert(hash_spans(texts.data, starts, ends), before[1:], END), before + np.arange(len(before))
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Whole numbers without a sign, compressed byte by byte of equal rank; leading zeros take no room."""
-    planes = np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T
-    used = int(max(1, np.flatnonzero(planes.any(1)).max(initial=0) + 1))
-    return bytes([used]) + pa.compress(planes[:used].tobytes(), "zstd", asbytes=True)
-
-
-def unpack(data: bytes, size: int) -> np.ndarray:
-    planes = np.zeros((size, 8), np.uint8)
-    raw = pa.decompress(data[1:], data[0] * size, "zstd", asbytes=True)
-    planes[:, :data[0]] = np.frombuffer(raw, np.uint8).reshape(data[0], size).T
-    return planes.view("<u8").ravel()
-
-
 class Grams(NamedTuple):
     """Different n-grams of a block as sorted numbers, and the number of the one at each place."""
 
@@ -100,49 +74,12 @@ class Block:
         return np.bincount(at, np.concatenate(learned)).astype(np.int64)
 
 
-def _blocks(docs: DataFrame) -> DataFrame:
-    """Texts of (doc_id, text, learns) in blocks of tokens, as small as they can be stored."""
-
-    def rows(ids: list, learns: list, keys: list, sizes: list) -> pa.RecordBatch:
-        rows.number += 1
-        sizes, keys = np.concatenate(sizes), np.concatenate(keys)
-        words, tokens, count = np.unique(keys, return_inverse=True, return_counts=True)
-        order = np.argsort(-count, kind="stable")  # frequent words get small numbers
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        ids, known = (pa.concat_arrays(x) for x in (ids, learns))
-        cuts = pa.array([0, len(ids)], pa.int32())
-        return pa.RecordBatch.from_arrays([
-            pa.array([TaskContext.get().partitionId() << 36 | rows.number]), pa.ListArray.from_arrays(cuts, ids), pa.ListArray.from_arrays(cuts, known),
-            pa.array([pack(sizes)]), pa.array([len(words)]), pa.array([words[order].tobytes()]), pa.array([len(tokens)]), pa.array([pack(rank[tokens])]),
-        ], names=["block", "doc_ids", "learns", "sizes", "n_words", "words", "n_tokens", "tokens"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows.number, held, size = 0, ([], [], [], []), 0
-        for batch in batches:
-            for part, texts in slices(batch, "text"):
-                keys, before = token_keys(texts)
-                if size and size + len(keys) > BLOCK_TOKENS:
-                    yield rows(*held)
-                    held, size = ([], [], [], []), 0
-                for column, value in zip(held, (part["doc_id"], part["learns"], keys, np.diff(before))):
-                    column.append(value)
-                size += len(keys)
-        if size:
-            yield rows(*held)
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"block long, doc_ids array<{kind}>, learns array<boolean>, sizes binary, n_words long, words binary, n_tokens long, tokens binary")
-
-
 def _read(row: dict) -> Block:
-    learns = np.array(row["learns"], bool)
-    return Block(np.frombuffer(row["words"], np.uint64), unpack(row["tokens"], row["n_tokens"]).astype(np.int64),
-                 unpack(row["sizes"], len(learns)).astype(np.int64), learns)
+    return Block(*read_tokens(row), np.array(row["learns"], bool))
 
 
 def _asked(blocks: DataFrame, bits: int, shares: int) -> DataFrame:
-    """What each block has of each share of the n-grams: sorted keys and counts. Words are one kind, longer n-grams the other."""
+    """The n-grams of each block with their counts. Words are one kind, longer n-grams the other."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,31 +88,10 @@ def _asked(blocks: DataFrame, bits: int, shares: int) -> DataFrame:
                 keys, at = block.keys(bits)
                 order = np.argsort(block.words)
                 single = np.bincount(block.tokens, block.learned, len(order)).astype(np.int64)[order]
-                for kind, keys, counts, width in ((1, block.words[order], single, 64), (2, keys, block.counts(at), bits)):
-                    share = ((keys >> np.uint64(max(width - 32, 0))) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
-                    cuts = np.append(np.flatnonzero(np.append(True, share[1:] != share[:-1])), len(share)) if len(share) else [0]
-                    parts = list(zip(cuts[:-1], cuts[1:]))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([kind] * len(parts), pa.int32()), pa.array([int(share[a]) for a, _ in parts], pa.int64()),
-                        pa.array([row["block"]] * len(parts), pa.int64()), pa.array([int(b - a) for a, b in parts], pa.int64()),
-                        pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts], pa.binary()),
-                        pa.array([pack(counts[a:b]) for a, b in parts], pa.binary()),
-                    ], names=["kind", "share", "block", "size", "keys", "counts"])
-
-    return blocks.select("block", "learns", "sizes", "words", "n_tokens", "tokens").mapInArrow(
-        run, "kind int, share long, block long, size long, keys binary, counts binary")
-
-
-def _totals(asked: pa.Table) -> pa.Table:
-    """For one share of the n-grams: the total counts, for each block in its own order, and with the first how many different ones were learned, and how many in all."""
-    sizes = asked["size"].to_pylist()
-    keys = np.concatenate([np.cumsum(unpack(k, n), dtype=np.uint64) for k, n in zip(asked["keys"].to_pylist(), sizes)])
-    counts = np.concatenate([unpack(c, n) for c, n in zip(asked["counts"].to_pylist(), sizes)])
-    _, of = np.unique(keys, return_inverse=True)
-    totals = np.bincount(of, counts).astype(np.int64)
-    parts, others = np.split(totals[of], np.cumsum(sizes)[:-1]), [0] * (len(sizes) - 1)
-    return pa.table({"kind": asked["kind"], "share": asked["share"], "block": asked["block"], "size": asked["size"], "totals": pa.array(map(pack, parts), pa.binary()),
-                     "n_learned": [int((totals > 0).sum()), *others], "n_tokens": [int(totals.sum()), *others]})
+                yield ask(1, row["block"], block.words[order], single, 64, shares)
+                yield ask(2, row["block"], keys, block.counts(at), bits, shares)
+
+    return blocks.select("block", "learns", "sizes", "words", "n_tokens", "tokens").mapInArrow(run, ASKED)
 
 
 class Automaton:
@@ -237,14 +153,13 @@ class Automaton:
 def _scored(block: pa.Table, totals: pa.Table, bits: int, tokens: int, total: float) -> pa.Table:
     """All texts of one block, scored with the totals of the n-grams it has."""
     row = block.to_pylist()[0]
-    own, found = _read(row), totals.sort_by([("kind", "ascending"), ("share", "ascending")]).to_pylist()
-    single, longer = (np.concatenate([np.zeros(0, np.int64), *(unpack(r["totals"], r["size"]).astype(np.int64) for r in found if r["kind"] == kind)]) for kind in (1, 2))
+    own, single, longer = _read(row), answers(totals, 1), answers(totals, 2)
     words = np.empty(len(single), np.int64)
     words[np.argsort(own.words)] = single
     automaton = Automaton(own, words, longer[own.keys(bits)[1]], total)
     text = np.repeat(np.arange(len(own.sizes)), own.sizes)
     known, base = (np.bincount(text, x[own.tokens], len(own.sizes)) for x in (words > 0, automaton.base))
-    return pa.table({"doc_id": pa.array(row["doc_ids"], block.schema.field("doc_ids").type.value_type), "n_tokens": own.sizes, "n_known": known.astype(np.int64),
+    return pa.table({"doc_id": pa.array(row["doc_id"], block.schema.field("doc_id").type.value_type), "n_tokens": own.sizes, "n_known": known.astype(np.int64),
                      "train_tokens": np.full(len(own.sizes), tokens), "base_score": base, "score": automaton.read(own)})
 
 
@@ -259,11 +174,9 @@ def score_texts(docs: DataFrame, learns: Column, text: str = "text", doc_id: str
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
 
     def make() -> DataFrame:
-        blocks = stored(_blocks(docs))
-        size = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-        bits, shares = min(64, size.bit_length() + SPARE_BITS), 1 + 2 * size // SHARE_KEYS
-        totals = stored(_asked(blocks, bits, shares).groupBy("kind", "share").applyInArrow(
-            _totals, "kind int, share long, block long, size long, totals binary, n_learned long, n_tokens long"))
+        blocks = stored(token_blocks(docs))
+        bits, shares = key_bits(blocks, 2)
+        totals = stored(total_counts(_asked(blocks, bits, shares)))
         words, tokens = totals.where("kind = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_learned", "n_tokens"))).first()
         kind = docs.schema["doc_id"].dataType.simpleString()
         return blocks.groupBy("block").cogroup(totals.drop("n_learned", "n_tokens").groupBy("block")).applyInArrow(

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from pipecast.llm import language_model
+from pipecast.llm import blocks, language_model
 from .test_documents import LOWER, made_up, table
 
 
@@ -34,7 +34,7 @@ def expected(texts, learns):
 @pytest.mark.parametrize("limits", [{}, {"BLOCK_TOKENS": 200, "SHARE_KEYS": 500, "STRETCH": 7}])
 def test_scores_equal_those_of_all_counts(spark, monkeypatch, limits):
     for name, value in limits.items():  # few blocks, or many that ask many tasks
-        monkeypatch.setattr(language_model, name, value)
+        monkeypatch.setattr(language_model if hasattr(language_model, name) else blocks, name, value)
     texts = made_up(150, 30) + made_up(1, 20000, 8) + [None, "", "never seen", "never seen", "Red fox runs home", "a red fox runs", "fox runs"]
     learns = [zlib.crc32(str(i).encode()) % 5 != 1 for i in range(len(texts))]
     rows = language_model.language_model_report(table(spark, texts)).collect()
@@ -55,11 +55,11 @@ def test_chances_of_all_next_words_add_up_to_one():
     ends = np.cumsum(sizes)
     words = pick.integers(1, 6, ends[-1])
     words[ends - 1] = 0  # number 0 is the end; 6 is never seen
-    block = language_model.Block(np.arange(7, dtype=np.uint64), words, sizes, np.ones(60, bool))
+    texts = language_model.Block(np.arange(7, dtype=np.uint64), words, sizes, np.ones(60, bool))
     count = np.bincount(words, minlength=7)
-    single, (pairs, triples) = count, block.longer
+    pairs, triples = texts.longer
     longer = np.concatenate([np.bincount(g.of, minlength=len(g.numbers)) * (g.numbers >= 0) for g in (pairs, triples)])
-    automaton = language_model.Automaton(block, single, longer, count.sum() + 0.5 * (6 + 1))
+    automaton = language_model.Automaton(texts, count, longer, count.sum() + 0.5 * (6 + 1))
     for state in range(len(automaton.fail)):
         if state == 0 or automaton.price[state] < 0 and (state <= 7 or pairs.numbers[state - 8] % 7):
             chances = 10 ** automaton.step(np.full(7, state), np.arange(7))[1]
@@ -75,4 +75,4 @@ def test_word_order_matters(spark):
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 7], [2**64 - 1, 3], list(range(0, 10**6, 999))])
 def test_packed_numbers_come_back(values):
     values = np.array(values, np.uint64)
-    assert (language_model.unpack(language_model.pack(values), len(values)) == values).all()
+    assert (blocks.unpack(blocks.pack(values), len(values)) == values).all()
