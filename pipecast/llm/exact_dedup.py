@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .texts import numbered_rows, stored
+from .texts import numbered_rows, stored, stored_result
 
 BLOCK_CHARACTERS = 8192
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -80,12 +80,12 @@ def exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     Returns doc_id, keep_id, group_size, kept and text_sha256 of the text without white
     space; other columns are left out.
     """
-    return _groups(F.monotonically_increasing_id(), F.col(doc_id), F.col(text), docs).drop("row")
+    return stored_result(docs.sparkSession, lambda: _groups(F.monotonically_increasing_id(), F.col(doc_id), F.col(text), docs).drop("row"))
 
 
 def drop_exact_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
     numbered = numbered_rows(docs)
-    groups = _groups(F.col("_row"), F.col("_doc")[doc_id], F.col("_doc")[text], numbered)
-    dropped = stored(groups.where("not kept").select(F.col("row").alias("_row")))
+    dropped = stored_result(docs.sparkSession, lambda: _groups(F.col("_row"), F.col("_doc")[doc_id], F.col("_doc")[text], numbered).where(
+        "not kept").select(F.col("row").alias("_row")))
     return numbered.join(dropped, "_row", "left_anti").select("_doc.*")

@@ -1,13 +1,13 @@
-"""Join documents whose sets of word shingles overlap, by parts of the shingles' global order.
+"""Join documents whose sets of word shingles overlap, along one global order of all shingles.
 
-Shingles are ordered by hash, and that order is cut into as many parts that two sets which
-are similar enough can't differ in all of them. So documents meet only where a whole part is
-equal, and none that belong together is missed. A document goes on only if it meets others in as
-many parts as similar sets must have in common. For those that meet, the overlap is counted
-separately for each quarter of the order, and summed for each pair.
+The rarest shingles come first in that order. Of two similar sets, so few shingles are not common that
+one of the first of each is, and a set most of whose first shingles occur nowhere else is similar to none.
+That settles most documents. The others meet where they share one of their first shingles.
+For those that meet, the order is cut into quarters; the overlap is counted separately for each, and summed
+for each pair.
 
-Documents with equal sets go on as one. Where documents share a part, all are first compared
-with one of them, which joins most groups of copies. Those that share a part and are still
+Documents with equal sets go on as one. Where documents share a shingle, all are first compared
+with one of them, which joins most groups of copies. Those that share one and are still
 apart form families; blocks of bounded size of a family are compared with each other in
 one task each, which reports links and never lists pairs. So every link is followed.
 """
@@ -15,16 +15,15 @@ one task each, which reports links and never lists pairs. So every link is follo
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .blocks import ASKED, DOC_BITS, answers, ask, key_bits, read_tokens, token_blocks, total_counts
 from .components import components
-from .texts import NOT_SPACE, Texts, hash_spans, mix, numbered_rows, slices, stored, stored_result
+from .texts import mix, numbered_rows, ranges, stored, stored_result
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -32,101 +31,117 @@ QUARTERS = 4
 BLOCK_ROWS = 512
 BLOCK_SHINGLES = 500_000
 MATRIX_COLUMNS = 4096
-_SPREAD = 1.7  # between the smallest and the largest set of a size class
-_SPARE = 4  # one more part for so many that may differ: similar sets have at least these in common
-_HIGH = np.uint64(32)
-
-
-def shingle_sets(texts: Texts, words: int) -> Iterator[np.ndarray]:
-    """For each text the sorted hashes of its different shingles; a shorter text is one, an empty one none."""
-    texts = texts.lower()
-    starts, ends, before = texts.words(NOT_SPACE)
-    hashes = hash_spans(texts.data, starts, ends)
-    for first, last in zip(before[:-1].tolist(), before[1:].tolist()):
-        own, n = hashes[first:last], min(words, last - first)
-        made = np.full(max(len(own) - n + 1, 0) if n else 0, n, np.uint64)
-        for k in range(n):
-            made = mix(made + own[k:len(own) - n + 1 + k])
-        yield np.unique(made)
-
-
-@lru_cache(100_000)
-def _classes(size: int, percent: int) -> list[tuple[int, int]]:
-    """Size classes of a set, each with the most shingles in which two of its similar sets differ.
-
-    Similar sets share a class: one near a class's lower end also belongs to that below. So only
-    the smaller of two sets is sure to be below the class's upper end.
-    """
-    c = int(np.floor(np.log(size) / np.log(_SPREAD)))
-    classes = [c] if np.floor(np.log(size * percent / 100) / np.log(_SPREAD)) >= c else [c - 1, c]
-    return [(c, int(_SPREAD ** (c + 1) * (100 - percent) / percent)) for c in classes]
-
-
-def part_keys(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each part of a set, and with it the set's size class and how many keys of that class
-    it has in common with any set that is similar but not equal (class times 2^32 plus number)."""
-    keys, needs = [], []
-    for c, apart in _classes(len(shingles), percent) if len(shingles) else ():
-        if not apart:
-            continue  # so small that similar sets are equal
-        count = apart + 2 + apart // _SPARE
-        part = (shingles >> _HIGH) * np.uint64(count) >> _HIGH
-        first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        content = np.add.reduceat(mix(shingles.copy()), first)
-        salt = np.uint64(c * 1_000_003)
-        keys.append(mix(content + mix(part[first] + salt)))
-        own = min(apart, len(shingles) * (100 - percent) // percent)  # the most in which this set can differ
-        if len(first) <= own:  # equal parts might all be empty ones, but similar sets have shingles in common
-            keys.append(mix(mix(shingles + salt)))
-        needs.append(np.full(sum(map(len, keys)) - sum(map(len, needs)), (c << 32) + max(1, len(first) - own)))
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(needs)
-
-
-def _sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """For each document a row number, its set's size and 128-bit name (a, b), and its keys."""
+
+
+class Sets:
+    """The different shingles of each text of a block, sorted: all texts end to end. A text of fewer words is one shingle, an empty one has none."""
+
+    def __init__(self, row: dict, words: int) -> None:
+        keys, tokens, sizes = read_tokens(row)
+        hashes, starts, length = keys[tokens], np.cumsum(sizes) - sizes, sizes - 1  # without the end
+        made, doc = [], []
+        for n in range(1, words + 1):
+            some = np.flatnonzero(length >= n if n == words else length == n)
+            count = length[some] - n + 1
+            at, total = ranges(starts[some], count), np.full(int(count.sum()), n, np.uint64)
+            for k in range(n):
+                total = mix(total + hashes[at + k])
+            made.append(total)
+            doc.append(np.repeat(some, count))
+        made, doc = np.concatenate(made), np.concatenate(doc)
+        order = np.argsort(made)
+        order = order[np.argsort(doc[order], kind="stable")]
+        made, doc = made[order], doc[order]
+        new = np.append(True, (made[1:] != made[:-1]) | (doc[1:] != doc[:-1]))[:len(made)]
+        self.shingles, self.doc = made[new], doc[new]
+        self.sizes = np.bincount(self.doc, minlength=len(sizes))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def names(self) -> np.ndarray:
+        """128 bits for each set, the same for equal ones."""
+        names = np.zeros((2, len(self.sizes)), np.uint64)
+        some = np.flatnonzero(self.sizes)
+        if len(some):
+            names[:, some] = [np.add.reduceat(x, self.starts[some]) for x in (self.shingles, mix(self.shingles + np.uint64(7)))]
+        return names.view(np.int64)
+
+    def first_of_equals(self) -> np.ndarray:
+        """For each shingle whether its text is the first of those in the block with an equal set."""
+        _, first = np.unique(self.names(), axis=1, return_index=True)
+        return np.isin(np.arange(len(self.sizes)), first)[self.doc]
+
+
+def _named_sets(blocks: DataFrame, words: int) -> DataFrame:
+    """For each document a row number, its set's size and its name (a, b)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 36
         for batch in batches:
-            for part, texts in slices(batch, "text"):
-                sets = list(shingle_sets(texts, words))
-                names = np.array([[x.sum(dtype=np.uint64), mix(x + np.uint64(7)).sum(dtype=np.uint64)] for x in sets], np.uint64)
-                keys, needs = zip(*(part_keys(x, percent) for x in sets))
+            for row in batch.to_pylist():
+                sets, kind = Sets(row, words), batch.schema.field("doc_id").type.value_type
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row + np.arange(len(sets))), part["doc_id"], pa.array([len(x) for x in sets], pa.int64()),
-                    *(pa.array(names[:, k].astype(np.int64)) for k in (0, 1)),
-                    pa.array([x.astype(np.int64) for x in keys], pa.list_(pa.int64())), pa.array(list(needs), pa.list_(pa.int64())),
-                ], names=["row", "doc_id", "n", "a", "b", "keys", "needs"])
-                row += len(sets)
+                    pa.array((row["block"] << DOC_BITS) + np.arange(len(sets.sizes))), pa.array(row["doc_id"], kind),
+                    pa.array(sets.sizes), *map(pa.array, sets.names())], names=["row", "doc_id", "n", "a", "b"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"row long, doc_id {kind}, n long, a long, b long, keys array<long>, needs array<long>")
+    kind = blocks.schema["doc_id"].dataType.elementType.simpleString()
+    return blocks.mapInArrow(run, f"row long, doc_id {kind}, n long, a long, b long")
 
 
-def _quarters(docs: DataFrame, words: int) -> DataFrame:
-    """The sets themselves, by name (a, b) and quarter of the global order."""
+def _asked(blocks: DataFrame, words: int, bits: int, shares: int) -> DataFrame:
+    """The shingles of each block, with the number of different sets that have them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in slices(batch, "text"):
-                rows = []
-                for x in shingle_sets(texts, words):
-                    name = [int(v.astype(np.int64)) for v in (x.sum(dtype=np.uint64), mix(x + np.uint64(7)).sum(dtype=np.uint64))]
-                    cuts = np.searchsorted(x, np.arange(1, QUARTERS, dtype=np.uint64) << np.uint64(62))
-                    rows += [(*name, q, part.tobytes()) for q, part in enumerate(np.split(x, cuts))]
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in zip(*rows)], names=["a", "b", "quarter", "shingles"])
+            for row in batch.to_pylist():
+                sets = Sets(row, words)
+                keys, count = np.unique(sets.shingles[sets.first_of_equals()] >> np.uint64(64 - bits), return_counts=True)
+                yield ask(1, row["block"], keys, count, bits, shares)
+
+    return blocks.mapInArrow(run, ASKED)
+
+
+def first_shingles(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of a set's shingles, first in any global order, must hold one of those in common with any similar set."""
+    return sizes + 1 + (-sizes * percent) // 100
 
-    return docs.mapInArrow(run, "a long, b long, quarter long, shingles binary")
 
+def _shared_firsts(blocks: DataFrame, totals: DataFrame, words: int, percent: int, bits: int) -> DataFrame:
+    """(key, row, n): each document's first shingles in the global order, without those that no other has."""
 
-def _sets(rows: DataFrame, docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """(row, n, quarter, shingles) for some of the numbered ``nodes``."""
-    met = stored(rows.select("row").distinct().join(nodes, "row"))
-    texts = docs.join(met.select(F.col("doc_id").alias("id")).distinct(), F.expr("doc_id <=> id"), "left_semi")
-    parts = _quarters(texts, words).dropDuplicates(["a", "b", "quarter"]).join(met, ["a", "b"])
-    return stored(parts.select("row", "n", "quarter", "shingles"))
+    def choose(block: pa.Table, found: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        sets = Sets(row, words)
+        own = sets.first_of_equals()
+        keys, doc = sets.shingles[own] >> np.uint64(64 - bits), sets.doc[own]
+        count = answers(found, 1)[np.unique(keys, return_inverse=True)[1]]
+        order = np.lexsort((keys, count, doc))
+        keys, doc, count = keys[order], doc[order], count[order]
+        sizes = np.bincount(doc, minlength=len(sets.sizes))
+        place = np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc]
+        taken = (count > 1) & (place < first_shingles(sizes, percent)[doc])
+        return pa.table({"key": keys[taken].view(np.int64), "row": (row["block"] << DOC_BITS) + doc[taken], "n": sizes[doc[taken]]})
+
+    return blocks.groupBy("block").cogroup(totals.select("block", "kind", "share", "size", "totals").groupBy("block")).applyInArrow(
+        choose, "key long, row long, n long")
+
+
+def _sets(rows: DataFrame, blocks: DataFrame, words: int) -> DataFrame:
+    """(row, n, quarter, shingles) for some rows: their sets, by quarter of all hashes."""
+
+    def cut(block: pa.Table, wanted: pa.Table) -> pa.Table:
+        made = []
+        if block.num_rows and wanted.num_rows:
+            row = block.to_pylist()[0]
+            sets = Sets(row, words)
+            for number in wanted["row"].to_pylist():
+                doc = number - (row["block"] << DOC_BITS)
+                own = sets.shingles[sets.starts[doc]:sets.starts[doc] + sets.sizes[doc]]
+                cuts = np.searchsorted(own, np.arange(1, QUARTERS, dtype=np.uint64) << np.uint64(62))
+                made += [(number, len(own), quarter, part.tobytes()) for quarter, part in enumerate(np.split(own, cuts))]
+        columns = zip(*made) if made else [[]] * 4
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], names=["row", "n", "quarter", "shingles"])
+
+    wanted = rows.select("row").distinct().withColumn("block", F.shiftright("row", DOC_BITS))
+    return stored(blocks.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(cut, "row long, n long, quarter long, shingles binary"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -145,8 +160,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return common.where(f"100 * common >= {percent} * (n - common)").select("a", "b")
 
 
-def _links_in_families(apart: DataFrame, docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
-    """All links between documents of different components that share a key in ``apart``."""
+def _links_in_families(apart: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between all components that have similar documents and share a key in ``apart``."""
 
     def compare(table: pa.Table) -> pa.Table:
         block = {c: table[c].to_numpy() for c in ("row", "n", "component", "own", "low", "high", "quarter")}
@@ -169,7 +184,8 @@ def _links_in_families(apart: DataFrame, docs: DataFrame, nodes: DataFrame, word
         n, component, own = (block[c][first] for c in ("n", "component", "own"))
         meets = (own[:, None] == block["low"][0]) & (own == block["high"][0]) & (component[:, None] != component)
         x, y = np.nonzero(meets & (100 * common >= percent * (n[:, None] + n - common)))
-        return pa.table({"a": rows[x], "b": rows[y]})
+        _, one = np.unique(np.stack([component[x], component[y]]), axis=1, return_index=True)  # is enough for two components
+        return pa.table({"a": rows[x[one]], "b": rows[y[one]]})
 
     least = apart.groupBy("key").agg(F.min("row").alias("b"))
     family = stored(components(apart.join(stored(least), "key").select(F.col("row").alias("a"), "b")).withColumnRenamed("component", "family"))
@@ -178,41 +194,35 @@ def _links_in_families(apart: DataFrame, docs: DataFrame, nodes: DataFrame, word
         F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     members = members.join(stored(blocks), "family").withColumn("own", F.expr("cast(pmod(xxhash64(row), blocks) AS int)"))
     members = members.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).drop("n", "blocks")
-    sets = _sets(apart, docs, nodes, words).join(members, "row")
+    sets = _sets(apart, texts, words).join(members, "row")
     sets = sets.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")).drop("other")
     return sets.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _with_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Each document's row, doc_id, set size n, and component: the smallest row that links lead to."""
-    sketches = stored(_sketches(docs, words, percent))
+    texts = stored(token_blocks(docs))
+    bits, shares = key_bits(texts, 1)
     # Rows with equal sets go on as their first; rows without shingles each on its own.
-    alone = F.when(F.col("n") == 0, F.col("row"))
-    sets = sketches.select("row", "doc_id", "n", "a", "b", alone.alias("alone"))
+    sets = stored(_named_sets(texts, words)).withColumn("alone", F.when(F.col("n") == 0, F.col("row")).otherwise(-1))
     nodes = stored(sets.groupBy("n", "a", "b", "alone").agg(F.min("row").alias("node")))
-    named = stored(sets.withColumn("alone", F.coalesce("alone", F.lit(-1))).join(
-        nodes.withColumn("alone", F.coalesce("alone", F.lit(-1))), ["n", "a", "b", "alone"]).select("row", "doc_id", "n", "a", "b", "node"))
-    firsts = named.where("row = node").drop("node")
-
-    keys = sketches.where(F.size("keys") > 0).join(firsts.select("row"), "row", "left_semi")
-    keys = keys.select("row", "n", F.explode(F.arrays_zip("keys", "needs")).alias("of"))
-    apart = keys.select("row", "n", F.col("of.keys").alias("key"), F.col("of.needs").alias("need"))
-    shared = stored(apart.groupBy("key").agg(F.count("*").alias("count")).where("count > 1").select("key"))
-    apart = stored(apart.join(shared, "key"))
-    enough = apart.groupBy("row", "need").agg(F.count("*").alias("count")).where("count >= need % 4294967296")
-    apart = stored(apart.join(stored(enough.select("row", "need")), ["row", "need"]).select("key", "row", "n"))
+    named = stored(sets.join(nodes, ["n", "a", "b", "alone"]).select("row", "doc_id", "n", "node"))
+
+    totals = stored(total_counts(_asked(texts, words, bits, shares)))
+    apart = stored(_shared_firsts(texts, totals, words, percent, bits))
+    apart = stored(apart.join(named.where("row = node").select("row"), "row", "left_semi"))
 
     least = stored(apart.groupBy("key").agg(F.min(F.struct("row", "n")).alias("of")).select("key", "of.*").toDF("key", "b", "n_b"))
     pairs = apart.join(least, "key").where(f"row != b AND 100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
     pairs = stored(pairs.select(F.col("row").alias("a"), "b").distinct())
     rows = pairs.select(F.explode(F.array("a", "b")).alias("row"))
-    links = stored(_similar(pairs, _sets(rows, docs, firsts, words), percent))
+    links = stored(_similar(pairs, _sets(rows, texts, words), percent))
     known = stored(components(links))
 
     apart = stored(apart.join(known, "row", "left").withColumn("component", F.coalesce("component", "row")))
     mixed = apart.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
     apart = stored(apart.join(stored(mixed.select("key")), "key"))
-    more = stored(_links_in_families(apart, docs, firsts, words, percent))
+    more = stored(_links_in_families(apart, texts, words, percent))
     if not more.isEmpty():
         known = stored(components(known.toDF("a", "b").union(more)))
     result = named.join(known.withColumnRenamed("row", "node"), "node", "left")

@@ -111,17 +111,34 @@ def test_near_duplicates(spark, size, percent):
     assert sum(r.first for r in got) == len(set(root))
 
 
-@pytest.mark.parametrize("percent", [80, 90])
-def test_similar_sets_on_both_sides_of_a_size_class_meet(percent):
-    pick = np.random.default_rng(4)
-    for few in range(1, 160):
+@pytest.mark.parametrize("percent", [30, 80, 100])
+def test_sets_that_are_just_similar_enough_are_linked(spark, percent):
+    # Single words as shingles, so sizes and overlaps can be set: one pair at the limit and one just below it for each size.
+    texts, linked = [], []
+    for few in range(1, 120, 3):
         many = few * 100 // percent
-        for _ in range(10 if many > few else 0):
-            large = pick.integers(0, 2**64, many, np.uint64)
-            (a, needs_a), (b, needs_b) = (jaccard.part_keys(np.unique(x), percent) for x in (large[:few], large))
-            common = [Counter((needs[np.isin(keys, other)] >> 32).tolist()) for keys, needs, other in ((a, needs_a, b), (b, needs_b, a))]
-            enough = [{n >> 32 for n in needs.tolist() if count[n >> 32] >= n % 2**32} for needs, count in zip((needs_a, needs_b), common)]
-            assert enough[0] & enough[1], (few, many)
+        for size in (many, many + 1):
+            name = len(texts)
+            texts += [" ".join(f"w{name}x{k}" for k in range(n)) for n in (few, size)]
+            linked.append(100 * few >= percent * size)
+    got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(table(spark, texts), words=1, percent=percent).collect()}
+    assert [got[2 * i + 1] == 2 * i for i in range(len(linked))] == linked and all(got[2 * i] == 2 * i for i in range(len(linked)))
+
+
+def test_many_documents_with_common_passages_but_no_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 20)
+    pick, passages = random.Random(1), made_up(6, 60)
+    texts = [" ".join([*pick.sample(passages, 2), *(f"own{i}x{k}" for k in range(60))]) for i in range(150)]
+    texts += [" ".join(pick.sample(passages, 3)) for i in range(150)]  # nothing of their own
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (t.translate(LOWER).split() for t in texts)]
+    root = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for k in range(i):
+            if 100 * len(a & sets[k]) >= 80 * len(a | sets[k]) and root[i] != root[k]:
+                low, high = sorted((root[i], root[k]))
+                root = [low if r == high else r for r in root]
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(table(spark, texts)).collect()} == dict(enumerate(root))
+    assert len(set(root)) > 150
 
 
 def test_short_texts_with_two_more_words_are_near_duplicates(spark):
