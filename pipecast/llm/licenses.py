@@ -130,11 +130,12 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     found = docs.select(*kept, F.regexp_count(spaced, F.lit(WORD)).cast("long").alias("n_words"),
                         F.when(worth, F.regexp_extract_all(F.translate(spaced, upper, lower), F.lit(WORD), F.lit(0))).alias("_words"))
     # Stretches overlap on both sides by the longest notice, and each reports the notices that begin in its own part.
+    # Texts without any keyword have no words here, hence no stretches, whatever ANSI mode makes of the size of null.
     found = found.withColumn("_chunks", F.expr(f"""
-        filter(transform(sequence(0, size(_words) - 1, {CHUNK_WORDS}), s -> named_struct(
+        CASE WHEN size(_words) > 0 THEN filter(transform(sequence(0, size(_words) - 1, {CHUNK_WORDS}), s -> named_struct(
             'own', s, 'first', greatest(s - {LONGEST}, 0),
             'words', ' ' || array_join(slice(_words, greatest(s - {LONGEST}, 0) + 1, s - greatest(s - {LONGEST}, 0) + {CHUNK_WORDS + LONGEST}), ' ') || ' ')),
-          c -> c.words RLIKE ' (?:{keywords}) ')"""))
+          c -> c.words RLIKE ' (?:{keywords}) ') END"""))
     found = found.withColumn("_found", F.expr(f"""
         transform(_chunks, chunk -> named_struct('own', chunk.own, 'all',
           flatten(transform(filter(array({table}), r -> contains(chunk.words, r.keyword) AND chunk.words RLIKE r.words), r -> {_PLACES}))))"""))

@@ -147,7 +147,16 @@ def test_short_texts_with_two_more_words_are_near_duplicates(spark):
     assert got == {i: i // 2 * 2 for i in range(len(texts))}
 
 
-def test_license_notices(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_license_notices(spark, ansi):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        check_license_notices(spark)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def check_license_notices(spark):
     texts = ["Licensed under the MIT License.", "under the mit license " * 3, "Apache License, Version 2.0", "CC BY-NC 4.0 and cc by", None, "", "nothing",
              "ab " * 990 + "under the MIT license " + "cd " * 1500 + "apache license version 2", "SPDX-License-Identifier: GPL-3.0", "mit-license under the", "Ky the MIT license"]
     phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
