@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import normalize_stage
+
 HISTORY_COLUMNS = ("id", "company", "team", "amount", "stage", "created", "age")
 IMAGE_COLUMNS = ("op", "company", "team", "amount", "stage", "created", "age")
 
@@ -61,8 +63,8 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(F.col("id").isNotNull()).dropDuplicates(["change_id"])
 
 
-def _next_version_times(versions: DataFrame, log: DataFrame) -> DataFrame:
-    """``versions`` with ``valid_to``: changed_at of the next version of the same id.
+def _with_next_version(versions: DataFrame, log: DataFrame, *columns: str) -> DataFrame:
+    """``versions`` with ``next``: changed_at, change_id and ``columns`` of the next version of the same id.
 
     A window over whole ids would put every version of a heavily changed id into one
     task. So versions are ordered within each second of an id; the last one of a second
@@ -71,7 +73,7 @@ def _next_version_times(versions: DataFrame, log: DataFrame) -> DataFrame:
     per id and second, then per id and hour (copies do not change a minimum). An hour has
     3,600 seconds at most, and a year under 9,000 hours, however often an id changes.
     """
-    change = F.struct("changed_at", "change_id")
+    change = F.struct("changed_at", "change_id", *columns)
     second = F.date_trunc("second", "changed_at").alias("_second")
     seconds = log.filter(F.col("id").isNotNull()).groupBy("id", second).agg(F.min(change).alias("_first"))
     seconds = seconds.withColumn("_hour", F.date_trunc("hour", "_second"))
@@ -84,8 +86,8 @@ def _next_version_times(versions: DataFrame, log: DataFrame) -> DataFrame:
 
     within = Window.partitionBy("id", "_second").orderBy("changed_at", "change_id")
     v = versions.withColumn("_second", second).withColumn("_next", F.lead(change).over(within))
-    v = v.join(seconds, ["id", "_second"], "left").withColumn("_next", F.coalesce("_next", "_later"))
-    return v.withColumns({"valid_to": F.col("_next.changed_at"), "is_current": F.col("_next").isNull()})
+    v = v.join(seconds, ["id", "_second"], "left").withColumn("next", F.coalesce("_next", "_later"))
+    return v.drop("_second", "_next", "_later")
 
 
 def opportunity_stage_history(changes: DataFrame) -> DataFrame:
@@ -95,7 +97,32 @@ def opportunity_stage_history(changes: DataFrame) -> DataFrame:
     equal times give an empty interval. op, stage and amount are as logged.
     """
     versions = distinct_changes(changes).select("change_id", "id", "op", "stage", "amount", "changed_at")
-    return _next_version_times(versions, changes).select(
-        "change_id", "id", "op", "stage", "amount",
-        F.col("changed_at").alias("valid_from"), "valid_to", "is_current",
+    return _with_next_version(versions, changes).select(
+        "change_id", "id", "op", "stage", "amount", F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"), F.col("next").isNull().alias("is_current"),
+    )
+
+
+STAY_COLUMNS = ("id", "changed_at", "change_id", "stage", "team")
+
+
+def stage_stays(changes: DataFrame) -> DataFrame:
+    """The first version of each stay: of a longest run of versions of one id with equal stage.
+
+    A missing stage, as after a delete, is a stage of its own; hyphens count as underscores.
+    """
+    log = changes.withColumn("stage", normalize_stage(F.col("stage"))).select(*STAY_COLUMNS)
+    first = log.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct(*STAY_COLUMNS[1:])).alias("next"))
+    versions = _with_next_version(distinct_changes(log), log, "stage", "team")
+    moved = versions.filter(F.col("next").isNotNull() & ~F.col("stage").eqNullSafe(F.col("next.stage")))
+    return first.unionByName(moved.select("id", "next")).select("id", "next.*")
+
+
+def stage_transition_times(stays: DataFrame) -> DataFrame:
+    """Per team and pair of stages: how often a stay in the one was followed by one in the other, and the mean days until then."""
+    days = (F.unix_micros("next.changed_at") - F.unix_micros("changed_at")) / F.lit(86_400_000_000)
+    return (
+        _with_next_version(stays, stays, "stage").filter(F.col("next").isNotNull())
+        .groupBy("team", F.col("stage").alias("from_stage"), F.col("next.stage").alias("to_stage"))
+        .agg(F.count("*").alias("moves"), F.avg(days).alias("avg_days"))
     )

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB) for the change-log jobs."""
 
+from .goals_sql import DEMAND_MODEL_GOALS_SQL
 from .sqltext import exact_quotient_sql as q
 
 LATEST_CHANGES_SQL = """
@@ -27,6 +28,20 @@ FROM versions
 WINDOW w AS (PARTITION BY id ORDER BY changed_at, change_id)
 """
 
+STAGE_TRANSITION_TIMES_SQL = """
+WITH versions AS (
+  SELECT DISTINCT change_id, id, team, replace(stage, '-', '_') AS stage, changed_at FROM opty_changes WHERE id IS NOT NULL
+), marked AS (
+  SELECT *, lag(change_id) OVER w IS NULL OR stage IS DISTINCT FROM lag(stage) OVER w AS begins
+  FROM versions WINDOW w AS (PARTITION BY id ORDER BY changed_at, change_id)
+), stays AS (
+  SELECT team, stage AS from_stage, lead(stage) OVER w AS to_stage, changed_at, lead(changed_at) OVER w AS left_at
+  FROM marked WHERE begins WINDOW w AS (PARTITION BY id ORDER BY changed_at, change_id)
+)
+SELECT team, from_stage, to_stage, count(*) AS moves, avg(epoch_us(left_at) - epoch_us(changed_at)) / 86400e6 AS avg_days
+FROM stays WHERE left_at IS NOT NULL GROUP BY ALL
+"""
+
 CURRENT_OPPORTUNITY_STATE_SQL = f"""
 SELECT id, op, company, team, amount, stage, created, age, changed_at, change_id
 FROM ({LATEST_CHANGES_SQL}) WHERE op <> 'delete'
@@ -41,6 +56,22 @@ def over_merged_history(sql: str) -> str:
     )
 
 
+_GOAL_SUMS_SQL = """
+SELECT team, month, sum(revenue_target) AS revenue_target, sum(won_deals_target) AS won_deals_target,
+       max(opps_needed) AS opps_needed, true AS found
+FROM ({goals}) GROUP BY team, month
+"""
+
+GOAL_CHANGES_SQL = f"""
+WITH previous AS ({_GOAL_SUMS_SQL.format(goals=DEMAND_MODEL_GOALS_SQL)}),
+current AS ({_GOAL_SUMS_SQL.format(goals=over_merged_history(DEMAND_MODEL_GOALS_SQL))})
+SELECT CASE WHEN p.found THEN p.team ELSE c.team END AS team, CASE WHEN p.found THEN p.month ELSE c.month END AS month,
+       p.revenue_target AS previous_revenue_target, c.revenue_target AS current_revenue_target,
+       p.won_deals_target AS previous_won_deals_target, c.won_deals_target AS current_won_deals_target,
+       p.opps_needed AS previous_opps_needed, c.opps_needed AS current_opps_needed
+FROM previous p FULL JOIN current c ON p.team IS NOT DISTINCT FROM c.team AND p.month IS NOT DISTINCT FROM c.month
+"""
+
 STREAM_TEAM_WIN_METRICS_SQL = f"""
 WITH state AS ({CURRENT_OPPORTUNITY_STATE_SQL}),
 counts AS (

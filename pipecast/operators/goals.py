@@ -17,7 +17,7 @@ Two behaviours hold by default and can be switched off:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -206,3 +206,18 @@ def goals_beside_normalized(inputs: DataFrame, monthly: DataFrame) -> DataFrame:
 def demand_goals_corrected(inputs: DataFrame, monthly: DataFrame, sort: bool = True) -> DataFrame:
     """Goals with the lag-4 contribution restored and equal contributions kept apart."""
     return demand_model_goals(inputs, monthly, CORRECTED_GOAL_LAGS, False, sort)
+
+
+def goal_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Per team and month of two sets of goals: the targets and needs of each, NULL where a set lacks them.
+
+    Targets are summed over a set's rows of that team and month. Its rows share one ``opps_needed``.
+    """
+    both = previous.withColumn("_set", F.lit("previous")).unionByName(current.withColumn("_set", F.lit("current")))
+
+    def side(name: str, column: str) -> Column:
+        return F.when(F.col("_set") == name, F.col(column))
+
+    sums = [F.sum(side(s, c)).cast("decimal(38,9)").alias(f"{s}_{c}") for c in ("revenue_target", "won_deals_target") for s in ("previous", "current")]
+    needs = [F.max(side(s, "opps_needed")).alias(f"{s}_opps_needed") for s in ("previous", "current")]
+    return both.groupBy("team", "month").agg(*sums, *needs)

@@ -177,6 +177,16 @@ def refresh_goals_from_changes(sources: Sources, changes: DataFrame, store: Tabl
     return build_demand_goals(refreshed, store)
 
 
+def goal_changes_since_last_build(sources: Sources, changes: DataFrame, store: TableStore) -> DataFrame:
+    """Merge the change log, rebuild every model, and return the new goals beside those of the build stored before.
+
+    The history of ``sources`` is read only where the store has none yet. A run without changes,
+    or with changes merged before, finds equal goals.
+    """
+    previous = store.read("demand_model_goals")  # this snapshot stays when the table is replaced
+    return G.goal_changes(previous, refresh_goals_from_changes(sources, changes, store))
+
+
 def materialize_table(store: TableStore, name: str, model: DataFrame) -> DataFrame:
     """Replace the table ``name`` in full with ``model``; returns the stored rows."""
     return store.write(model, name)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import functions as fn
+from ..operators import changes as C
 from ..operators import checks as Q
 from ..operators import diagnostics as D
 from ..operators import goals as G
@@ -437,6 +438,20 @@ def refresh_goals_from_changes(spark: SparkSession, source_dir: str, store: Tabl
     )
 
 
+def goal_changes_since_last_build(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Goals after the change log beside those of the last stored build; without a store, one is built first."""
+    sources = B.Sources.read(spark, source_dir)
+    if store is None:
+        store = run_store(spark, source_dir)
+        B.build_demand_goals(sources, store)
+    return B.goal_changes_since_last_build(sources, scan.scan_changes(spark, source_dir), store)
+
+
+def stage_transition_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often opportunities move from stage to stage, and after how many days, per team."""
+    return C.stage_transition_times(materialize_small(C.stage_stays(scan.scan_changes(spark, source_dir))))
+
+
 def opportunity_stage_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Versioned opportunity history from the change log, stored and merged on reruns."""
     return B.update_stage_history(store or run_store(spark, source_dir), scan.scan_changes(spark, source_dir))
