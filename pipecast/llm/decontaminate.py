@@ -1,15 +1,15 @@
 """Find passages of benchmark items in training documents, and remove them.
 
-Windows of ten consecutive benchmark words go to every task as a hash set; an item with
-fewer words is one window. Tasks hash all windows of their documents, look them up, and
+Windows of ten consecutive benchmark words go to every task as a set of sorted hashes; an item
+with fewer words is one window. Tasks hash all windows of their documents, look them up, and
 compare the words of each hit, so a hash alone never decides. A benchmark too large for
 one set is looked up in blocks of bounded size, each against all documents.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from .texts import LETTERS_AND_DIGITS, Texts, hash_spans, with_columns
+from .texts import LETTERS_AND_DIGITS, Texts, hash_spans, ranges, stored, with_columns
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 16 << 20
@@ -44,42 +44,72 @@ def _windows(texts: Texts, width: int) -> Iterator[tuple[int, np.ndarray]]:
         yield n, hashes
 
 
+class Windows(NamedTuple):
+    """All windows of one length, sorted by hash. ``runs`` are the places where a window of other words begins."""
+
+    hashes: np.ndarray
+    words: np.ndarray  # the first word of each
+    runs: np.ndarray
+
+
 class WindowSet:
-    """Windows of a block of benchmark items by length and hash, with the items they occur in."""
+    """Windows of a block of benchmark items, as flat arrays of a few times the size of its texts."""
 
     def __init__(self, ids: list[str], texts: list[str], width: int):
-        self.width = width
-        items = _as_texts(texts).lower()
+        self.ids, self.width, items = ids, width, _as_texts(texts).lower()
         starts, ends, before = items.words(LETTERS_AND_DIGITS)
-        by_length = {n: h for n, h in _windows(items, width)}
-        self.found: dict[int, dict[int, dict[bytes, set[str]]]] = defaultdict(dict)
-        for i, item in enumerate(ids):
-            first, last = int(before[i]), int(before[i + 1])
-            n = min(width, last - first)
-            for w in range(first, last - n + 1) if n else ():
-                words = self.text(items.data, starts, ends, w, n)
-                self.found[n].setdefault(int(by_length[n][w]), {}).setdefault(words, set()).add(item)
-        self.slots = {}
-        for n, windows in self.found.items():
+        self.data, self.starts, self.ends, self.before = items.data, starts.astype(np.int32), ends.astype(np.int32), before
+        sizes = np.minimum(np.diff(before), width)
+        self.windows, self.slots = {}, {}
+        for n, hashes in _windows(items, width):
+            own = np.flatnonzero(sizes == n)
+            first = ranges(before[own], before[own + 1] - before[own] - n + 1).astype(np.int32)
+            if not len(first):
+                continue
+            first = first[np.argsort(hashes[first], kind="stable")]
+            found = hashes[first]
+            new = np.append(True, found[1:] != found[:-1])
+            for i in np.flatnonzero(~new):
+                new[i] = self.text(first[i], n) != self.text(first[i - 1], n)
+            self.windows[n] = Windows(found, first, np.append(np.flatnonzero(new), len(first)).astype(np.int32))
             self.slots[n] = np.zeros(1 << _SLOTS, bool)
-            self.slots[n][np.fromiter(windows, np.uint64) >> np.uint64(64 - _SLOTS)] = True
+            self.slots[n][found >> np.uint64(64 - _SLOTS)] = True
+
+    @property
+    def size(self) -> int:
+        """Bytes that the set takes, ids and slots aside."""
+        arrays = [self.data, self.starts, self.ends, self.before, *(x for w in self.windows.values() for x in w)]
+        return sum(x.nbytes for x in arrays)
 
-    @staticmethod
-    def text(data, starts, ends, word: int, n: int) -> bytes:
-        return b" ".join(data[starts[i]:ends[i]].tobytes() for i in range(word, word + n))
+    def text(self, word: int, n: int) -> bytes:
+        return _words(self.data, self.starts, self.ends, word, n)
 
     def scan(self, texts: Texts, hit: np.ndarray, items: list[set[str]]) -> None:
         """Mark the words of ``texts`` that lie in windows, and collect the items of each text."""
         starts, ends, before = texts.words(LETTERS_AND_DIGITS)
         for n, hashes in _windows(texts, self.width):
-            if n not in self.slots:
+            if n not in self.windows:
                 continue
-            for w in np.flatnonzero(self.slots[n][hashes >> np.uint64(64 - _SLOTS)]):
-                if windows := self.found[n].get(int(hashes[w])):
-                    doc = int(np.searchsorted(before, w, "right")) - 1
-                    if w + n <= before[doc + 1] and (of := windows.get(self.text(texts.data, starts, ends, w, n))):
-                        hit[w:w + n] = True
-                        items[doc] |= of
+            found, words, runs = self.windows[n]
+            near = np.flatnonzero(self.slots[n][hashes >> np.uint64(64 - _SLOTS)])
+            low, high = (np.searchsorted(found, hashes[near], side) for side in ("left", "right"))
+            doc = np.searchsorted(before, near, "right") - 1
+            real = (low < high) & (near + n <= before[doc + 1])
+            met = set()
+            for w, a, b, d in zip(*(x[real].tolist() for x in (near, low, high, doc))):
+                own = _words(texts.data, starts, ends, w, n)
+                for run in range(int(np.searchsorted(runs, a)), int(np.searchsorted(runs, b))):
+                    if self.text(words[runs[run]], n) != own:
+                        continue
+                    hit[w:w + n] = True
+                    if (d, run) not in met:
+                        met.add((d, run))
+                        of = np.searchsorted(self.before, words[runs[run]:runs[run + 1]], "right") - 1
+                        items[d].update(self.ids[i] for i in of.tolist())
+
+
+def _words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, word: int, n: int) -> bytes:
+    return b" ".join(data[starts[i]:ends[i]].tobytes() for i in range(word, word + n))
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[tuple[list[str], list[str]]]:
@@ -143,8 +173,9 @@ def find_benchmark(
               StructField("items", ArrayType(StringType())), StructField("passages", _SPANS)]
     found = None
     for ids, texts in _blocks(benchmark, item_id, item_text):
-        windows = WindowSet(ids, texts, width)
-        found = with_columns(docs if found is None else found, text, fields, scan(windows, found is not None))
+        # What one block has met is stored before the next one is looked up, so tasks never hold two.
+        earlier = None if found is None else stored(found)
+        found = with_columns(docs if earlier is None else earlier, text, fields, scan(WindowSet(ids, texts, width), earlier is not None))
     return with_columns(docs, text, fields, scan(None, False)) if found is None else found
 
 

@@ -59,6 +59,19 @@ def test_benchmark_passages(spark, monkeypatch):
     assert decontaminate.contamination_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
 
 
+def test_a_set_of_windows_takes_few_times_the_size_of_its_texts():
+    texts = made_up(400, 200) + ["one two three"] * 50
+    assert decontaminate.WindowSet([str(i) for i in range(450)], texts, 10).size < 9 * sum(map(len, texts))
+
+
+def test_windows_that_share_a_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(decontaminate, "hash_spans", lambda data, starts, ends: (ends - starts).astype(np.uint64))
+    found = decontaminate.WindowSet(["a", "b", "c", "d"], ["one two", "six ten", "one two", "two one"], 10)
+    hit, items = np.zeros(7, bool), [set(), set(), set()]
+    found.scan(to_texts(pa.array(["one two", "six one", "two one"])), hit, items)
+    assert items == [{"a", "c"}, set(), {"d"}] and hit.tolist() == [True, True, False, False, True, True, False]
+
+
 def test_exact_duplicates(spark):
     long = made_up(1, 9000)[0]
     texts = ["a b", "ab", "a  b", "a\tb\n", None, "", " ", "b a", long, long + " ", long[:-1] + "!", "a b"]
