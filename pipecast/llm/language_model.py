@@ -98,13 +98,13 @@ class Automaton:
     """The states and arcs that a block can reach. State 0 is the empty context; words and then pairs follow, in their order."""
 
     def __init__(self, block: Block, words: np.ndarray, longer: np.ndarray, total: float) -> None:
-        (pairs, _), (triples, _), self.many = *block.longer, len(words)
+        (pairs, pair_at), (triples, triple_at), self.many = *block.longer, len(words)
         count2, count3 = longer[:len(pairs)], longer[len(pairs):]
         first, second, pair = pairs // self.many, pairs % self.many, triples // self.many
         self.base = np.log10((words + 0.5) / total)
         chance2 = (count2 + PRIOR * (words[second] + 0.5) / total) / (words[first] + PRIOR)
-        below = np.searchsorted(pairs, second[pair] * self.many + triples % self.many)
-        below = np.minimum(below, max(len(pairs) - 1, 0))
+        below = np.zeros(len(triples), np.int64)  # the pair that each triple ends with
+        below[triple_at] = pair_at[1:]
         chance3 = (count3 + PRIOR * chance2[below]) / (count2[pair] + PRIOR)
         # Arcs from each state, sorted by state and word, with where they lead.
         seen2, seen3 = (np.flatnonzero((c > 0) & (g >= 0)) for c, g in ((count2, pairs), (count3, triples)))
@@ -125,6 +125,8 @@ class Automaton:
             states[done] = self.enter[words[done]]
             live = live[~root]
             wanted = states[live] * self.many + words[live]
+            order = np.argsort(wanted)  # in order, neighbouring arcs are looked up one after another
+            live, wanted = live[order], wanted[order]
             at = np.minimum(np.searchsorted(self.arcs, wanted), max(len(self.arcs) - 1, 0))
             found = self.arcs[at] == wanted if len(self.arcs) else np.zeros(len(live), bool)
             gained[live[found]] += self.weights[at[found]]
