@@ -96,3 +96,16 @@ DAILY_STAGE_CHANGES_SQL = """
 SELECT CAST(changed_at AS DATE) AS day, replace(stage, '-', '_') AS stage, count(DISTINCT change_id) AS n
 FROM opty_changes GROUP BY 1, 2
 """
+
+CREATION_GOAL_PROGRESS_SQL = f"""
+WITH created AS (
+  SELECT team, CAST(date_trunc('month', created) AS DATE) AS month, count(DISTINCT id) AS n
+  FROM opty_changes WHERE op = 'insert' AND id IS NOT NULL AND team IS NOT NULL AND created IS NOT NULL GROUP BY ALL
+), needed AS (
+  SELECT team, month, CAST(max(opps_needed) AS DOUBLE) AS goal FROM ({DEMAND_MODEL_GOALS_SQL}) GROUP BY ALL
+), keys AS (
+  SELECT team, month FROM created UNION SELECT team, month FROM needed WHERE month IN (SELECT month FROM created)
+)
+SELECT team, month, COALESCE(n, 0) AS opps_created, goal AS opps_needed, COALESCE(n, 0) / NULLIF(goal, 0) AS progress
+FROM keys LEFT JOIN created USING (team, month) LEFT JOIN needed USING (team, month)
+"""

@@ -509,6 +509,17 @@ def stream_daily_stage_changes(spark: SparkSession, source_dir: str, store: Tabl
     return S.read_daily_stage_changes(store)
 
 
+def stream_creation_goal_progress(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Opportunities each team has created per month against its creation goal, as changes arrive."""
+    store = store or run_store(spark, source_dir)
+    query = S.start_created_opportunities(
+        spark, _change_log_glob(source_dir), store, f"{store.root}/_streams/created_opportunities"
+    )
+    query.awaitTermination()
+    goals = G.demand_model_goals(_inputs(spark, source_dir), _monthly(spark, source_dir), sort=False)
+    return S.read_creation_progress(store, goals)
+
+
 def learn_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Open opportunities with a win probability learned from closed ones."""
     from ..operators.scoring import learn_win_probability as learn

@@ -11,6 +11,7 @@ its start into tables that exist.
   they are shuffled; every few batches these are merged into a base table. The latest of
   the latest is the same in any order and however often a change is read, so the stream
   needs no state of its own. Team metrics are computed from this state.
+* The opportunities created per team and month are gathered the same way, as distinct ids.
 * ``daily_stage_counts`` counts distinct changes per UTC day and normalized stage with a
   watermark, so each day's state is dropped once the lateness allowance has passed.
 """
@@ -19,8 +20,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +47,26 @@ LATENESS_DAYS = 2
 BatchHook = Callable[[str, int], None]
 
 
+@dataclass(frozen=True)
+class GatheredTable:
+    """Rows that a stream gathers: a base table, and the deltas of the batches after it.
+
+    ``merge`` keeps what counts of some rows. It must give the same for any order of the rows,
+    and when some of them come again or were merged before.
+    """
+
+    base: str
+    delta: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+
+
+OPPORTUNITY_STATE = GatheredTable(
+    STATE_TABLE, DELTA_TABLE, STATE_SCHEMA, lambda rows: latest_changes(rows).select(*STATE_COLUMNS))
+CREATED_OPPORTUNITIES = GatheredTable(
+    "created_opportunities", "created_opportunities_delta", "team string, month date, id bigint", DataFrame.distinct)
+
+
 def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change log at ``path`` (a folder or glob of Parquet files) as a stream."""
     reader = spark.readStream.schema(CHANGES)
@@ -93,35 +115,51 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-class OpportunityStateSink:
-    """``foreachBatch`` sink: the latest changes of each batch, and periodic compaction.
+class GatheringSink:
+    """``foreachBatch`` sink: what counts of each batch as a delta, and periodic compaction.
 
     ``on_batch`` is told of every published table ("state", "compacted") with the batch id.
     """
 
-    def __init__(self, store: TableStore, on_batch: BatchHook | None = None, compact_every: int = COMPACT_EVERY):
+    def __init__(self, store: TableStore, table: GatheredTable, on_batch: BatchHook | None = None, compact_every: int = COMPACT_EVERY):
         self.store = store
+        self.table = table
         self.on_batch = on_batch or (lambda event, batch_id: None)
         self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Deltas are numbered by the store, not by the batch: a number that another
         # checkpoint gave out says nothing about this one's changes.
-        last = self.store.last_build(DELTA_TABLE)
+        last = self.store.last_build(self.table.delta)
         number = 0 if last is None else int(last) + 1
-        self.store.write(latest_changes(batch).select(*STATE_COLUMNS), DELTA_TABLE, build_id=f"{number:012d}")
+        self.store.write(self.table.merge(batch), self.table.delta, build_id=f"{number:012d}")
         self.on_batch("state", batch_id)
         if (number + 1) % self.compact_every == 0:
-            self.store.write(compacted_state(self.store), STATE_TABLE, build_id=f"{number:012d}")
+            self.store.write(gathered_rows(self.store, self.table), self.table.base, build_id=f"{number:012d}")
             self.on_batch("compacted", batch_id)
 
 
+def gathered_rows(store: TableStore, table: GatheredTable) -> DataFrame:
+    """Everything gathered so far, merged from the base table and the deltas after it."""
+    base = store.latest_snapshot(table.base)
+    deltas = store.snapshots(table.delta, after=None if base is None else base.build_id)
+    rows = store.read_snapshots([] if base is None else [base], table.schema)
+    return table.merge(rows.unionByName(store.read_snapshots(deltas, table.schema)))
+
+
 def compacted_state(store: TableStore) -> DataFrame:
-    """Latest change per id (tombstones included) from the base table and the deltas after it."""
-    base = store.latest_snapshot(STATE_TABLE)
-    deltas = store.snapshots(DELTA_TABLE, after=None if base is None else base.build_id)
-    rows = store.read_snapshots([] if base is None else [base], STATE_SCHEMA).select(*STATE_COLUMNS)
-    return latest_changes(rows.unionByName(store.read_snapshots(deltas, STATE_SCHEMA).select(*STATE_COLUMNS))).select(*STATE_COLUMNS)
+    """Latest change per id, tombstones included."""
+    return gathered_rows(store, OPPORTUNITY_STATE)
+
+
+def _start_gathering(
+    rows: DataFrame, store: TableStore, table: GatheredTable, checkpoint: str,
+    on_batch: BatchHook | None, available_now: bool, compact_every: int,
+) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(GatheringSink(store, table, on_batch, compact_every))
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_opportunity_state(
@@ -135,13 +173,47 @@ def start_opportunity_state(
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the stream that keeps the opportunity state up to date."""
-    writer = (
-        read_change_stream(spark, log_path, max_files_per_trigger)
-        .writeStream.foreachBatch(OpportunityStateSink(store, on_batch, compact_every))
-        .option("checkpointLocation", checkpoint)
+    changes = read_change_stream(spark, log_path, max_files_per_trigger)
+    return _start_gathering(changes, store, OPPORTUNITY_STATE, checkpoint, on_batch, available_now, compact_every)
+
+
+def created_opportunities(changes: DataFrame) -> DataFrame:
+    """Team, month and id of each insert that names all three."""
+    inserts = changes.filter((F.col("op") == "insert") & F.col("id").isNotNull() & F.col("team").isNotNull() & F.col("created").isNotNull())
+    return inserts.select("team", F.trunc("created", "month").alias("month"), "id")
+
+
+def start_created_opportunities(
+    spark: SparkSession,
+    log_path: str,
+    store: TableStore,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    on_batch: BatchHook | None = None,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Start the stream that gathers which opportunities each team created in which month."""
+    created = created_opportunities(read_change_stream(spark, log_path, max_files_per_trigger))
+    return _start_gathering(created, store, CREATED_OPPORTUNITIES, checkpoint, on_batch, available_now, compact_every)
+
+
+def read_creation_progress(store: TableStore, goals: DataFrame) -> DataFrame:
+    """Opportunities created so far per team and month, beside the creation goal.
+
+    Months in which no team has created any are left out; in the others, a team with a goal
+    and no creation has 0. An opportunity counts once per team and month, however often its
+    insert is delivered. ``progress`` is NULL without a goal, or with a goal of 0.
+    """
+    created = gathered_rows(store, CREATED_OPPORTUNITIES).groupBy("team", "month").agg(F.count("id").alias("created"))
+    # The rows of a team and month share one goal; they repeat where targets or weights do.
+    needed = goals.groupBy("team", "month").agg(F.max("opps_needed").cast("double").alias("opps_needed"))
+    both = created.join(needed, ["team", "month"], "full")
+    both = both.withColumn("_any", F.max("created").over(Window.partitionBy("month"))).filter("month IS NOT NULL AND _any > 0")
+    return both.select(
+        "team", "month", F.coalesce("created", F.lit(0)).cast("long").alias("opps_created"), "opps_needed",
+        F.when(F.col("opps_needed") != 0, F.coalesce("created", F.lit(0)) / F.col("opps_needed")).alias("progress"),
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
 
 def read_current_state(store: TableStore) -> DataFrame:

@@ -211,3 +211,48 @@ def test_daily_counts_use_utc_days_in_any_session_zone(spark, folder):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [(dt.date(2025, 1, 1), 1), (dt.date(2025, 1, 2), 1)]
+
+
+def _created(change_id, id_, team, created, op="insert"):
+    return (change_id, id_, op, "Acme", team, D("1"), "open", created, 1, _t(1), _t(1))
+
+
+# Made-up log. Opportunity 1 is delivered twice and inserted again under another change; 2 also
+# counts for the team of its second insert; updates, deletes and missing keys count nowhere.
+CREATIONS = [
+    [_created(1, 1, "emea", dt.date(2025, 1, 5)), _created(2, 2, "emea", dt.date(2025, 1, 31)), _created(3, None, "emea", dt.date(2025, 1, 1)),
+     _created(4, 3, None, dt.date(2025, 1, 1)), _created(5, 4, "apac", None)],
+    [_created(1, 1, "emea", dt.date(2025, 1, 5)), _created(6, 1, "emea", dt.date(2025, 1, 9)), _created(7, 2, "apac", dt.date(2025, 1, 2)),
+     _created(8, 9, "emea", dt.date(2025, 2, 1), "update"), _row(9, 1, "delete", None, None, _t(2), _t(2))],
+    [_created(10, 5, "EMEA", dt.date(2025, 3, 3)), _created(11, 6, "latam", dt.date(2025, 3, 1))],
+]
+# Made-up goals: emea has two rows in January that share a goal, and February has no creations at all.
+GOALS = [("emea", dt.date(2025, 1, 1), 4.0), ("emea", dt.date(2025, 1, 1), 4.0), ("emea", dt.date(2025, 2, 1), 5.0), ("emea", dt.date(2025, 3, 1), 2.0),
+         ("japan", dt.date(2025, 1, 1), None), ("latam", dt.date(2025, 3, 1), 0.0), ("emea", None, 1.0)]
+PROGRESS = {
+    ("emea", dt.date(2025, 1, 1), 2, 4.0, 0.5), ("apac", dt.date(2025, 1, 1), 1, None, None), ("japan", dt.date(2025, 1, 1), 0, None, None),
+    ("EMEA", dt.date(2025, 3, 1), 1, None, None), ("emea", dt.date(2025, 3, 1), 0, 2.0, 0.0), ("latam", dt.date(2025, 3, 1), 1, 0.0, None),
+}
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_creation_progress_after_a_stop_and_a_replay_in_any_order(spark, folder, order):
+    _write_pieces(spark, folder, [CREATIONS[i] for i in order])
+    store = TableStore(spark, f"{folder}/tables")
+
+    def run(checkpoint, on_batch=None):
+        S.start_created_opportunities(spark, f"{folder}/log/*/*.parquet", store, f"{folder}/{checkpoint}", compact_every=2,
+                                      max_files_per_trigger=1, on_batch=on_batch).awaitTermination()
+
+    goals = spark.createDataFrame(GOALS, "team string, month date, opps_needed double")
+    with pytest.raises(Exception):
+        run("first", _stop_at("state", 1))
+    run("first")
+    assert sorted(map(str, map(tuple, S.read_creation_progress(store, goals).collect()))) == sorted(map(str, PROGRESS))
+    run("second")  # reads the whole log again into the same tables
+    assert sorted(map(str, map(tuple, S.read_creation_progress(store, goals).collect()))) == sorted(map(str, PROGRESS))
+
+
+def test_no_creations_give_no_progress(spark, folder):
+    goals = spark.createDataFrame(GOALS, "team string, month date, opps_needed double")
+    assert S.read_creation_progress(TableStore(spark, f"{folder}/tables"), goals).count() == 0
