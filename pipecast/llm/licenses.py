@@ -1,15 +1,20 @@
 """Find license notices with ordered signature rules.
 
 Every rule is a regular expression over the words of a text, gated by a keyword: only
-stretches of text that have the keyword are searched for it. Where detections overlap, one
+stretches of text that have the keyword are searched for it. Some rules know a license by how
+notices name it, others by a sentence of its text. Where detections overlap, one
 that lies inside a longer one falls, and otherwise the one of lower priority.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .license_texts import SENTENCES
+
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CHUNK_WORDS = 1000
 LONGEST = 24  # words of the longest notice that a rule can match
@@ -73,10 +78,19 @@ NOTICES = [
 PHRASES = [("mit", "mit", "under the mit license"), ("apache-2", "apache", "apache license version 2"), ("cc-by-nc", "cc", "cc by nc")]
 
 
+SENTENCE_PRIORITY = 98  # says more than that a license is named, unless by its identifier
+
+
+def longest_plain_part(expression: str) -> str:
+    """The longest stretch of an expression that is in all it matches: plain words outside of groups."""
+    return max((part.strip() for part in re.split(r"\(\?:[^()]*\)\??", expression)), key=len)
+
+
 def signature_rules() -> list[tuple[str, str, str, int, bool]]:
-    """(label, keyword, expression, priority, whether it is one of the plain phrases)."""
+    """(label, words that it needs, expression, priority, whether it is one of the plain phrases)."""
     rules = [(label, keyword, phrase, 60, True) for label, keyword, phrase in PHRASES]
     rules += [(label, keyword, notice.format(name), priority, False) for notice, priority in NOTICES for label, keyword, name in LICENSES]
+    rules += [(label, longest_plain_part(words), words, SENTENCE_PRIORITY, False) for label, _, words in SENTENCES]
     return [(label, keyword, f"(?<= )(?:{words})(?= )", priority, plain) for label, keyword, words, priority, plain in rules]
 
 
@@ -120,7 +134,7 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     rules = signature_rules()
     table = ", ".join(f"named_struct('label', {_quoted(a)}, 'keyword', ' {b} ', 'words', {_quoted(c)}, 'priority', {d}, 'plain', {str(e).lower()})"
                       for a, b, c, d, e in rules)
-    keywords = "|".join(sorted({keyword for _, keyword, *_ in rules}))
+    keywords = "|".join(sorted({keyword for _, keyword, _ in LICENSES + PHRASES + SENTENCES}))
     spaced = F.coalesce(F.col(text), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     border = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -129,12 +143,13 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c.lower() not in new]
     found = docs.select(*kept, F.regexp_count(spaced, F.lit(WORD)).cast("long").alias("n_words"),
                         F.when(worth, F.regexp_extract_all(F.translate(spaced, upper, lower), F.lit(WORD), F.lit(0))).alias("_words"))
-    # Stretches overlap on both sides by the longest notice, and each reports the notices that begin in its own part.
+    # Each stretch reports the notices that begin in its own part. It starts one longest notice before that part and ends
+    # two behind it, so that it has all of them whole, and whatever overlaps them.
     # Texts without any keyword have no words here, hence no stretches, whatever ANSI mode makes of the size of null.
     found = found.withColumn("_chunks", F.expr(f"""
         CASE WHEN size(_words) > 0 THEN filter(transform(sequence(0, size(_words) - 1, {CHUNK_WORDS}), s -> named_struct(
             'own', s, 'first', greatest(s - {LONGEST}, 0),
-            'words', ' ' || array_join(slice(_words, greatest(s - {LONGEST}, 0) + 1, s - greatest(s - {LONGEST}, 0) + {CHUNK_WORDS + LONGEST}), ' ') || ' ')),
+            'words', ' ' || array_join(slice(_words, greatest(s - {LONGEST}, 0) + 1, s - greatest(s - {LONGEST}, 0) + {CHUNK_WORDS + 2 * LONGEST}), ' ') || ' ')),
           c -> c.words RLIKE ' (?:{keywords}) ') END"""))
     found = found.withColumn("_found", F.expr(f"""
         transform(_chunks, chunk -> named_struct('own', chunk.own, 'all',
