@@ -149,11 +149,11 @@ class TableStore:
 
 
 def publish_model_view(spark: SparkSession, name: str, query: str) -> DataFrame:
-    """Register the SQL text ``query`` under ``global_temp.<name>`` for other jobs of this
-    application, without copying rows.
+    """Register the SQL text ``query`` as a view in the session's catalog, without copying rows.
 
-    The view keeps the text, not a plan. So every read of it lists the source files anew,
-    and sees rows that were added since.
+    Every session of this application can read it by its name; with a metastore as the catalog,
+    other applications can too. The view keeps the text, not a plan. So every read of it lists
+    the source files anew, and sees rows that were added since.
     """
-    spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {name} AS {query}")
-    return spark.table(f"global_temp.{name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    return spark.table(name)

@@ -76,7 +76,7 @@ def test_model_view_reads_current_source(spark, tmp_path):
     spark.range(3).write.parquet(path)
     assert publish_model_view(spark, "numbers_view", f"SELECT * FROM parquet.`{path}`").count() == 3
     spark.range(10, 12).write.mode("append").parquet(path)
-    assert spark.table("global_temp.numbers_view").count() == 5
+    assert spark.newSession().table("numbers_view").count() == 5
 
 
 def test_jobs_on_one_store_replace_and_merge(spark, sf_small, tmp_path):
