@@ -11,6 +11,8 @@ times its size, so places are narrowed down first, without missing any:
    counted from the anchor, are sorted and named, then triples of names, until names stand for
    96 bytes. The suffixes between follow from the next name and the bytes around it. Neighbours
    in that order with a common prefix of ``LENGTH`` bytes are repeats, but for the first.
+4. A task orders the suffixes around some anchors. Those around a very common anchor are too many
+   for that, so Spark sorts the sampled ones across all tasks, and each task compares neighbours.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ LENGTH = 100
 ANCHOR = 32
 PLACES = LENGTH - ANCHOR + 1  # of an anchor in a window
 WIDTH = PLACES - 1 + LENGTH  # of an anchor's surroundings
-GROUP = 2048  # surroundings of one anchor that a task sorts; more are grouped by window instead
+GROUP = 2048  # surroundings of one anchor that a task sorts; more are sorted across tasks
 BATCH = 16384  # surroundings sorted at once; names of their triples fit into 21 bits
+SAMPLED = LENGTH - 2  # bytes from a sampled place on that the windows from there and from the two places before share
 
 _BYTE_CODES = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 _BASE = 0x9E3779B1
@@ -147,25 +150,29 @@ def _surroundings(rows: DataFrame, ends: DataFrame) -> DataFrame:
     return rows.join(places, "row").mapInArrow(run, f"key long, id {kind}, row long, at long, low long, around binary")
 
 
+def _frames(ends: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Surroundings as rows of ``WIDTH`` bytes with the anchor at the same column, which windows in
+    them the texts have whole, and the places in the texts where the rows begin."""
+    at, low = ends["at"].to_numpy(), ends["low"].to_numpy()
+    texts = ends["around"].combine_chunks()
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    sizes, begin = np.diff(offsets), at - PLACES + 1
+    around = np.zeros((len(at), WIDTH), np.uint8)
+    around.reshape(-1)[ranges(np.arange(len(at)) * WIDTH + low - begin, sizes)] = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    p = np.arange(PLACES)
+    return around, (p >= (low - begin)[:, None]) & (p + LENGTH <= (low - begin + sizes)[:, None]), begin
+
+
 def _sorted_repeats(ends: DataFrame) -> DataFrame:
     """Spans (row, low, high) of the repeated windows in ``ends``, by sorting the suffixes of each anchor's surroundings."""
 
     def spans(table: pa.Table) -> pa.RecordBatch:
-        row, at, low = (table[name].to_numpy() for name in ("row", "at", "low"))
-        texts = table["around"].combine_chunks()
-        sizes = np.diff(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1])
-        first = int(np.frombuffer(texts.buffers()[1], np.int32)[texts.offset])
-        data = np.frombuffer(texts.buffers()[2], np.uint8)[first:first + int(sizes.sum())]
-        shift = PLACES - 1 - (at - low)
-        around = np.zeros((len(row), WIDTH), np.uint8)
-        around.reshape(-1)[ranges(np.arange(len(row)) * WIDTH + shift, sizes)] = data
-        p = np.arange(PLACES)
-        found = repeated_windows(around, (p >= shift[:, None]) & (p + LENGTH <= (shift + sizes)[:, None]))
+        around, usable, begin = _frames(table)
+        row, found = table["row"].to_numpy(), repeated_windows(around, usable)
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (i, start), (_, end) = np.nonzero(edge == 1), np.nonzero(edge == -1)
-        begin = (at - PLACES + 1)[i]
         return pa.RecordBatch.from_arrays(
-            [pa.array(v) for v in (row[i], begin + start, begin + end - 1 + LENGTH)], names=["row", "low", "high"])
+            [pa.array(v) for v in (row[i], begin[i] + start, begin[i] + end - 1 + LENGTH)], names=["row", "low", "high"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -186,15 +193,93 @@ def _sorted_repeats(ends: DataFrame) -> DataFrame:
     return ends.mapInArrow(run, "row long, low long, high long")
 
 
-def _grouped_repeats(ends: DataFrame) -> DataFrame:
-    """The same spans for anchors with very many different surroundings: windows are grouped across tasks."""
-    place = F.explode(F.expr(f"sequence(greatest(at - {PLACES - 1}, low), least(at, low + length(around) - {LENGTH}))"))
-    windows = ends.withColumn("start", place).select(
-        "id", "row", "start", F.expr(f"substring(around, cast(start - low + 1 AS int), {LENGTH})").alias("window"))
-    windows = windows.select("id", "row", "start", F.unhex(F.sha2("window", 256)).alias("window"))
-    first = stored(windows.groupBy("window").agg(F.min(F.struct("id", "row", "start")).alias("first"), F.count("*").alias("n")).where("n > 1"))
-    again = windows.join(first, "window").where("row != first.row OR start != first.start")
-    return again.select("row", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high"))
+def _sampled_suffixes(ends: DataFrame) -> DataFrame:
+    """The suffixes at every third place of each surroundings, as far as the windows of three places share them.
+
+    ``sides`` has the two bytes before and the two behind; bit k of ``windows`` tells whether the
+    text has all of the window that begins k places before the suffix.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            around, usable, begin = _frames(pa.Table.from_batches([batch]))
+            wide = np.lib.stride_tricks.sliding_window_view(np.pad(around, ((0, 0), (2, 1))), SAMPLED + 4, axis=1)[:, ::3]
+            whole = np.pad(usable, ((0, 0), (2, 1)))
+            windows = whole[:, 2::3] | whole[:, 1:-1:3] << 1 | whole[:, :-2:3] << 2
+            of, place = np.nonzero(windows)
+            some = wide[of, place]
+            offsets = np.arange(len(of) + 1, dtype=np.int32) * SAMPLED
+            suffixes = pa.Array.from_buffers(pa.binary(), len(of), [None, pa.py_buffer(offsets), pa.py_buffer(some[:, 2:-2].tobytes())])
+            sides = np.ascontiguousarray(some[:, [0, 1, -2, -1]]).view(np.int32).reshape(-1)
+            yield pa.RecordBatch.from_arrays(
+                [suffixes, batch["id"].take(pa.array(of)), batch["row"].take(pa.array(of)), pa.array(begin[of] + 3 * place),
+                 pa.array(sides), pa.array(windows[of, place].astype(np.int8))], names=["suffix", "id", "row", "start", "sides", "windows"])
+
+    kind = ends.schema["id"].dataType.simpleString()
+    return ends.mapInArrow(run, f"suffix binary, id {kind}, row long, start long, sides int, windows byte")
+
+
+def _neighbour_repeats(suffixes: DataFrame) -> DataFrame:
+    """(id, row, low, window) for the windows that one further ahead in the same task equals, with a null window.
+
+    Equal suffixes may go on in the next task. So for the first and the last suffix of a task, the windows
+    that come first there are also returned, with their bytes.
+    """
+
+    def compare(table: pa.Table, known: int, opening: bool) -> tuple[pa.RecordBatch, pa.Table, bool]:
+        """Repeats in sorted suffixes, those to be compared with the next ones, and whether all are still the task's first."""
+        texts = table["suffix"].combine_chunks()
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[texts.offset * SAMPLED:][:len(texts) * SAMPLED].reshape(-1, SAMPLED)
+        group = np.append(0, np.cumsum((data[1:] != data[:-1]).any(axis=1)))
+        row, start, windows = (table[c].to_numpy() for c in ("row", "start", "windows"))
+        sides = np.ascontiguousarray(table["sides"].to_numpy()).view(np.uint8).reshape(-1, 4)
+        leads, made = np.zeros(len(row), bool), []
+        for before in range(3):
+            some = np.flatnonzero(windows >> before & 1)
+            rest = sides[some, 2 - before:4 - before].astype(np.int64)
+            _, first, same = np.unique(group[some] << 16 | rest[:, 0] << 8 | rest[:, 1], return_index=True, return_inverse=True)
+            leads[some[first]] = True
+            lead = some[first][same]
+            again = some[(row[some] != row[lead]) | (start[some] != start[lead])]
+            made.append((again, start[again] - before, pa.nulls(len(again), pa.binary())))
+            edge = some[first][opening & (group[some[first]] == 0) & (some[first] >= known)]
+            made.append((edge, start[edge] - before, _windows(data, sides, edge, before)))
+        at = pa.array(np.concatenate([m[0] for m in made]))
+        found = pa.RecordBatch.from_arrays(
+            [table["id"].combine_chunks().take(at), table["row"].combine_chunks().take(at), pa.array(np.concatenate([m[1] for m in made])),
+             pa.concat_arrays([m[2] for m in made])], names=["id", "row", "low", "window"])
+        return found, table.filter(pa.array(leads & (group == group[-1]))), opening and group[-1] == 0
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, opening = None, True
+        for batch in batches:
+            if len(batch):
+                table = pa.Table.from_batches([batch])
+                known = len(held) if held else 0
+                found, held, opening = compare(pa.concat_tables([held, table]) if held else table, known, opening)
+                yield found
+        if held and not opening:
+            yield compare(held, 0, True)[0]
+
+    kind = suffixes.schema["id"].dataType.simpleString()
+    return suffixes.mapInArrow(run, f"id {kind}, row long, low long, window binary")
+
+
+def _windows(suffixes: np.ndarray, sides: np.ndarray, rows: np.ndarray, before: int) -> pa.Array:
+    """The bytes of the windows that begin some places before the suffixes in ``rows``."""
+    wide = np.concatenate([sides[rows, :2], suffixes[rows], sides[rows, 2:]], axis=1)
+    return pa.array([w.tobytes() for w in wide[:, 2 - before:2 - before + LENGTH]], pa.binary())
+
+
+def _repeats_across_tasks(ends: DataFrame) -> DataFrame:
+    """The same spans for anchors with very many different surroundings: Spark sorts the sampled suffixes."""
+    order = ["suffix", "id", "row", "start"]  # equal suffixes may fill several tasks
+    found = stored(_neighbour_repeats(_sampled_suffixes(ends).repartitionByRange(*order).sortWithinPartitions(*order)))
+    edges = found.where("window IS NOT NULL")
+    first = edges.groupBy("window").agg(F.min(F.struct("id", "row", "low")).alias("first"))
+    again = edges.join(first, "window").where("row != first.row OR low != first.low")
+    spans = found.where("window IS NULL").select("row", "low").union(again.select("row", "low"))
+    return spans.select("row", "low", (F.col("low") + LENGTH).alias("high"))
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
@@ -214,7 +299,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         return copies.union(_sorted_repeats(ends))
     ends = stored(ends)  # read by several steps; the texts are shuffled once
     few, more = ends.join(many, "key", "left_anti"), ends.join(many, "key", "left_semi")
-    return copies.union(_sorted_repeats(few)).union(_grouped_repeats(more))
+    return copies.union(_sorted_repeats(few)).union(_repeats_across_tasks(more))
 
 
 def _merged(spans: DataFrame) -> DataFrame:

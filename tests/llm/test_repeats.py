@@ -55,3 +55,21 @@ def test_repeated_rows_and_other_columns(spark):
     assert cut.columns == ["doc_id", "text", "low", "kept", "n_bytes", "n_removed", "n_spans"]
     assert sorted(r.n_removed for r in cut.collect()) == [0, 0, 400]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_common_passage_is_sorted_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP", 1)
+    pick = random.Random(9)
+    passage = "".join(pick.choices("abcdefgh ", k=100))  # a single window, so no other one covers for it
+    texts = [f"{''.join(pick.choices('xyz', k=pick.randrange(90)))}{passage}{''.join(pick.choices('xyz', k=pick.randrange(90)))}" for _ in range(200)]
+    rows = list(enumerate(texts))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "40", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = repeats.repeats_report(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(tuple(r) for r in got) == expected(rows)
