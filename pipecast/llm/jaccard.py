Near duplicates: sort the shingles of each text by themselves, and only where needed

Symptom: near_duplicate_components spends most of its task time in Python, making and sorting the shingle sets of whole blocks of texts.
Evidence: for a block of 1.2 million shingles, making the sets took 0.83 CPU seconds and ordering them by frequency 0.74; four steps make the sets anew.
Fix: each text's shingles are sorted by themselves; shingles are ordered by frequency only in texts that can have a near copy; texts to compare get sets without the rest of their block.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1102 -> 947 s, shuffle 2.44 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 116 -> 116 MB; at 6 GB of input CPU 8506 -> 6285 s, shuffle 34.66 -> 34.66 GB, spill 0.00 -> 0.00 GB, read 35.01 -> 35.01 GB, longest task 27 -> 29 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 698 -> 649 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -34,24 +34,27 @@ MATRIX_COLUMNS = 4096
 
 
 class Sets:
-    """The different shingles of each text of a block, sorted: all texts end to end. A text of fewer words is one shingle, an empty one has none."""
+    """The different shingles of each text of a block, or of ``some`` of its texts, sorted: all texts end to end.
 
-    def __init__(self, row: dict, words: int) -> None:
+    A text of fewer words is one shingle, an empty one has none.
+    """
+
+    def __init__(self, row: dict, words: int, some: np.ndarray | None = None) -> None:
         keys, tokens, sizes = read_tokens(row)
+        if some is not None:
+            tokens, sizes = tokens[ranges((np.cumsum(sizes) - sizes)[some], sizes[some])], sizes[some]
         hashes, starts, length = keys[tokens], np.cumsum(sizes) - sizes, sizes - 1  # without the end
-        made, doc = [], []
+        count = np.where(length < words, np.minimum(length, 1), length - words + 1)
+        ends = np.cumsum(count)
+        made, doc = np.empty(int(count.sum()), np.uint64), np.repeat(np.arange(len(sizes)), count)
         for n in range(1, words + 1):
-            some = np.flatnonzero(length >= n if n == words else length == n)
-            count = length[some] - n + 1
-            at, total = ranges(starts[some], count), np.full(int(count.sum()), n, np.uint64)
+            texts = np.flatnonzero(length >= n if n == words else length == n)
+            at, total = ranges(starts[texts], count[texts]), np.full(int(count[texts].sum()), n, np.uint64)
             for k in range(n):
                 total = mix(total + hashes[at + k])
-            made.append(total)
-            doc.append(np.repeat(some, count))
-        made, doc = np.concatenate(made), np.concatenate(doc)
-        order = np.argsort(made)
-        order = order[np.argsort(doc[order], kind="stable")]
-        made, doc = made[order], doc[order]
+            made[ranges((ends - count)[texts], count[texts])] = total
+        for first, end in zip((ends - count).tolist(), ends.tolist()):  # many short sorts cost less than one of the block
+            made[first:end].sort()
         new = np.append(True, (made[1:] != made[:-1]) | (doc[1:] != doc[:-1]))[:len(made)]
         self.shingles, self.doc = made[new], doc[new]
         self.sizes = np.bincount(self.doc, minlength=len(sizes))
@@ -113,11 +116,14 @@ def _shared_firsts(blocks: DataFrame, totals: DataFrame, words: int, percent: in
         own = sets.first_of_equals()
         keys, doc = sets.shingles[own] >> np.uint64(64 - bits), sets.doc[own]
         count = answers(found, 1)[np.unique(keys, return_inverse=True)[1]]
-        order = np.lexsort((keys, count, doc))
-        keys, doc, count = keys[order], doc[order], count[order]
         sizes = np.bincount(doc, minlength=len(sets.sizes))
-        place = np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc]
-        taken = (count > 1) & (place < first_shingles(sizes, percent)[doc])
+        # Shingles that no other text has come first. Only texts with room behind them have any to put in order.
+        room = first_shingles(sizes, percent) - np.bincount(doc[count == 1], minlength=len(sizes))
+        shared = (count > 1) & (room > 0)[doc]
+        keys, doc, count = keys[shared], doc[shared], count[shared]
+        order = np.lexsort((keys, count, doc))
+        keys, doc, left = keys[order], doc[order], np.bincount(doc, minlength=len(sizes))
+        taken = np.arange(len(doc)) - (np.cumsum(left) - left)[doc] < room[doc]
         return pa.table({"key": keys[taken].view(np.int64), "row": (row["block"] << DOC_BITS) + doc[taken], "n": sizes[doc[taken]]})
 
     return blocks.groupBy("block").cogroup(totals.select("block", "kind", "share", "size", "totals").groupBy("block")).applyInArrow(
@@ -131,9 +137,9 @@ def _sets(rows: DataFrame, blocks: DataFrame, words: int) -> DataFrame:
         made = []
         if block.num_rows and wanted.num_rows:
             row = block.to_pylist()[0]
-            sets = Sets(row, words)
-            for number in wanted["row"].to_pylist():
-                doc = number - (row["block"] << DOC_BITS)
+            numbers = wanted["row"].to_numpy()
+            sets = Sets(row, words, numbers - (row["block"] << DOC_BITS))
+            for doc, number in enumerate(numbers.tolist()):
                 own = sets.shingles[sets.starts[doc]:sets.starts[doc] + sets.sizes[doc]]
                 cuts = np.searchsorted(own, np.arange(1, QUARTERS, dtype=np.uint64) << np.uint64(62))
                 made += [(number, len(own), quarter, part.tobytes()) for quarter, part in enumerate(np.split(own, cuts))]

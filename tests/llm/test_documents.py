@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from pipecast.llm import decontaminate, exact_dedup, jaccard, licenses, quality, toxicity
+from pipecast.llm.blocks import token_blocks
 from pipecast.llm.texts import to_texts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -154,6 +155,19 @@ def test_many_documents_with_common_passages_but_no_links(spark, monkeypatch):
     assert len(set(root)) > 150
 
 
+def test_shingle_sets_can_be_made_for_some_texts_of_a_block(spark):
+    texts = ["a b c d a b c d", None, "", "a", "a b", "b a", "a b c", "A b  c", *made_up(3), "d a b c d a b c d", "a b"]
+    block = token_blocks(table(spark, texts).select("doc_id", "text").coalesce(1)).toArrow().to_pylist()[0]
+    own = [(texts[i] or "").lower().split() for i in block["doc_id"]]
+    expected = [{tuple(w[k:k + 3]) for k in range(max(len(w) - 2, 1))} - {()} for w in own]
+    some = np.array([k for k, i in enumerate(block["doc_id"]) if i % 3 != 1][::-1])
+    for sets, numbers in ((jaccard.Sets(block, 3), range(len(texts))), (jaccard.Sets(block, 3, some), some)):
+        got = [part.tolist() for part in np.split(sets.shingles, sets.starts[1:])]
+        assert all(part == sorted(set(part)) for part in got)
+        for x, i in zip(got, numbers):
+            assert [len(set(x) & set(y)) for y in got] == [len(expected[i] & expected[j]) for j in numbers]
+
+
 def test_short_texts_with_two_more_words_are_near_duplicates(spark):
     texts = [t for i in range(60) for t in (" ".join(f"w{i}x{k}" for k in range(n)) for n in (12, 14))]
     got = {r.doc_id: r.component_id for r in jaccard.near_duplicates(table(spark, texts)).collect()}
