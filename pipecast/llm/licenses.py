License notices: count words and find keywords without listing all words

Symptom: license_notices uses much JVM time on texts that have no license notice.
Evidence: counting words built an array of all words of each text, which took over half of the time; a second search of the text looked for keywords.
Fix: what stands between words is replaced by one space; words are counted by these spaces, and keywords looked up in the same text.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 694 -> 626 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 60 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5987 -> 4394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 133 -> 108 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 327 -> 270 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .license_texts import SENTENCES
 
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CHUNK_WORDS = 1000
 LONGEST = 24  # words of the longest notice that a rule can match
 
@@ -135,14 +135,14 @@ def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     table = ", ".join(f"named_struct('label', {_quoted(a)}, 'keyword', ' {b} ', 'words', {_quoted(c)}, 'priority', {d}, 'plain', {str(e).lower()})"
                       for a, b, c, d, e in rules)
     keywords = "|".join(sorted({keyword for _, keyword, _ in LICENSES + PHRASES + SENTENCES}))
-    spaced = F.coalesce(F.col(text), F.lit(""))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    border = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-    worth = spaced.rlike(rf"(?i)(?<![^{border}])(?:{keywords})(?![^{border}])")
     new = {"n_words", "notices"}
     kept = [c for c in docs.columns if c.lower() not in new]
-    found = docs.select(*kept, F.regexp_count(spaced, F.lit(WORD)).cast("long").alias("n_words"),
-                        F.when(worth, F.regexp_extract_all(F.translate(spaced, upper, lower), F.lit(WORD), F.lit(0))).alias("_words"))
+    # With one space before each word and one at the end, words are counted and keywords found without a list of all words.
+    words, space = F.col("_words"), F.lit(" ")
+    found = docs.select(*kept, F.regexp_replace(F.concat(space, F.coalesce(F.col(text), F.lit("")), space), BETWEEN_WORDS, " ").alias("_words"))
+    found = found.select(*kept, (F.octet_length(words) - F.octet_length(F.replace(words, space, F.lit(""))) - 1).cast("long").alias("n_words"),
+                         F.when(words.rlike(f"(?i) (?:{keywords}) "), F.split(F.trim(F.translate(words, upper, lower)), " ")).alias("_words"))
     # Each stretch reports the notices that begin in its own part. It starts one longest notice before that part and ends
     # two behind it, so that it has all of them whole, and whatever overlaps them.
     # Texts without any keyword have no words here, hence no stretches, whatever ANSI mode makes of the size of null.

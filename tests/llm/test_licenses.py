@@ -64,3 +64,15 @@ def test_overlaps_are_resolved_as_over_whole_texts(spark):
         found = detections(text)
         assert {tuple(n)[:5] for n in got[i]} == found
         assert {tuple(n)[:5] for n in got[i] if n.stands} == standing(found)
+
+
+def test_words_are_told_apart_once_for_counting_and_for_keywords(spark):
+    texts = [None, "", " ", "...", "a", " a", "a\n", "\t(MIT License)\t", "Été,über--all  x1", "smith mitre", "\u00a0", "MIT", "mit-0 CC\u00e9 cc", "x\x00y\x7fz"]
+    report = licenses.license_report(rows(spark, texts + texts))
+    got = {r.doc_id: (r.n_words, r.labels) for r in report.collect()}
+    labels = {7: "mit", 12: "mit-0"}
+    for i, text in enumerate(texts + texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", text or "")
+        assert got[i] == (len(words), labels.get(i % len(texts), ""))
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 1 and "regexp_count(text" not in plan
