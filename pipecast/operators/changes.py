Merging changes: read the opportunity history once instead of twice

Symptom: goal_changes_since_last_build scans the whole opportunity history twice while it merges the change log.
Evidence: the merge read 1,201,424 rows, the history of about 500,000 rows once for rows with an id and once for rows without.
Fix: one join keeps both kinds of rows, as a missing id matches no change. Rows without an id now take part in the join's shuffle.
Effect: at 1 GB of input CPU 1040 -> 778 s, shuffle 3.35 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.54 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 4523 -> 3127 s, shuffle 20.17 -> 20.18 GB, spill 0.00 -> 0.00 GB, read 32.05 -> 27.82 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 922 -> 921 s, shuffle 3.28 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.48 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -44,18 +44,18 @@ def apply_latest(history: DataFrame, latest: DataFrame) -> DataFrame:
     Rows of ids without changes, and rows with a NULL id, stay as they are (repeats
     included); an id whose latest change is a delete disappears; any other latest change
     replaces all rows of its id with one row. Applying the same changes again gives the
-    same table. History rows with a NULL id skip the join's shuffle. Where ``latest`` is a
-    stored table, Spark splits an id that holds very many rows of the history.
+    same table. The history is read once: a NULL id matches no change, so the join keeps its rows.
+    Where ``latest`` is a stored table, Spark splits an id, or a missing one, that holds
+    very many rows of the history.
     """
     if "last_change_id" not in history.columns:
         history = history.withColumn("last_change_id", F.lit(None).cast("bigint"))
     history = history.select(*HISTORY_COLUMNS, "last_change_id")
-    untouched = history.filter(F.col("id").isNotNull()).join(latest.select("id"), "id", "left_anti")
-    no_id = history.filter(F.col("id").isNull())
+    untouched = history.join(latest.select("id"), "id", "left_anti")
     replaced = latest.filter(F.col("op") != "delete").select(
         *HISTORY_COLUMNS, F.col("change_id").alias("last_change_id")
     )
-    return untouched.unionByName(no_id).unionByName(replaced)
+    return untouched.unionByName(replaced)
 
 
 def distinct_changes(changes: DataFrame) -> DataFrame:

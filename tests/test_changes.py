@@ -56,6 +56,14 @@ def test_upsert_matches_brute_force(spark):
         assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute_upsert(HISTORY, log)
 
 
+def test_upsert_reads_the_history_once(spark, tmp_path):
+    spark.createDataFrame(HISTORY + HISTORY[-2:-1], OPPORTUNITIES).write.parquet(f"{tmp_path}/history")
+    log = _random_log(4)
+    merged = upsert_changes(spark.read.parquet(f"{tmp_path}/history"), spark.createDataFrame(log, CHANGES))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    assert sorted((tuple(r) for r in merged.collect()), key=repr) == _brute_upsert(HISTORY + HISTORY[-2:-1], log)
+
+
 def test_upsert_is_idempotent(spark):
     log = spark.createDataFrame(_random_log(7), CHANGES)
     once = upsert_changes(spark.createDataFrame(HISTORY, OPPORTUNITIES), log)
